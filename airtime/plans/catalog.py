@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airtime.plans import events, reports
+from airtime.plans import dimension, events, reports
 
 QUERIES = {
     "typed_viewing_events": events.typed_viewing_events,
@@ -35,4 +35,15 @@ QUERIES = {
     "approx_daily_viewers_by_tenant": reports.approx_daily_viewers_by_tenant,
     "approx_viewing_minutes_quantiles_by_genre": reports.approx_viewing_minutes_quantiles_by_genre,
     "slot_audience": reports.slot_audience,
+    "scd2_row_hash": dimension.scd2_row_hash,
+    "snapshot_conflicts": dimension.snapshot_conflicts,
+    "scd2_change_points": dimension.scd2_change_points,
+    "program_dimension_build": dimension.program_dimension_build,
+    "current_program_metadata": dimension.current_program_metadata,
+    "program_metadata_as_of": dimension.program_metadata_as_of,
+    "dimension_watermark": dimension.dimension_watermark,
+    "scd2_incremental_delta": dimension.scd2_incremental_delta,
+    "program_dimension_incremental_load": dimension.program_dimension_incremental_load,
+    "dimension_daily_replay": dimension.dimension_daily_replay,
+    "events_enriched_from_dimension": dimension.events_enriched_from_dimension,
 }
