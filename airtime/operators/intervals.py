@@ -47,12 +47,16 @@ def sweep_chains(slots: DataFrame, keys: list[str], link_touching: bool = False)
     ``_id`` of the chain's first interval.
     """
     s = slots.withColumn("_day", F.to_date("start"))
-    days_before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = (s.groupBy(*keys, "_day").agg(F.max("end").alias("_day_max_end"))
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    days_before = Window.partitionBy(*renamed.values()).orderBy("_day") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    daily = (s.groupBy(*[F.col(k).alias(r) for k, r in renamed.items()], F.col("_day").alias("_d"))
+             .agg(F.max("end").alias("_day_max_end"))
+             .withColumnRenamed("_d", "_day")
              .withColumn("_carry_end", F.max("_day_max_end").over(days_before))
              .drop("_day_max_end"))
-    on_day = [s[k].eqNullSafe(daily[k]) for k in keys] + [s["_day"] == daily["_day"]]
-    s = s.join(daily, on_day).select(s["*"], daily["_carry_end"])
+    s = s.join(daily, _same_key(s, daily, renamed)).drop(*renamed.values()) \
+        .drop(daily["_day"])
     in_day = Window.partitionBy(*keys, "_day").orderBy("start", "end", "_id")
     latest = F.greatest(F.col("_carry_end"),
                         F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
@@ -60,14 +64,22 @@ def sweep_chains(slots: DataFrame, keys: list[str], link_touching: bool = False)
     s = (s.withColumn("_opener", F.when(opens, F.col("_id")))
          .withColumn("_chain_in_day", F.last("_opener", ignorenulls=True).over(
              in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    day_chains = (s.groupBy(*keys, "_day")
+    day_chains = (s.groupBy(*[F.col(k).alias(r) for k, r in renamed.items()], F.col("_day").alias("_d"))
                   .agg(F.max_by("_chain_in_day", F.struct("start", "end", "_id")).alias("_last_chain"))
+                  .withColumnRenamed("_d", "_day")
                   .withColumn("_carry_chain", F.last("_last_chain", ignorenulls=True).over(days_before))
                   .drop("_last_chain"))
-    on_day = [s[k].eqNullSafe(day_chains[k]) for k in keys] + [s["_day"] == day_chains["_day"]]
-    return (s.join(day_chains, on_day)
-            .select(s["*"], F.coalesce(s["_chain_in_day"], day_chains["_carry_chain"]).alias("chain"))
-            .drop("_day", "_carry_end", "_opener", "_chain_in_day"))
+    return (s.join(day_chains, _same_key(s, day_chains, renamed))
+            .withColumn("chain", F.coalesce(F.col("_chain_in_day"), F.col("_carry_chain")))
+            .drop(*renamed.values()).drop(day_chains["_day"])
+            .drop("_day", "_carry_end", "_opener", "_chain_in_day", "_carry_chain"))
+
+
+def _same_key(left: DataFrame, right: DataFrame, renamed: dict[str, str]) -> Column:
+    cond = left["_day"] == right["_day"]
+    for k, r in renamed.items():
+        cond = cond & left[k].eqNullSafe(right[r])
+    return cond
 
 
 def _usable(start: Column, end: Column, end_inclusive: bool) -> Column:
@@ -214,11 +226,14 @@ def overlap_conflict_groups(schedule: DataFrame) -> DataFrame:
     slots = (schedule.filter(start.isNotNull() & end.isNotNull() & (start < end))
              .select(F.col("schedule_id").alias("_id"), *chan, start.alias("start"), end.alias("end")))
     chained = sweep_chains(slots, chan)
-    groups = (chained.groupBy(*chan, "chain")
+    groups = (chained.groupBy(F.col("tenant").alias("_g_tenant"), F.col("channel_id").alias("_g_channel"),
+                              F.col("chain").alias("_g_chain"))
               .agg(F.min("_id").alias("group_id"), F.count("*").alias("group_size"),
                    F.min("start").alias("group_start"), F.max("end").alias("group_end"))
               .filter(F.col("group_size") >= 2))
-    on = [chained[c].eqNullSafe(groups[c]) for c in chan] + [chained["chain"] == groups["chain"]]
+    on = (chained["tenant"].eqNullSafe(groups["_g_tenant"])
+          & chained["channel_id"].eqNullSafe(groups["_g_channel"])
+          & (chained["chain"] == groups["_g_chain"]))
     return (chained.join(groups, on)
             .select(chained["_id"].alias("schedule_id"), chained["tenant"], chained["channel_id"],
                     "group_id", "group_size", "group_start", "group_end"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airtime.plans import dimension, events, reports
+from airtime.plans import deliveries, dimension, events, reports, schedule
 
 QUERIES = {
     "typed_viewing_events": events.typed_viewing_events,
@@ -46,4 +46,10 @@ QUERIES = {
     "program_dimension_incremental_load": dimension.program_dimension_incremental_load,
     "dimension_daily_replay": dimension.dimension_daily_replay,
     "events_enriched_from_dimension": dimension.events_enriched_from_dimension,
+    "schedule_overlap_report": schedule.schedule_overlap_report,
+    "overlap_conflict_groups": schedule.overlap_conflict_groups,
+    "channel_overlap_summary": schedule.channel_overlap_summary,
+    "duplicate_event_report": deliveries.duplicate_event_report,
+    "event_redelivery_merge": deliveries.event_redelivery_merge,
+    "program_version_integrity": deliveries.program_version_integrity,
 }
