@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airtime.plans import deliveries, dimension, events, reports, schedule
+from airtime.plans import daily, deliveries, dimension, events, reports, schedule
 
 QUERIES = {
     "typed_viewing_events": events.typed_viewing_events,
@@ -52,4 +52,14 @@ QUERIES = {
     "duplicate_event_report": deliveries.duplicate_event_report,
     "event_redelivery_merge": deliveries.event_redelivery_merge,
     "program_version_integrity": deliveries.program_version_integrity,
+    "daily_event_processing": daily.daily_event_processing,
+    "rerun_event_date_partition": daily.rerun_event_date_partition,
+    "human_readable_csv_export": daily.human_readable_csv_export,
+    "summary_json_readback": daily.summary_json_readback,
+    "check_not_null": daily.check_not_null,
+    "check_primary_key": daily.check_primary_key,
+    "data_quality_gate": daily.data_quality_gate,
+    "daily_quality_run": daily.daily_quality_run,
+    "dashboard_datasets": daily.dashboard_datasets,
+    "models_fact_build": daily.models_fact_build,
 }
