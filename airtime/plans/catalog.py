@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airtime.plans import daily, deliveries, dimension, events, reports, schedule
+from airtime.plans import daily, deliveries, dimension, events, reports, schedule, streams
 
 QUERIES = {
     "typed_viewing_events": events.typed_viewing_events,
@@ -35,6 +35,7 @@ QUERIES = {
     "approx_daily_viewers_by_tenant": reports.approx_daily_viewers_by_tenant,
     "approx_viewing_minutes_quantiles_by_genre": reports.approx_viewing_minutes_quantiles_by_genre,
     "slot_audience": reports.slot_audience,
+    "daily_program_viewing": reports.daily_program_viewing,
     "scd2_row_hash": dimension.scd2_row_hash,
     "snapshot_conflicts": dimension.snapshot_conflicts,
     "scd2_change_points": dimension.scd2_change_points,
@@ -62,4 +63,9 @@ QUERIES = {
     "daily_quality_run": daily.daily_quality_run,
     "dashboard_datasets": daily.dashboard_datasets,
     "models_fact_build": daily.models_fact_build,
+    "stream_event_validation": streams.stream_event_validation,
+    "stream_event_dedup": streams.stream_event_dedup,
+    "stream_current_sessions": streams.stream_current_sessions,
+    "stream_hourly_program_minutes": streams.stream_hourly_program_minutes,
+    "stream_invalid_ratio_monitor": streams.stream_invalid_ratio_monitor,
 }

@@ -21,8 +21,8 @@ CSV_COLUMNS = ["event_id", "user_id", "content_id", "tenant", "event_type", "sta
                "reasons", "validation_reason", "is_valid"]
 
 
-def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return output_dir or work_dir(spark, name)
+def _out(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> str:
+    return output_dir or work_dir(spark, name, source=data_dir)
 
 
 def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv: bool = False,
@@ -86,7 +86,7 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
 def daily_event_processing(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            write_csv: bool = True) -> DataFrame:
     """Run the daily event processing and return the written enriched valid events."""
-    paths = run_event_processing(spark, data_dir, _out(spark, output_dir, "daily_event_processing"),
+    paths = run_event_processing(spark, data_dir, _out(spark, data_dir, output_dir, "daily_event_processing"),
                                  write_csv)
     return read_enriched(spark, paths["enriched"]).drop("event_date")
 
@@ -99,7 +99,7 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
     others stay as they are. Without a stored output the full run is made
     first. By default the latest event date is rerun.
     """
-    out = _out(spark, output_dir, "daily_event_processing")
+    out = _out(spark, data_dir, output_dir, "daily_event_processing")
     target = f"{out}/enriched"
     try:
         read_enriched(spark, target).limit(1).collect()
@@ -120,7 +120,7 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
 
 def human_readable_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write validated records as headed CSV (reasons joined by commas) and read it back."""
-    out = _out(spark, output_dir, "validated_csv")
+    out = _out(spark, data_dir, output_dir, "validated_csv")
     export = inputs.validated(spark, data_dir).withColumnRenamed("validation_reasons", "reasons")
     sinks.write_csv_copy(export.select(*CSV_COLUMNS), out)
     text = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
@@ -129,7 +129,7 @@ def human_readable_csv_export(spark: SparkSession, data_dir: str, output_dir: st
 
 def summary_json_readback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the daily processing and read its written summary back as one record."""
-    out = _out(spark, output_dir, "daily_event_processing")
+    out = _out(spark, data_dir, output_dir, "daily_event_processing")
     paths = run_event_processing(spark, data_dir, out)
     return summary_json.read_summary(spark, paths["summary"])
 
@@ -183,7 +183,7 @@ def daily_quality_run(spark: SparkSession, data_dir: str,
     replaces its target, so rerunning the day gives the same files and verdicts.
     """
     from airtime.plans import dimension as dim_plans
-    out = _out(spark, output_dir, "daily_quality_run")
+    out = _out(spark, data_dir, output_dir, "daily_quality_run")
     paths = run_event_processing(spark, data_dir, f"{out}/events", write_csv=True)
     overlaps = schedule_overlap_pairs(inputs.typed_schedule(spark, data_dir), SEVERE_OVERLAP_MINUTES)
     sinks.write_parquet(overlaps, f"{out}/schedule_overlaps")

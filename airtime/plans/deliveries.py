@@ -21,7 +21,7 @@ def event_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str |
     The store is written as a new version next to the previous one, so a
     rerun or a repeated delivery leaves the same content.
     """
-    out = output_dir or work_dir(spark, "current_sessions")
+    out = output_dir or work_dir(spark, "current_sessions", source=data_dir)
     deliveries = tables.read_viewing_events(spark, data_dir)
     empty = deliveries.limit(0)
     merged = dl.upsert_latest(empty, deliveries)

@@ -51,7 +51,7 @@ def scd2_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_dimension_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the dimension from all snapshots, write it and the rejected program-days."""
-    out = output_dir or work_dir(spark, "program_dimension")
+    out = output_dir or work_dir(spark, "program_dimension", source=data_dir)
     staged = inputs.staged_snapshots(spark, data_dir)
     sinks.write_parquet(scd2.build_dimension(staged), f"{out}/dimension")
     sinks.write_parquet(scd2.snapshot_conflicts(staged), f"{out}/rejected_snapshots")
@@ -99,7 +99,7 @@ def program_dimension_incremental_load(spark: SparkSession, data_dir: str, cutof
     The existing dimension and store are written first (``v0``), the loaded
     ones next to them (``v1``); rerunning rewrites both identically.
     """
-    out = output_dir or work_dir(spark, "program_dimension_incremental")
+    out = output_dir or work_dir(spark, "program_dimension_incremental", source=data_dir)
     staged = inputs.staged_snapshots(spark, data_dir)
     before, batch = _split(staged, cutoff)
     sinks.write_parquet(scd2.build_dimension(before), f"{out}/v0/dimension")
@@ -130,7 +130,7 @@ def dimension_daily_replay(spark: SparkSession, data_dir: str, output_dir: str |
     stored are skipped, so a stopped replay resumes where it ended. The state
     after any day can be read back with ``scd2.state_from_changelog``.
     """
-    out = output_dir or work_dir(spark, "dimension_daily_replay")
+    out = output_dir or work_dir(spark, "dimension_daily_replay", source=data_dir)
     log_path = f"{out}/changelog"
     staged = inputs.staged_snapshots(spark, data_dir)
     changelog = scd2.replay_changelog(staged)

@@ -106,3 +106,14 @@ def slot_audience(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("schedule_id", "tenant", "channel_id", "program_id",
                     F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
                     F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers")))
+
+
+def daily_program_viewing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Daily viewing facts per program, stored partitioned by viewing day."""
+    from airtime.session import work_dir
+    from airtime.sources import sinks
+    out = output_dir or work_dir(spark, "daily_program_viewing", source=data_dir)
+    facts = rep.daily_program_viewing(inputs.enriched_valid(spark, data_dir))
+    sinks.write_parquet(facts, out, ["event_date"])
+    stored = spark.read.schema(facts.schema).parquet(out)
+    return stored.select(*facts.columns)

@@ -16,7 +16,7 @@ def schedule_overlap_report(spark: SparkSession, data_dir: str,
                             severe_minutes: float = intervals.SEVERE_OVERLAP_MINUTES,
                             output_dir: str | None = None) -> DataFrame:
     """Colliding slot pairs per tenant and channel, written as the overlaps table."""
-    out = output_dir or work_dir(spark, "schedule_overlaps")
+    out = output_dir or work_dir(spark, "schedule_overlaps", source=data_dir)
     pairs = intervals.schedule_overlap_pairs(inputs.typed_schedule(spark, data_dir), severe_minutes)
     sinks.write_parquet(pairs, out)
     return spark.read.parquet(out).orderBy(

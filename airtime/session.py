@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,13 @@ def build_session(app_name: str = "airtime", master: str | None = None) -> Spark
             .getOrCreate())
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
+def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     """A folder for job outputs and stream state under ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name a shared folder. Only a local session
-    without the setting gets a fresh temporary folder of its own.
+    ``source`` (the input folder) adds a subfolder of its own, so runs over
+    different inputs never share outputs or stream checkpoints. On a cluster
+    the setting must name a shared folder. Only a local session without the
+    setting gets a fresh temporary folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -45,7 +48,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             sc.setCheckpointDir(base + "/rdd-checkpoints")
         else:
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return "/".join([base.rstrip("/"), "airtime", *parts])
+    tail = [hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]] if source else []
+    return "/".join([base.rstrip("/"), "airtime", *parts, *tail])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
