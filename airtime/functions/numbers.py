@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtime.functions.times import strip_spaces
+
 _LONG = "bigint"
 
 
@@ -70,5 +72,5 @@ def parse_whole_number(c: Column | str) -> Column:
 
     Fractional, empty, NULL or out-of-range text gives NULL.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = strip_spaces(c)
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))

@@ -24,9 +24,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters treated as surrounding white space.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_wallclock(c: Column | str) -> Column:

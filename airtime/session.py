@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,13 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``.
 
-    Above the bound the side is returned as is and the join shuffles, with
+    The counted rows are kept (memory, spilling to disk) so the broadcast
+    reuses them instead of computing the side again. Above the bound the kept
+    copy is released, the side is returned as is and the join shuffles, with
     adaptive execution splitting skewed partitions.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

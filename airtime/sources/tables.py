@@ -73,10 +73,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table stored as a few unsplittable files would otherwise leave
+    every core but one idle for the whole stage; scans with enough splits are
+    returned unchanged, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return conform(df, SCHEMAS[name], name)
+    return spread_scan(conform(df, SCHEMAS[name], name))
 
 
 def read_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
