@@ -50,6 +50,7 @@ QUERIES = {
     "schedule_overlap_report": schedule.schedule_overlap_report,
     "overlap_conflict_groups": schedule.overlap_conflict_groups,
     "channel_overlap_summary": schedule.channel_overlap_summary,
+    "program_on_air_ranges": schedule.program_on_air_ranges,
     "duplicate_event_report": deliveries.duplicate_event_report,
     "event_redelivery_merge": deliveries.event_redelivery_merge,
     "program_version_integrity": deliveries.program_version_integrity,

@@ -45,3 +45,12 @@ def channel_overlap_summary(spark: SparkSession, data_dir: str,
         F.coalesce("severe_pairs", F.lit(0)).cast("bigint").alias("severe_pairs"),
         F.coalesce(from_hundredths("_total_h"), F.lit(0.0)).alias("total_overlap_minutes"),
         "max_overlap_minutes")
+
+
+def program_on_air_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged, disjoint on-air time ranges per tenant and program.
+
+    This is the index that schedule matching looks session starts up in:
+    overlapping slots of a program merge, touching ones stay apart.
+    """
+    return intervals.slot_coverage(inputs.typed_schedule(spark, data_dir))
