@@ -16,12 +16,15 @@ from pyspark.sql import types as T
 
 _RAW_ENTRY = T.StructType([T.StructField("program_id", T.StringType()),
                            T.StructField("total_viewing_minutes", T.StringType())])
+_CORRUPT = "_corrupt_record"
 _RAW_RECORD = T.StructType([
     T.StructField("total_events_processed", T.StringType()),
     T.StructField("valid_events", T.StringType()),
     T.StructField("invalid_events", T.StringType()),
     T.StructField("top_3_programs_by_viewing_duration", T.ArrayType(_RAW_ENTRY)),
+    T.StructField(_CORRUPT, T.StringType()),
 ])
+_PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 SUMMARY_FIELDS = ["total_events_processed", "valid_events", "invalid_events",
                   "top_3_programs_by_viewing_duration"]
 
@@ -32,17 +35,19 @@ class NoSummaryRecord(RuntimeError):
 
 def read_summary_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable record with its file path and position in the file."""
-    files = (spark.read.option("wholetext", True).text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
              .filter(F.length(F.trim("text")) > 0))
-    as_array = F.from_json("text", T.ArrayType(_RAW_RECORD))
-    as_object = F.from_json("text", _RAW_RECORD)
-    whole = F.when(F.trim("text").startswith("["), as_array) \
-        .when(F.trim("text").startswith("{") & as_object.isNotNull(), F.array(as_object))
-    lines = F.transform(F.split("text", "\n"), lambda ln: F.from_json(ln, _RAW_RECORD))
+    as_array = F.from_json("text", T.ArrayType(_RAW_RECORD), _PARSE)
+    as_object = F.from_json("text", _RAW_RECORD, _PARSE)
+    body = F.trim("text")
+    whole = F.when(body.startswith("[") & F.exists(as_array, lambda r: r[_CORRUPT].isNull()), as_array) \
+        .when(body.startswith("{") & as_object[_CORRUPT].isNull(), F.array(as_object))
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda ln: F.length(F.trim(ln)) > 0),
+                        lambda ln: F.from_json(ln, _RAW_RECORD, _PARSE))
     parsed = files.select("path", F.coalesce(whole, lines).alias("records"))
     return (parsed.select("path", F.posexplode("records").alias("pos", "rec"))
-            .filter(F.col("rec").isNotNull()))
+            .filter(F.col("rec").isNotNull() & F.col(f"rec.{_CORRUPT}").isNull()))
 
 
 def merge_summary(records: DataFrame) -> DataFrame:
