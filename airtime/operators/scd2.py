@@ -129,9 +129,8 @@ def incremental_delta(rebuilt: DataFrame, existing: DataFrame) -> DataFrame:
     existing dimension (NULL watermark) yields nothing. ``incremental_load``
     is the correct load.
     """
-    mark = existing.agg(F.max("valid_from").alias("_watermark"))
-    return (rebuilt.crossJoin(mark).filter(F.col("valid_from") > F.col("_watermark"))
-            .select(*DIMENSION_COLUMNS))
+    mark = existing.agg(F.max("valid_from")).scalar()
+    return rebuilt.filter(F.col("valid_from") > mark).select(*DIMENSION_COLUMNS)
 
 
 def incremental_load(dim: DataFrame, retained: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,25 +12,17 @@ from airtime.session import work_dir
 from airtime.sources import sinks
 
 
-def midpoint_cutoff(staged: DataFrame) -> DataFrame:
-    """One row holding the instant halfway through the snapshots' arrival stamps."""
+def midpoint_cutoff(staged: DataFrame) -> Column:
+    """The instant halfway through the snapshots' arrival stamps, as a scalar subquery."""
     lo, hi = F.min("extracted_at"), F.max("extracted_at")
     return staged.agg(F.timestamp_add("SECOND", F.floor(F.timestamp_diff("SECOND", lo, hi) / 2), lo)
-                      .cast("timestamp_ntz").alias("_cutoff"))
+                      .cast("timestamp_ntz")).scalar()
 
 
 def _split(staged: DataFrame, cutoff: str | None) -> tuple[DataFrame, DataFrame]:
     """Snapshots extracted before the cutoff and the batch at or after it."""
-    if cutoff is None:
-        marked = staged.crossJoin(midpoint_cutoff(staged))
-        c: Column = F.col("_cutoff")
-    else:
-        marked, c = staged, F.lit(cutoff).cast("timestamp_ntz")
-    before = marked.filter(F.col("extracted_at") < c)
-    after = marked.filter(F.col("extracted_at") >= c)
-    if cutoff is None:
-        before, after = before.drop("_cutoff"), after.drop("_cutoff")
-    return before, after
+    c = midpoint_cutoff(staged) if cutoff is None else F.lit(cutoff).cast("timestamp_ntz")
+    return staged.filter(F.col("extracted_at") < c), staged.filter(F.col("extracted_at") >= c)
 
 
 def scd2_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +62,8 @@ def program_metadata_as_of(spark: SparkSession, data_dir: str, day: str | None =
     if day is not None:
         return scd2.metadata_as_of(dim, day, current_only)
     lo, hi = F.min("snapshot_date"), F.max("snapshot_date")
-    mid = staged.agg(F.date_add(lo, (F.datediff(hi, lo) / 2).cast("int")).alias("_day"))
-    rows = dim.crossJoin(mid).filter((F.col("valid_from") <= F.col("_day"))
-                                     & (F.col("_day") <= F.col("valid_to")))
+    mid = staged.agg(F.date_add(lo, (F.datediff(hi, lo) / 2).cast("int"))).scalar()
+    rows = dim.filter((F.col("valid_from") <= mid) & (mid <= F.col("valid_to")))
     if current_only:
         rows = rows.filter(F.col("is_current"))
     return rows.select("program_id", *scd2.TRACKED)

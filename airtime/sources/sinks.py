@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows of one output partition into few tasks before writing.
+
+    Adaptive execution sizes the resulting tasks (splitting a hot partition,
+    merging small ones), so each output folder gets a few reasonably sized
+    files instead of one small file per input task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -86,14 +86,18 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_scan(conform(df, SCHEMAS[name], name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    ``spread`` rebalances a scan with too few splits; it is meant for the
+    large fact table, not for dimension-sized tables.
+    """
+    df = conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
+    return spread_scan(df) if spread else df
 
 
 def read_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "viewing_events")
+    return read_table(spark, data_dir, "viewing_events", spread=True)
 
 
 def read_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
