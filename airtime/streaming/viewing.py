@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import from_hundredths, minutes_hundredths
@@ -25,6 +25,7 @@ from airtime.operators import deliveries
 from airtime.operators.staging import typed_viewing_events
 from airtime.operators.validation import VALIDATED_COLUMNS, validate_events
 from airtime.sources import sinks
+from airtime.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from airtime.sources.tables import VIEWING_EVENTS
 
 BATCH = "batch_id"
@@ -81,48 +82,43 @@ def validate_stream(stream: DataFrame, schedule: DataFrame, valid_path: str, qua
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True):
+def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
     """Pass on the first delivery of each session only, however late repeats arrive.
 
-    The earlier batches' output is the set of seen sessions.
+    The earlier batches' output is the set of seen sessions. It is probed with
+    the batch's own session ids (broadcast after a size check), so the stored
+    set is scanned but never shuffled.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = deliveries.first_delivery(batch)
         seen = _earlier(batch.sparkSession, first_path, batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+            ids = bounded_broadcast(firsts.select("event_id"), broadcast_rows)
+            already = seen.select("event_id").join(ids, "event_id", "left_semi")
+            firsts = firsts.join(already, "event_id", "left_anti")
         _write_batch(firsts, first_path, batch_id)
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def current_sessions_stream(stream: DataFrame, table_path: str, checkpoint: str,
+def current_sessions_stream(stream: DataFrame, log_path: str, checkpoint: str,
                             available_now: bool = True):
-    """Upsert every batch into the table of latest records per session.
+    """Keep the latest record per session as deliveries arrive.
 
-    Each batch writes a new version of the table from the previous one, so a
-    replayed batch rebuilds the same version.
+    Each batch appends only its own latest record per session to a log; the
+    current table is the latest record per session over the whole log
+    (``current_sessions``). Because "latest wins" is a total order, this is
+    the same table as upserting batch by batch, a replayed batch rewrites its
+    own log partition, and a batch costs work in its own size, not the table's.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = None
-        try:
-            stored = spark.read.parquet(table_path)
-            last = stored.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                previous = stored.filter(F.col(BATCH) == last).drop(BATCH)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-        merged = deliveries.latest_delivery(batch) if previous is None \
-            else deliveries.upsert_latest(previous, batch)
-        _write_batch(merged, table_path, batch_id)
+        _write_batch(deliveries.latest_delivery(batch), log_path, batch_id)
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def latest_version(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = spark.read.parquet(table_path)
-    last = stored.agg(F.max(BATCH).alias("_last"))
-    return stored.join(last, stored[BATCH] == last["_last"], "left_semi").drop(BATCH)
+def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current record per session from the delivery log."""
+    return deliveries.latest_delivery(spark.read.parquet(log_path).drop(BATCH))
 
 
 def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], None]:
@@ -134,8 +130,9 @@ def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], No
 def latest_updates(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
     """The last logged update of every key."""
     log = spark.read.parquet(log_path)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n", BATCH)
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, log_path: str,

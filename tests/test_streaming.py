@@ -70,7 +70,7 @@ def test_dedup_and_current_sessions(spark, arrivals):
     firsts = _sorted(spark.read.parquet(str(tmp / "first")).drop(sv.BATCH).collect())
     assert firsts == _sorted(dl.first_delivery(df).collect())
     sv.current_sessions_stream(_stream(spark, pattern), str(tmp / "table"), str(tmp / "ck2"))
-    latest = _sorted(sv.latest_version(spark, str(tmp / "table")).collect())
+    latest = _sorted(sv.current_sessions(spark, str(tmp / "table")).collect())
     assert latest == _sorted(dl.latest_delivery(df).collect())
 
 
