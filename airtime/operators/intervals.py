@@ -144,7 +144,8 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
 
 
 def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: bool = False,
-                      bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: int = MATCH_BUCKET_SECONDS,
+                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Pairs of a session and each slot of its tenant and program holding its start.
 
     ``sessions`` needs ``tenant``, ``content_id`` and ``start_time_ts``;
@@ -158,6 +159,7 @@ def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: b
                      F.col("program_id").alias("_slot_program"),
                      start.alias("_slot_start"), end.alias("_slot_end"),
                      _bucket_range(start, end, bucket_seconds).alias("_slot_bucket")))
+    slots = bounded_broadcast(slots, broadcast_rows)
     keyed = sessions.withColumn("_event_bucket", time_bucket("start_time_ts", bucket_seconds))
     cond = ((keyed["tenant"] == slots["_slot_tenant"])
             & (keyed["content_id"] == slots["_slot_program"])
@@ -237,3 +239,43 @@ def overlap_conflict_groups(schedule: DataFrame) -> DataFrame:
     return (chained.join(groups, on)
             .select(chained["_id"].alias("schedule_id"), chained["tenant"], chained["channel_id"],
                     "group_id", "group_size", "group_start", "group_end"))
+
+
+def _split_by_day(df: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per calendar day a range touches, clipped to that day; empty pieces dropped."""
+    day = F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("air_date")
+    pieces = df.select("*", day)
+    midnight = F.col("air_date").cast("timestamp_ntz")
+    next_midnight = F.date_add("air_date", 1).cast("timestamp_ntz")
+    return (pieces.withColumn("_piece_seconds",
+                              seconds_between(F.greatest(F.col(start), midnight),
+                                              F.least(F.col(end), next_midnight)))
+            .filter(F.col("_piece_seconds") > 0))
+
+
+def channel_daily_airtime(schedule: DataFrame) -> DataFrame:
+    """Per channel and day: minutes on air (overlaps counted once), scheduled
+    minutes (each slot counted in full) and the double-booked difference.
+
+    Only proper slots (start before end) count; a slot running past midnight
+    counts on both days. Merged on-air ranges come from the same per-day sweep
+    as the conflict groups.
+    """
+    start, end = F.col("broadcast_start_ts"), F.col("broadcast_end_ts")
+    chan = ["tenant", "channel_id"]
+    slots = (schedule.filter(start.isNotNull() & end.isNotNull() & (start < end))
+             .select(F.col("schedule_id").alias("_id"), *chan, start.alias("start"), end.alias("end")))
+    merged = (sweep_chains(slots, chan, link_touching=True)
+              .groupBy(*chan, "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    on_air = (_split_by_day(merged, "start", "end").groupBy(*chan, "air_date")
+              .agg(F.sum("_piece_seconds").alias("_on_air_s")))
+    booked = (_split_by_day(slots, "start", "end").groupBy(*chan, "air_date")
+              .agg(F.count(F.lit(1)).alias("slots"), F.sum("_piece_seconds").alias("_booked_s")))
+    on = [on_air[c].eqNullSafe(booked[c]) for c in chan] + [on_air["air_date"] == booked["air_date"]]
+    joined = on_air.join(booked, on).select(on_air["tenant"], on_air["channel_id"], on_air["air_date"],
+                                            "slots", "_on_air_s", "_booked_s")
+    return joined.select(
+        "tenant", "channel_id", "air_date", "slots",
+        from_hundredths(minutes_hundredths("_on_air_s")).alias("on_air_minutes"),
+        from_hundredths(minutes_hundredths("_booked_s")).alias("scheduled_minutes"),
+        from_hundredths(minutes_hundredths(F.col("_booked_s") - F.col("_on_air_s"))).alias("double_booked_minutes"))

@@ -51,6 +51,7 @@ QUERIES = {
     "overlap_conflict_groups": schedule.overlap_conflict_groups,
     "channel_overlap_summary": schedule.channel_overlap_summary,
     "program_on_air_ranges": schedule.program_on_air_ranges,
+    "channel_daily_airtime": schedule.channel_daily_airtime,
     "duplicate_event_report": deliveries.duplicate_event_report,
     "event_redelivery_merge": deliveries.event_redelivery_merge,
     "program_version_integrity": deliveries.program_version_integrity,

@@ -12,6 +12,7 @@ from airtime.sources import sinks, tables
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions delivered more than once: copies, distinct payloads and arrival span."""
     return dl.duplicate_event_report(tables.read_viewing_events(spark, data_dir))
 
 
@@ -30,4 +31,5 @@ def event_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def program_version_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs whose supplied versions overlap, leave gaps, lack one open version or have bad bounds."""
     return integrity(inputs.typed_versions(spark, data_dir))

@@ -51,6 +51,7 @@ def program_dimension_build(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def current_program_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current title, genre and duration of every program in the dimension."""
     return scd2.current_metadata(scd2.build_dimension(inputs.staged_snapshots(spark, data_dir)))
 
 

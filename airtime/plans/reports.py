@@ -32,10 +32,12 @@ def top_programs_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_programs_per_tenant(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most-watched programs by valid minutes within each tenant."""
     return rep.top_programs_per_tenant(inputs.enriched_valid(spark, data_dir), k)
 
 
 def top_programs_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most-watched programs by valid minutes on each viewing day."""
     return rep.top_programs_per_day(inputs.enriched_valid(spark, data_dir), k)
 
 
@@ -47,46 +49,57 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard KPI record: counts, valid share in percent, valid minus invalid."""
     return rep.quality_kpis(rep.validation_counts(inputs.validated(spark, data_dir)))
 
 
 def tenants_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched valid records per tenant, largest first."""
     return rep.tenants_by_volume(inputs.enriched_valid(spark, data_dir))
 
 
 def validation_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per viewing day and reason code, with their share of the day."""
     return rep.validation_reason_breakdown(inputs.validated(spark, data_dir))
 
 
 def daily_invalid_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid-record gate evaluated per viewing day."""
     return rep.daily_invalid_ratio(inputs.validated(spark, data_dir))
 
 
 def viewing_by_genre_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid viewing minutes and sessions by program genre and device type."""
     return rep.viewing_by_genre_device(inputs.enriched_valid(spark, data_dir))
 
 
 def program_completion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, rated sessions, mean completion and fully watched sessions per program."""
     return rep.program_completion_profile(inputs.enriched_valid(spark, data_dir))
 
 
 def user_daily_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sessions and viewing minutes per viewer and day."""
     return rep.user_daily_viewing(inputs.validated(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per viewing day that arrived after that day's batch cutoff."""
     return rep.late_arrival_report(inputs.typed_events(spark, data_dir))
 
 
 def approx_distinct_viewers_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per program (HyperLogLog++)."""
     return rep.approx_distinct_viewers_by_program(inputs.enriched_valid(spark, data_dir))
 
 
 def approx_daily_viewers_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per tenant and day (HyperLogLog++)."""
     return rep.approx_daily_viewers_by_tenant(inputs.validated(spark, data_dir))
 
 
 def approx_viewing_minutes_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session minutes per genre."""
     return rep.approx_viewing_minutes_quantiles_by_genre(inputs.enriched_valid(spark, data_dir))
 
 

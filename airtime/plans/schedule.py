@@ -24,6 +24,7 @@ def schedule_overlap_report(spark: SparkSession, data_dir: str,
 
 
 def overlap_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of mutually colliding slots per tenant and channel."""
     return intervals.overlap_conflict_groups(inputs.typed_schedule(spark, data_dir))
 
 
@@ -54,3 +55,8 @@ def program_on_air_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     overlapping slots of a program merge, touching ones stay apart.
     """
     return intervals.slot_coverage(inputs.typed_schedule(spark, data_dir))
+
+
+def channel_daily_airtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes on air, scheduled and double-booked per channel and day."""
+    return intervals.channel_daily_airtime(inputs.typed_schedule(spark, data_dir))
