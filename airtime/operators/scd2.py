@@ -182,3 +182,14 @@ def state_from_changelog(changelog: DataFrame, through_day: str | None = None,
     latest = log.groupBy("program_id").agg(F.max(day_col).alias(day_col))
     return (log.join(latest, ["program_id", day_col], "left_semi")
             .filter(F.col("program_sk").isNotNull()).select(*DIMENSION_COLUMNS))
+
+
+def upsert_by_key(target: DataFrame, delta: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Rows of ``delta`` replace rows of ``target`` with the same key; new keys are added.
+
+    The result is written to a new location by the caller (plain Parquet
+    cannot be merged in place).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(delta.select(*target.columns))

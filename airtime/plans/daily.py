@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtime.operators import enrichment, quality, reporting, scd2, staging
+from airtime.options import DEFAULT, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, schedule_overlap_pairs
 from airtime.operators.validation import validate_events
 from airtime.plans import inputs
@@ -25,8 +26,23 @@ def _out(spark: SparkSession, data_dir: str, output_dir: str | None, name: str)
     return output_dir or work_dir(spark, name, source=data_dir)
 
 
+def load_inputs(spark: SparkSession, data_dir: str, options: Options = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed viewing records, slots and versions; fails when any holds no rows.
+
+    Versions are checked after the optional bounds filter, since that filter
+    can empty them.
+    """
+    events = inputs.typed_events(spark, data_dir)
+    schedule = inputs.typed_schedule(spark, data_dir)
+    versions = inputs.typed_versions(spark, data_dir)
+    if options.validity_bounds is not None:
+        versions = staging.bounded_program_versions(versions, *options.validity_bounds)
+    quality.require_rows(viewing_events=events, broadcast_schedule=schedule, program_metadata=versions)
+    return events, schedule, versions
+
+
 def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv: bool = False,
-                         validity_bounds: tuple[str, str] | None = None) -> dict[str, str]:
+                         options: Options = DEFAULT) -> dict[str, str]:
     """Validate, quarantine, enrich and summarize one day's inputs into ``out``.
 
     Fails before writing when an input has no rows. The validated rows are
@@ -35,15 +51,11 @@ def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv
     recomputes from files, not from the raw inputs. Every output is
     overwritten; the enriched set is partitioned by event date.
     """
-    events = inputs.typed_events(spark, data_dir)
-    schedule = inputs.typed_schedule(spark, data_dir)
-    versions = inputs.typed_versions(spark, data_dir)
-    if validity_bounds is not None:
-        versions = staging.bounded_program_versions(versions, *validity_bounds)
-    quality.require_rows(viewing_events=events, broadcast_schedule=schedule, program_metadata=versions)
+    events, schedule, versions = load_inputs(spark, data_dir, options)
     paths = {k: f"{out}/{k}" for k in ("valid", "invalid", "enriched", "summary", "validated_csv")}
 
-    validated = validate_events(events, schedule).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = validate_events(events, schedule, options.rules(), options.slot_end_inclusive) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_parquet(validated.filter(F.col("is_valid")), paths["valid"])
         sinks.write_parquet(validated.filter(~F.col("is_valid")), paths["invalid"])
@@ -51,8 +63,9 @@ def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv
         validated.unpersist()
     valid = spark.read.parquet(paths["valid"])
     invalid = spark.read.parquet(paths["invalid"])
-    enriched = enrichment.enriched_valid_events(valid, versions) \
-        .withColumn("event_date", F.to_date("start_time_ts"))
+    enriched = enrichment.enriched_valid_events(
+        valid, versions, validity_end=options.validity_end, completion_basis=options.completion_basis,
+        unknown_completion=options.unknown_completion).withColumn("event_date", F.to_date("start_time_ts"))
     sinks.write_parquet(enriched, paths["enriched"], ["event_date"])
     stored = read_enriched(spark, paths["enriched"])
 

@@ -120,3 +120,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     return (spark.read.schema(schema).option("header", True)
             .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+
+
+def read_source_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    """Listed columns of a table registered in the session catalog."""
+    return spark.read.table(table).select(*columns)

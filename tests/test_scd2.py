@@ -98,3 +98,10 @@ def test_as_of_lookup_and_watermark(spark):
     assert current_only == []
     assert scd2.dimension_watermark(dim).first()[0] == D0 + dt.timedelta(days=10)
     assert scd2.dimension_watermark(dim.limit(0)).first()[0] is None
+
+
+def test_upsert_by_key_replaces_and_adds(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    delta = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    assert sorted(tuple(r) for r in scd2.upsert_by_key(target, delta, "k").collect()) == \
+        [("a", 1), ("b", 20), ("c", 30)]
