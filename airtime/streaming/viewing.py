@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtime.functions.numbers import from_hundredths, minutes_hundredths
 from airtime.functions.times import hour_start, seconds_between
@@ -29,6 +30,19 @@ from airtime.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from airtime.sources.tables import VIEWING_EVENTS
 
 BATCH = "batch_id"
+_TS, _S, _L = T.TimestampNTZType(), T.StringType(), T.LongType()
+_BATCH_FIELD = T.StructField(BATCH, T.IntegerType())
+RAW_STORED = T.StructType(VIEWING_EVENTS.fields + [_BATCH_FIELD])
+VALIDATED_STORED = T.StructType(VIEWING_EVENTS.fields + [
+    T.StructField("start_time_ts", _TS), T.StructField("end_time_ts", _TS),
+    T.StructField("has_schedule_match", T.BooleanType()),
+    T.StructField("validation_reasons", T.ArrayType(_S)), T.StructField("validation_reason", _S),
+    T.StructField("is_valid", T.BooleanType()), _BATCH_FIELD])
+WINDOW_STATE = T.StructType([T.StructField("window_start", _TS), T.StructField("content_id", _S),
+                             T.StructField("sessions", _L), T.StructField("_minutes_h", _L), _BATCH_FIELD])
+PROGRESS = T.StructType([T.StructField("arrived_until", _TS), _BATCH_FIELD])
+MONITOR_LOG = T.StructType([T.StructField("arrival_hour", _TS), T.StructField("total_events", _L),
+                            T.StructField("invalid_events", _L), _BATCH_FIELD])
 # Records count for an hour until this long after the hour has closed.
 HOURLY_LATENESS = "25 hours"
 
@@ -50,14 +64,19 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     sinks.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's stored output with its declared schema; empty when nothing is stored yet."""
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as missing:
         if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return None
+            return spark.createDataFrame([], schema)
         raise
-    return stored.filter(F.col(BATCH) < batch_id).drop(BATCH)
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int,
+             schema: T.StructType = RAW_STORED) -> DataFrame:
+    return read_store(spark, path, schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -93,10 +112,9 @@ def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = deliveries.first_delivery(batch)
         seen = _earlier(batch.sparkSession, first_path, batch_id)
-        if seen is not None:
-            ids = bounded_broadcast(firsts.select("event_id"), broadcast_rows)
-            already = seen.select("event_id").join(ids, "event_id", "left_semi")
-            firsts = firsts.join(already, "event_id", "left_anti")
+        ids = bounded_broadcast(firsts.select("event_id"), broadcast_rows)
+        already = seen.select("event_id").join(ids, "event_id", "left_semi")
+        firsts = firsts.join(already, "event_id", "left_anti")
         _write_batch(firsts, first_path, batch_id)
     return run(stream, handle, checkpoint, available_now=available_now)
 
@@ -118,7 +136,7 @@ def current_sessions_stream(stream: DataFrame, log_path: str, checkpoint: str,
 
 def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
     """The current record per session from the delivery log."""
-    return deliveries.latest_delivery(spark.read.parquet(log_path).drop(BATCH))
+    return deliveries.latest_delivery(read_store(spark, log_path, RAW_STORED).drop(BATCH))
 
 
 def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], None]:
@@ -129,46 +147,92 @@ def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], No
 
 def latest_updates(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
     """The last logged update of every key."""
-    log = spark.read.parquet(log_path)
+    log = read_store(spark, log_path, MONITOR_LOG)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, log_path: str,
+def _counted_minutes(judged: DataFrame) -> DataFrame:
+    """Valid records that arrived within their hour's allowance, with minutes in hundredths."""
+    return (judged.filter(F.col("is_valid") & F.col("start_time_ts").isNotNull())
+            .withColumn("window_start", hour_start("start_time_ts"))
+            .filter(F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL {HOURLY_LATENESS}"))
+            .withColumn("_minutes_h", minutes_hundredths(seconds_between("start_time_ts", "end_time_ts"))))
+
+
+def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, state_path: str,
                                   checkpoint: str, available_now: bool = True):
     """Valid viewing minutes per start hour and program, late rows up to a day.
 
     A record counts only when it arrives no later than 25 hours after its
-    hour began; the test is on the row itself, so the result does not depend
-    on how the records are batched.
+    hour began; the test is on the row itself, so the totals do not depend on
+    how the records are batched. Each batch appends its partial totals to the
+    window state (``partials``) and how far arrivals have got (``progress``);
+    an hour whose allowance has passed the arrivals is finalised once into
+    ``final``. A replayed batch rewrites its own partitions.
     """
-    judged = validate_events(typed_viewing_events(stream), schedule)
-    window_start = hour_start("start_time_ts")
-    counted = (judged.filter(F.col("is_valid") & F.col("start_time_ts").isNotNull())
-               .withColumn("window_start", window_start)
-               .filter(F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL {HOURLY_LATENESS}"))
-               .withColumn("_minutes_h", minutes_hundredths(seconds_between("start_time_ts", "end_time_ts"))))
-    totals = counted.groupBy("window_start", "content_id").agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
-    return run(totals, _update_log(["window_start", "content_id"], log_path), checkpoint,
-               output_mode="update", available_now=available_now)
+    keys = ["window_start", "content_id"]
+    partials, progress, final = f"{state_path}/partials", f"{state_path}/progress", f"{state_path}/final"
+    allowance = F.expr(f"INTERVAL {HOURLY_LATENESS}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        judged = validate_events(typed_viewing_events(batch), schedule)
+        totals = _counted_minutes(judged).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
+        _write_batch(totals, partials, batch_id)
+        _write_batch(batch.agg(F.max("received_at").alias("arrived_until")), progress, batch_id)
+        arrived = read_store(spark, progress, PROGRESS).filter(F.col(BATCH) <= batch_id) \
+            .agg(F.max("arrived_until")).first()[0]
+        if arrived is None:
+            return
+        state = read_store(spark, partials, WINDOW_STATE).filter(F.col(BATCH) <= batch_id)
+        closed = (state.filter(F.col("window_start") + allowance < F.lit(arrived))
+                  .groupBy(*keys).agg(F.sum("sessions").alias("sessions"),
+                                      F.sum("_minutes_h").alias("_minutes_h")))
+        emitted = _earlier(spark, final, batch_id, WINDOW_STATE)
+        closed = closed.join(emitted.select(*keys), [closed[k].eqNullSafe(emitted[k]) for k in keys],
+                             "left_anti")
+        _write_batch(closed, final, batch_id)
+    return run(stream, handle, checkpoint, available_now=available_now)
 
 
 def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str, checkpoint: str,
-                         available_now: bool = True):
-    """Rows and invalid rows per arrival hour."""
-    judged = validate_events(typed_viewing_events(stream), schedule)
-    per_hour = judged.groupBy(hour_start("received_at").alias("arrival_hour")).agg(
-        F.count(F.lit(1)).alias("total_events"), F.count_if(~F.col("is_valid")).alias("invalid_events"))
+                         available_now: bool = True, arrival_delay: str = "1 hour"):
+    """Rows and invalid rows per arrival hour.
+
+    The hour comes from the arrival stamp, the stream's own order, so a
+    watermark on it lets Spark drop the state of an hour once arrivals are
+    ``arrival_delay`` past its end. Updates are logged per batch; the latest
+    update of each hour is its count.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    judged = (validate_events(typed_viewing_events(stream), schedule)
+              .withColumn("_arrival", F.timestamp_seconds(seconds_between(epoch, "received_at")))
+              .withWatermark("_arrival", arrival_delay))
+    per_hour = (judged.groupBy(F.window("_arrival", "1 hour"), hour_start("received_at").alias("arrival_hour"))
+                .agg(F.count(F.lit(1)).alias("total_events"),
+                     F.count_if(~F.col("is_valid")).alias("invalid_events"))
+                .select("arrival_hour", "total_events", "invalid_events"))
     return run(per_hour, _update_log(["arrival_hour"], log_path), checkpoint,
                output_mode="update", available_now=available_now)
 
 
-def hourly_minutes_result(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_updates(spark, log_path, ["window_start", "content_id"]).select(
-        "window_start", "content_id", "sessions",
-        from_hundredths("_minutes_h").alias("total_viewing_minutes"))
+def hourly_minutes_result(spark: SparkSession, state_path: str) -> DataFrame:
+    """Totals per hour and program from the window state, open hours included."""
+    return (read_store(spark, f"{state_path}/partials", WINDOW_STATE)
+            .groupBy("window_start", "content_id")
+            .agg(F.sum("sessions").alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
+            .select("window_start", "content_id", "sessions",
+                    from_hundredths("_minutes_h").alias("total_viewing_minutes")))
+
+
+def finalised_hours(spark: SparkSession, state_path: str) -> DataFrame:
+    """Hours emitted as final, each once, with the batch that closed them."""
+    return (read_store(spark, f"{state_path}/final", WINDOW_STATE)
+            .select("window_start", "content_id", "sessions",
+                    from_hundredths("_minutes_h").alias("total_viewing_minutes"), BATCH))
 
 
 def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float = 0.05) -> DataFrame:
@@ -179,6 +243,6 @@ def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float =
 
 
 def validated_sinks(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
-    valid = spark.read.parquet(valid_path).drop(BATCH)
-    bad = spark.read.parquet(quarantine_path).drop(BATCH)
+    valid = read_store(spark, valid_path, VALIDATED_STORED).drop(BATCH)
+    bad = read_store(spark, quarantine_path, VALIDATED_STORED).drop(BATCH)
     return valid.unionByName(bad).select(*VALIDATED_COLUMNS)

@@ -82,6 +82,11 @@ def test_hourly_minutes_and_monitor(spark, arrivals):
     # evt_001 counts once (its re-delivery 30 h later is too late); evt_002's repeat at 40 h too
     assert got[(dt.datetime(2025, 1, 15, 20), "prog_001")] == (2, 95.0)
     assert got[(dt.datetime(2025, 1, 15, 21), "prog_002")] == (1, 30.0)
+    final = sv.finalised_hours(spark, str(tmp / "h")).collect()
+    keys = [(r["window_start"], r["content_id"]) for r in final]
+    assert len(keys) == len(set(keys))
+    # the last arrival (40 h after the first) closes every hour of the 15th
+    assert {(r["window_start"], r["content_id"]): (r["sessions"], r["total_viewing_minutes"]) for r in final} == got
     sv.invalid_ratio_stream(_stream(spark, pattern), _schedule(spark), str(tmp / "m"), str(tmp / "mc"))
     mon = sv.invalid_ratio_result(spark, str(tmp / "m"))
     assert mon.agg(F.sum("total_events")).first()[0] == len(rows)
