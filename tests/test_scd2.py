@@ -1,8 +1,11 @@
 """The Type 2 dimension: change rules, conflicts, incremental loads and replay."""
 
 import datetime as dt
+import os
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -105,3 +108,18 @@ def test_upsert_by_key_replaces_and_adds(spark):
     delta = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
     assert sorted(tuple(r) for r in scd2.upsert_by_key(target, delta, "k").collect()) == \
         [("a", 1), ("b", 20), ("c", 30)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dimension_versions_tile_time(spark, data_root, folder):
+    from pyspark.sql import Window
+    from airtime.plans import inputs
+    dim = scd2.build_dimension(inputs.staged_snapshots(spark, os.path.join(data_root, folder)))
+    order = Window.partitionBy("program_id").orderBy("valid_from")
+    checked = dim.withColumn("_next", F.lead("valid_from").over(order))
+    broken = checked.filter(F.col("_next").isNotNull() & (F.date_add("valid_to", 1) != F.col("_next")))
+    assert broken.count() == 0
+    per_program = dim.groupBy("program_id").agg(F.count_if("is_current").alias("c"),
+                                                F.count_if(F.col("valid_to") == F.lit("9999-12-31").cast("date")).alias("o"))
+    assert per_program.filter((F.col("c") != 1) | (F.col("o") != 1)).count() == 0
+    assert dim.select("program_sk").distinct().count() == dim.count()
