@@ -28,20 +28,24 @@ Rule = tuple[str, Column]
 
 
 def missing_end_time() -> Rule:
+    """MISSING_END_TIME when the end time is missing or unparseable."""
     return MISSING_END_TIME, F.col("end_time_ts").isNull()
 
 
 def negative_duration() -> Rule:
+    """NEGATIVE_DURATION when the session ends before it starts; zero length is valid."""
     return NEGATIVE_DURATION, F.col("end_time_ts") < F.col("start_time_ts")
 
 
 def invalid_tenant(tenants: Sequence[str] = VALID_TENANTS, null_is_valid: bool = False) -> Rule:
+    """INVALID_TENANT unless the tenant is exactly one of ``tenants`` (NULL fails unless allowed)."""
     t = F.col("tenant")
     bad = ~t.isin(*tenants)
     return INVALID_TENANT, (bad if null_is_valid else (t.isNull() | bad))
 
 
 def no_schedule_match() -> Rule:
+    """NO_SCHEDULE_MATCH for linear sessions that started in no slot of their program and tenant."""
     return NO_SCHEDULE_MATCH, (F.col("event_type") == LINEAR) & ~F.col("has_schedule_match")
 
 

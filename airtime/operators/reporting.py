@@ -82,6 +82,7 @@ def top_programs_labeled(enriched: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_programs_per_tenant(enriched: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` programs with the most minutes within each tenant (NULL program competes)."""
     totals = enriched.groupBy("tenant", "program_id").agg(
         _minutes_total().alias("total_viewing_minutes"))
     return top_k_per_group(totals, ["tenant"], by_minutes_then_program(), k, spread="program_id") \
@@ -89,6 +90,7 @@ def top_programs_per_tenant(enriched: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_programs_per_day(enriched: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` programs with the most minutes on each start day."""
     totals = (enriched.filter(F.col("start_time_ts").isNotNull())
               .groupBy(F.to_date("start_time_ts").alias("event_date"), "program_id")
               .agg(_minutes_total().alias("total_viewing_minutes")))
@@ -170,11 +172,13 @@ def daily_program_viewing(enriched: DataFrame) -> DataFrame:
 
 
 def viewing_by_genre_device(enriched: DataFrame) -> DataFrame:
+    """Sessions and exact minutes per genre and device type (NULL groups kept)."""
     return (enriched.groupBy("genre", "device_type")
             .agg(F.count(F.lit(1)).alias("sessions"), _minutes_total().alias("total_viewing_minutes")))
 
 
 def program_completion_profile(enriched: DataFrame) -> DataFrame:
+    """Sessions, rated sessions, mean completion and full sessions per matched program."""
     rate = F.col("completion_rate")
     return (enriched.filter(F.col("program_id").isNotNull()).groupBy("program_id")
             .agg(F.count(F.lit(1)).alias("sessions"),
@@ -214,6 +218,7 @@ def approx_distinct_viewers_by_program(enriched: DataFrame, rsd: float = 0.02) -
 
 
 def approx_daily_viewers_by_tenant(validated: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct viewers per tenant and start day."""
     return (validated.filter(F.col("is_valid") & F.col("user_id").isNotNull()
                              & F.col("start_time_ts").isNotNull())
             .groupBy("tenant", F.to_date("start_time_ts").alias("event_date"))

@@ -104,6 +104,7 @@ def build_dimension(staged: DataFrame, scope: Sequence[str] = (), collapse: bool
 
 
 def current_metadata(dim: DataFrame) -> DataFrame:
+    """Id, title, genre and duration of every current version."""
     return dim.filter(F.col("is_current")).select("program_id", *TRACKED)
 
 

@@ -43,6 +43,7 @@ def validate_events(events: DataFrame, schedule: DataFrame, rules: Sequence[Rule
 
 
 def valid_events(validated: DataFrame) -> DataFrame:
+    """Rows with no failure reasons."""
     return validated.filter(F.col("is_valid"))
 
 

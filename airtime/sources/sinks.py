@@ -22,6 +22,7 @@ def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
     if partition_by:
         _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
@@ -69,6 +70,7 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read Parquet, with a declared schema when given."""
     r = spark.read
     if schema is not None:
         r = r.schema(schema)

@@ -70,6 +70,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of raw table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -97,18 +98,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def read_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw viewing records (the fact table; a scan with too few splits is spread)."""
     return read_table(spark, data_dir, "viewing_events", spread=True)
 
 
 def read_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw broadcast slots."""
     return read_table(spark, data_dir, "broadcast_schedule")
 
 
 def read_program_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw program versions."""
     return read_table(spark, data_dir, "program_metadata")
 
 
 def read_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw daily program snapshots."""
     return read_table(spark, data_dir, "program_snapshots")
 
 

@@ -236,6 +236,7 @@ def finalised_hours(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float = 0.05) -> DataFrame:
+    """Per arrival hour: rows, invalid rows, their ratio and the alert flag."""
     latest = latest_updates(spark, log_path, ["arrival_hour"])
     ratio = F.col("invalid_events") / F.col("total_events")
     return latest.select("arrival_hour", "total_events", "invalid_events", ratio.alias("invalid_ratio"),
@@ -243,6 +244,7 @@ def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float =
 
 
 def validated_sinks(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
+    """Both validation sinks together, one row per judged record."""
     valid = read_store(spark, valid_path, VALIDATED_STORED).drop(BATCH)
     bad = read_store(spark, quarantine_path, VALIDATED_STORED).drop(BATCH)
     return valid.unionByName(bad).select(*VALIDATED_COLUMNS)
