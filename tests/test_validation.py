@@ -108,3 +108,26 @@ def test_rules_can_be_chosen(judged, spark):
     three = R.default_rules(codes=(R.MISSING_END_TIME, R.NEGATIVE_DURATION, R.INVALID_TENANT))
     v = validate_events(typed_viewing_events(ev), typed_broadcast_schedule(sc), rules=three)
     assert v.filter(F.col("is_valid")).count() == 5
+
+
+def test_shuffle_path_equals_broadcast_path(spark, sf_tiny):
+    from airtime.plans import inputs
+
+    def run(limit):
+        validated = validate_events(inputs.typed_events(spark, sf_tiny), inputs.typed_schedule(spark, sf_tiny),
+                                    broadcast_rows=limit)
+        return enriched_valid_events(validated, inputs.typed_versions(spark, sf_tiny), broadcast_rows=limit)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    expected = rows(run(10 ** 6))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = run(0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan
+        assert rows(shuffled) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
