@@ -54,11 +54,23 @@ def local_to_utc(ts: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when reversed)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (negative when reversed).
+
+    Computed from calendar fields, so zone-less times give wall-clock
+    differences whatever the session time zone (no daylight-saving shifts).
+    Fractions of a second are dropped from both times first.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("bigint")
+    return days * 86400 + (_second_of_day(b) - _second_of_day(a)).cast("bigint")
 
 
 def hour_start(ts: Column | str) -> Column:
     """The full hour containing ``ts``, kept zone-less."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
