@@ -191,20 +191,25 @@ def daily_quality_run(spark: SparkSession, data_dir: str,
                       output_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """The whole day as one job: processing, overlaps, dimension load, then the gate.
 
-    Outputs are written before the gate reads them back; a failing gate is
+    The dimension load applies every snapshot as one batch to an empty
+    dimension, so it equals a full build, and writes the snapshot store that
+    later incremental loads start from. Outputs are written before the gate
+    reads them back; a failing gate is
     reported after the writes (and raised when ``enforce``). Every write
     replaces its target, so rerunning the day gives the same files and verdicts.
     """
-    from airtime.plans import dimension as dim_plans
     out = _out(spark, data_dir, output_dir, "daily_quality_run")
     paths = run_event_processing(spark, data_dir, f"{out}/events", write_csv=True)
     overlaps = schedule_overlap_pairs(inputs.typed_schedule(spark, data_dir), SEVERE_OVERLAP_MINUTES)
     sinks.write_parquet(overlaps, f"{out}/schedule_overlaps")
-    dim_plans.program_dimension_incremental_load(spark, data_dir, cutoff=None,
-                                                 output_dir=f"{out}/program_dimension")
+    staged = inputs.staged_snapshots(spark, data_dir)
+    empty_dim = spark.createDataFrame([], scd2.build_dimension(staged).schema)
+    dim, store = scd2.incremental_load(empty_dim, staged.limit(0), staged)
+    sinks.write_parquet(store, f"{out}/program_dimension/snapshots")
+    sinks.write_parquet(dim, f"{out}/program_dimension/dimension")
     validated = spark.read.parquet(paths["valid"]).unionByName(spark.read.parquet(paths["invalid"]))
     verdicts = quality.quality_gate(validated, spark.read.parquet(f"{out}/schedule_overlaps"),
-                                    spark.read.parquet(f"{out}/program_dimension/v1/dimension"),
+                                    spark.read.parquet(f"{out}/program_dimension/dimension"),
                                     severe_threshold)
     sinks.write_parquet(verdicts.coalesce(1), f"{out}/gate")
     stored = spark.read.parquet(f"{out}/gate")
