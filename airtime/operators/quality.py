@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.errors import PipelineError
 from airtime.functions.numbers import (from_hundredths, hundredths_of, minutes_hundredths,
                                        rate_hundredths_from_minutes)
 from airtime.functions.rules import (INVALID_TENANT, MISSING_END_TIME, NEGATIVE_DURATION,
@@ -32,11 +33,11 @@ AUDIT_NAMES = {
 GATE_COLUMNS = ["check", "observed", "threshold", "passed"]
 
 
-class QualityCheckFailed(RuntimeError):
+class QualityCheckFailed(PipelineError):
     """Raised by ``enforce`` when a gate check or an audit fails."""
 
 
-class EmptyInput(RuntimeError):
+class EmptyInput(PipelineError):
     """An input table holds no rows."""
 
 

@@ -13,7 +13,7 @@ from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, schedule_overlap
 from airtime.operators.validation import validate_events
 from airtime.plans import inputs
 from airtime.session import work_dir
-from airtime.sources import sinks, summary_json
+from airtime.sources import sinks, summary_json, tables
 
 # Severe overlaps tolerated by the gate when the caller gives no limit: none.
 DEFAULT_SEVERE_OVERLAP_LIMIT = 1.0
@@ -120,13 +120,17 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
         if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
             raise
         run_event_processing(spark, data_dir, out)
-    validated = inputs.validated(spark, data_dir)
     if day is None:
-        day = validated.agg(F.max(F.to_date("start_time_ts"))).first()[0]
+        day = inputs.typed_events(spark, data_dir).agg(F.max(F.to_date("start_time_ts"))).first()[0]
     day_col = F.lit(day).cast("date")
-    fresh = (enrichment.enriched_valid_events(validated, inputs.typed_versions(spark, data_dir))
-             .withColumn("event_date", F.to_date("start_time_ts"))
-             .filter(F.col("event_date") == day_col))
+    # Each record is judged alone, so only records whose start text holds the
+    # day need parsing, matching and enrichment; the exact date test follows.
+    events = (tables.read_viewing_events(spark, data_dir)
+              .filter(F.col("start_time").contains(str(day)[:10])))
+    validated = validate_events(staging.typed_viewing_events(events), inputs.typed_schedule(spark, data_dir))
+    fresh = (enrichment.enriched_valid_events(validated.filter(F.to_date("start_time_ts") == day_col),
+                                              inputs.typed_versions(spark, data_dir))
+             .withColumn("event_date", F.to_date("start_time_ts")))
     sinks.overwrite_partitions(fresh, target, ["event_date"])
     return read_enriched(spark, target).filter(F.col("event_date") == day_col)
 
@@ -149,7 +153,6 @@ def summary_json_readback(spark: SparkSession, data_dir: str, output_dir: str |
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null tests on session, program and slot ids in their raw tables."""
-    from airtime.sources import tables
     parts = [
         quality.not_null_counts(tables.read_viewing_events(spark, data_dir), "viewing_events", ["event_id"]),
         quality.not_null_counts(tables.read_program_snapshots(spark, data_dir), "program_snapshots",
@@ -162,7 +165,6 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or NULL keys in raw sessions, raw slots, valid and enriched sessions."""
-    from airtime.sources import tables
     validated = inputs.validated(spark, data_dir)
     parts = [
         quality.key_violations(tables.read_viewing_events(spark, data_dir), "viewing_events", "event_id"),
@@ -249,7 +251,6 @@ def models_fact_build(spark: SparkSession, data_dir: str, zone: str = staging.DE
     from airtime.functions import rules as R
     from airtime.operators.validation import apply_rules
     from airtime.operators.intervals import flag_schedule_matches
-    from airtime.sources import tables
     events = (staging.staged_viewing_events_utc(tables.read_viewing_events(spark, data_dir), zone)
               .withColumnsRenamed({"start_time_utc": "start_time_ts", "end_time_utc": "end_time_ts"}))
     slots = (staging.staged_broadcast_schedule_utc(tables.read_broadcast_schedule(spark, data_dir), zone)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtime.errors import PipelineError
+
 _RAW_ENTRY = T.StructType([T.StructField("program_id", T.StringType()),
                            T.StructField("total_viewing_minutes", T.StringType())])
 _CORRUPT = "_corrupt_record"
@@ -29,7 +31,7 @@ SUMMARY_FIELDS = ["total_events_processed", "valid_events", "invalid_events",
                   "top_3_programs_by_viewing_duration"]
 
 
-class NoSummaryRecord(RuntimeError):
+class NoSummaryRecord(PipelineError):
     """No readable summary record was found."""
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from airtime.errors import PipelineError
+
 _S = T.StringType()
 _TS = T.TimestampNTZType()
 
@@ -50,7 +52,7 @@ SCHEMAS = {
 }
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(PipelineError, ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
