@@ -14,6 +14,7 @@ latest update per key is the result.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,15 +81,32 @@ def _earlier(spark: SparkSession, path: str, batch_id: int,
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-        output_mode: str = "append", available_now: bool = True):
-    """Start ``handler`` on every micro-batch; with ``available_now`` run to the end."""
+        output_mode: str = "append", available_now: bool = True, state_partitions: int | None = None):
+    """Start ``handler`` on every micro-batch; with ``available_now`` run to the end.
+
+    ``state_partitions`` fixes how many partitions a stateful query keeps its
+    state in; Spark records it in the checkpoint at the first start, so it is
+    applied only while the query starts and the session setting is restored.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+        writer = writer.trigger(availableNow=True)
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        elif state_partitions:
+            # the stream copies the session settings when its first batch starts
+            while query.isActive and not query.recentProgress:
+                time.sleep(0.2)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+    return query
 
 
 def validate_stream(stream: DataFrame, schedule: DataFrame, valid_path: str, quarantine_path: str,
@@ -199,7 +217,8 @@ def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, state_
 
 
 def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str, checkpoint: str,
-                         available_now: bool = True, arrival_delay: str = "1 hour"):
+                         available_now: bool = True, arrival_delay: str = "1 hour",
+                         state_partitions: int | None = None):
     """Rows and invalid rows per arrival hour.
 
     The hour comes from the arrival stamp, the stream's own order, so a
@@ -216,7 +235,7 @@ def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str,
                      F.count_if(~F.col("is_valid")).alias("invalid_events"))
                 .select("arrival_hour", "total_events", "invalid_events"))
     return run(per_hour, _update_log(["arrival_hour"], log_path), checkpoint,
-               output_mode="update", available_now=available_now)
+               output_mode="update", available_now=available_now, state_partitions=state_partitions)
 
 
 def hourly_minutes_result(spark: SparkSession, state_path: str) -> DataFrame:
