@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, credentials, near_duplicates, packing, personal_data, quality, vectors
+from . import bpe, credentials, language_model, near_duplicates, packing, page_text, personal_data, quality, vectors
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,3 +81,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     return (bpe.encode_and_decode(read(spark, data_dir, "documents"), tokenizer_json())
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, learnt from six sevenths of them."""
+    return (language_model.score_texts(read(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
+            .select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
