@@ -26,6 +26,8 @@ _NOT_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]")
 _NEVER = np.int64(1) << 40
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
+# Words of at most so many bytes are encoded side by side.
+TOGETHER = 32
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -201,24 +203,37 @@ class Encoder:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word: speculate for all, verify all pairs at once, repair the failing words."""
-        if not words:
-            return []
         raw = [w.encode() for w in words]
+        tokens = [[] if len(w) <= TOGETHER else self.encode_long(w) for w in raw]
+        places = [k for k, w in enumerate(raw) if len(w) <= TOGETHER]
+        if not places:
+            return tokens
+        raw = [raw[k] for k in places]
         ends = np.cumsum([len(w) for w in raw])
         flat, owner = self.longest_matches(np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], ends[:-1])), ends)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         bad = np.unique(owner[inner[~self.compatible(flat[inner], flat[inner + 1])]]).tolist()
-        ids, cuts = flat.tolist(), np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        tokens = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        for most in (8, 16, 32):
+        ids, cuts = flat.tolist(), np.searchsorted(owner, np.arange(len(raw) + 1)).tolist()
+        for k, a, b in zip(places, cuts, cuts[1:]):
+            tokens[k] = ids[a:b]
+        for most in (8, 16, TOGETHER):
             some = [k for k in bad if most // 2 < len(raw[k]) <= most or len(raw[k]) <= most == 8]
             for k, exact in zip(some, self.merge_together([raw[k] for k in some]) if some else ()):
-                tokens[k] = exact
-        for k in bad:
-            if len(raw[k]) > 32:
-                tokens[k] = self.merge_exactly(raw[k])
+                tokens[places[k]] = exact
         return tokens
 
+    def encode_long(self, word: bytes) -> list[int]:
+        """The same for one long word, whose many steps would hold up the others."""
+        tokens, at = [], 0
+        while at < len(word):
+            end = min(len(word), at + self.longest)
+            while (token := self.ids.get(word[at:end])) is None:
+                end -= 1
+            tokens.append(token)
+            at = end
+        flat = np.array(tokens)
+        return tokens if self.compatible(flat[:-1], flat[1:]).all() else self.merge_exactly(word)
+
     def split(self, text: str) -> list[str]:
         """The pieces within which merges may happen."""
         return (_unicode_words if _NOT_LATIN.search(text) else _latin_words)(text)
