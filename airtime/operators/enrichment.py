@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airtime.functions.numbers import (from_hundredths, minutes_hundredths,
                                        rate_hundredths_from_minutes, rate_hundredths_from_seconds)
 from airtime.functions.times import seconds_between
-from airtime.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 VERSION_COLUMNS = ["program_id", "program_title", "genre", "program_duration_minutes",
                    "valid_from", "valid_to"]
@@ -34,19 +33,17 @@ def _in_force(start_ts, valid_from, valid_to, validity_end: str):
 
 def attach_program_version(events: DataFrame, versions: DataFrame,
                            validity_end: str = VALIDITY_END_DAY,
-                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                            extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Left as-of join of sessions to every version in force at their start.
 
     Versions join on ``program_id = content_id``. Overlapping or repeated
-    versions give one row each; no version gives NULL version columns. The
-    version side is broadcast only below a counted size; above it the join
-    shuffles on the program and adaptive execution splits hot programs.
+    versions give one row each; no version gives NULL version columns. Adaptive
+    execution broadcasts the versions where they are small; else the join
+    shuffles on the program and hot programs are split.
     """
     v = versions.select(F.col("program_id").alias("_version_program"),
                         *[F.col(c).alias(f"_version_{c}") for c in VERSION_COLUMNS[1:]],
                         *[F.col(c).alias(f"_version_{c}") for c in extra_columns])
-    v = bounded_broadcast(v, broadcast_rows)
     cond = ((events["content_id"] == v["_version_program"])
             & _in_force(events["start_time_ts"], v["_version_valid_from"], v["_version_valid_to"],
                         validity_end))
@@ -86,10 +83,9 @@ def add_viewing_metrics(df: DataFrame, completion_basis: str = "rounded",
 
 
 def enrich_events(events: DataFrame, versions: DataFrame, validity_end: str = VALIDITY_END_DAY,
-                  completion_basis: str = "rounded", unknown_completion: float | None = None,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  completion_basis: str = "rounded", unknown_completion: float | None = None) -> DataFrame:
     """Version lookup followed by the two viewing metrics."""
-    joined = attach_program_version(events, versions, validity_end, broadcast_rows)
+    joined = attach_program_version(events, versions, validity_end)
     return add_viewing_metrics(joined, completion_basis, unknown_completion)
 
 

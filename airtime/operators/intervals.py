@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from airtime.functions.numbers import from_hundredths, minutes_hundredths
 from airtime.functions.rules import LINEAR
 from airtime.functions.times import seconds_between
-from airtime.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 # Width of the time buckets used to look up the slot containing a session start.
 MATCH_BUCKET_SECONDS = 3600
@@ -113,15 +112,14 @@ def _inside(point: Column, start: Column, end: Column, end_inclusive: bool) -> C
 
 
 def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive: bool = False,
-                          bucket_seconds: int = MATCH_BUCKET_SECONDS,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
     """Add ``has_schedule_match`` to typed viewing records, one flag per row.
 
     True when the record is ``linear`` and a slot of the same tenant and
     program (``program_id = content_id``) contains its start; the session end
     is ignored. Records join the disjoint on-air ranges on tenant, program and
     hour bucket, so each record meets at most one range and rows are neither
-    repeated nor lost. The range side is broadcast only below a counted size.
+    repeated nor lost. Adaptive execution picks the join by the measured size of the ranges.
     """
     cover = slot_coverage(schedule, end_inclusive)
     index = cover.select(F.col("tenant").alias("_slot_tenant"),
@@ -130,7 +128,6 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
                          F.col("cover_end").alias("_slot_end"),
                          _bucket_range(F.col("cover_start"), F.col("cover_end"),
                                        bucket_seconds).alias("_slot_bucket"))
-    index = bounded_broadcast(index, broadcast_rows)
     keyed = events.withColumn("_event_bucket", time_bucket("start_time_ts", bucket_seconds))
     cond = ((keyed["tenant"] == index["_slot_tenant"])
             & (keyed["content_id"] == index["_slot_program"])
@@ -144,8 +141,7 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
 
 
 def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: bool = False,
-                      bucket_seconds: int = MATCH_BUCKET_SECONDS,
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
     """Pairs of a session and each slot of its tenant and program holding its start.
 
     ``sessions`` needs ``tenant``, ``content_id`` and ``start_time_ts``;
@@ -159,7 +155,6 @@ def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: b
                      F.col("program_id").alias("_slot_program"),
                      start.alias("_slot_start"), end.alias("_slot_end"),
                      _bucket_range(start, end, bucket_seconds).alias("_slot_bucket")))
-    slots = bounded_broadcast(slots, broadcast_rows)
     keyed = sessions.withColumn("_event_bucket", time_bucket("start_time_ts", bucket_seconds))
     cond = ((keyed["tenant"] == slots["_slot_tenant"])
             & (keyed["content_id"] == slots["_slot_program"])

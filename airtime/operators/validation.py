@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airtime.functions.rules import Rule, default_rules, reasons_array
 from airtime.operators.intervals import MATCH_BUCKET_SECONDS, flag_schedule_matches
-from airtime.session import DEFAULT_BROADCAST_ROWS
 
 VALIDATED_COLUMNS = [
     "event_id", "user_id", "content_id", "tenant", "event_type", "start_time", "end_time",
@@ -35,10 +34,9 @@ def apply_rules(flagged: DataFrame, rules: Sequence[Rule] | None = None) -> Data
 
 
 def validate_events(events: DataFrame, schedule: DataFrame, rules: Sequence[Rule] | None = None,
-                    end_inclusive: bool = False, bucket_seconds: int = MATCH_BUCKET_SECONDS,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    end_inclusive: bool = False, bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
     """Judge every typed viewing record, each row alone, repeats included."""
-    flagged = flag_schedule_matches(events, schedule, end_inclusive, bucket_seconds, broadcast_rows)
+    flagged = flag_schedule_matches(events, schedule, end_inclusive, bucket_seconds)
     return apply_rules(flagged, rules).select(*VALIDATED_COLUMNS)
 
 

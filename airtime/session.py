@@ -1,16 +1,11 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the session itself and the shared work folder."""
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a join side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
 
@@ -51,18 +46,3 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     tail = [hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]] if source else []
     return "/".join([base.rstrip("/"), "airtime", *parts, *tail])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
-
-    The counted rows are kept (memory, spilling to disk) so the broadcast
-    reuses them instead of computing the side again. Above the bound the kept
-    copy is released, the side is returned as is and the join shuffles, with
-    adaptive execution splitting skewed partitions.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df

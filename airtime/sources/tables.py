@@ -76,32 +76,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large table stored as a few unsplittable files would otherwise leave
-    every core but one idle for the whole stage; scans with enough splits are
-    returned unchanged, so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema.
-
-    ``spread`` rebalances a scan with too few splits; it is meant for the
-    large fact table, not for dimension-sized tables.
-    """
-    df = conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
-    return spread_scan(df) if spread else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
 def read_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw viewing records (the fact table; a scan with too few splits is spread)."""
-    return read_table(spark, data_dir, "viewing_events", spread=True)
+    """Raw viewing records (the fact table)."""
+    return read_table(spark, data_dir, "viewing_events")
 
 
 def read_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

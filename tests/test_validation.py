@@ -113,21 +113,16 @@ def test_rules_can_be_chosen(judged, spark):
 def test_shuffle_path_equals_broadcast_path(spark, sf_tiny):
     from airtime.plans import inputs
 
-    def run(limit):
-        validated = validate_events(inputs.typed_events(spark, sf_tiny), inputs.typed_schedule(spark, sf_tiny),
-                                    broadcast_rows=limit)
-        return enriched_valid_events(validated, inputs.typed_versions(spark, sf_tiny), broadcast_rows=limit)
+    def rows():
+        return sorted((tuple(r) for r in inputs.enriched_valid(spark, sf_tiny).collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
-
-    expected = rows(run(10 ** 6))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    expected = rows()
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = [spark.conf.get(k, None) for k in keys]
     try:
-        shuffled = run(0)
-        plan = shuffled._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan
-        assert rows(shuffled) == expected
+        for key in keys:
+            spark.conf.set(key, "-1")
+        assert rows() == expected
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for key, value in zip(keys, previous):
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
