@@ -233,3 +233,20 @@ def approx_viewing_minutes_quantiles_by_genre(enriched: DataFrame, accuracy: int
             .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
             .select("genre", "sessions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def weekly_viewer_retention(valid: DataFrame) -> DataFrame:
+    """Active viewers per starting week and week since, with their share of all who started then.
+
+    Weeks are named by their Monday. A viewer's weeks are gathered first (one
+    value per week at most), so no viewer's sessions are ever sorted or joined.
+    """
+    weeks = (valid.filter(F.col("user_id").isNotNull() & F.col("start_time_ts").isNotNull())
+             .groupBy("user_id").agg(F.collect_set(F.trunc(F.to_date("start_time_ts"), "week")).alias("weeks"))
+             .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")))
+    active = weeks.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after")) \
+        .agg(F.count(F.lit(1)).alias("active_viewers"))
+    # Every viewer is active in the first week, so its count is the cohort's size.
+    cohort = F.max(F.when(F.col("weeks_after") == 0, F.col("active_viewers"))).over(Window.partitionBy("cohort_week"))
+    return (active.withColumn("cohort_viewers", cohort)
+            .withColumn("retention_rate", F.col("active_viewers") / F.col("cohort_viewers")))

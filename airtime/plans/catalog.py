@@ -30,6 +30,7 @@ QUERIES = {
     "viewing_by_genre_device": reports.viewing_by_genre_device,
     "program_completion_profile": reports.program_completion_profile,
     "user_daily_viewing": reports.user_daily_viewing,
+    "weekly_viewer_retention": reports.weekly_viewer_retention,
     "late_arrival_report": reports.late_arrival_report,
     "approx_distinct_viewers_by_program": reports.approx_distinct_viewers_by_program,
     "approx_daily_viewers_by_tenant": reports.approx_daily_viewers_by_tenant,
@@ -65,6 +66,7 @@ QUERIES = {
     "daily_quality_run": daily.daily_quality_run,
     "dashboard_datasets": daily.dashboard_datasets,
     "models_fact_build": daily.models_fact_build,
+    "models_top_programs": daily.models_top_programs,
     "stream_event_validation": streams.stream_event_validation,
     "stream_event_dedup": streams.stream_event_dedup,
     "stream_current_sessions": streams.stream_current_sessions,

@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from airtime.operators import enrichment, quality, reporting, scd2, staging
 from airtime.options import DEFAULT, Options
-from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, schedule_overlap_pairs
-from airtime.operators.validation import validate_events
+from airtime.functions import rules as R
+from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
+from airtime.operators.validation import apply_rules, validate_events
 from airtime.plans import inputs
 from airtime.session import work_dir
 from airtime.sources import sinks, summary_json, tables
@@ -108,8 +109,8 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
                                output_dir: str | None = None) -> DataFrame:
     """Recompute and replace one event-date partition of the enriched output.
 
-    Only partition ``day`` is rewritten (dynamic partition overwrite); the
-    others stay as they are. Without a stored output the full run is made
+    Only the folder of ``day`` is rewritten, also when no valid record is left
+    for it; the others stay as they are. Without a stored output the full run is made
     first. By default the latest event date is rerun.
     """
     out = _out(spark, data_dir, output_dir, "daily_event_processing")
@@ -129,9 +130,8 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
               .filter(F.col("start_time").contains(str(day)[:10])))
     validated = validate_events(staging.typed_viewing_events(events), inputs.typed_schedule(spark, data_dir))
     fresh = (enrichment.enriched_valid_events(validated.filter(F.to_date("start_time_ts") == day_col),
-                                              inputs.typed_versions(spark, data_dir))
-             .withColumn("event_date", F.to_date("start_time_ts")))
-    sinks.overwrite_partitions(fresh, target, ["event_date"])
+                                              inputs.typed_versions(spark, data_dir)))
+    sinks.write_parquet(fresh, f"{target}/event_date={str(day)[:10]}")
     return read_enriched(spark, target).filter(F.col("event_date") == day_col)
 
 
@@ -140,8 +140,7 @@ def human_readable_csv_export(spark: SparkSession, data_dir: str, output_dir: st
     out = _out(spark, data_dir, output_dir, "validated_csv")
     export = inputs.validated(spark, data_dir).withColumnRenamed("validation_reasons", "reasons")
     sinks.write_csv_copy(export.select(*CSV_COLUMNS), out)
-    text = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
-    return spark.read.option("header", True).schema(text).csv(out)
+    return sinks.read_csv_copy(spark, out, CSV_COLUMNS)
 
 
 def summary_json_readback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -239,31 +238,49 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_rows.unionByName(top).unionByName(tenants)
 
 
-def models_fact_build(spark: SparkSession, data_dir: str, zone: str = staging.DEFAULT_SOURCE_ZONE) -> DataFrame:
-    """The SQL-models variant of the fact table.
+def models_fact(spark: SparkSession, data_dir: str, dimension: DataFrame, zone: str) -> DataFrame:
+    """The fact table of the SQL models: one row per record that passes three rules and each version it falls in.
 
-    Times are read in ``zone`` and converted to UTC; three rules apply (no
-    schedule rule, NULL tenants allowed); versions come from the dimension
-    built without collapsing equal snapshots, compared with an open end; the
-    completion uses unrounded minutes and counts a missing duration as 100.
-    Returns the fact rows; ``top_programs`` of it gives the models' ranking.
+    Times are read in ``zone`` and converted to UTC; there is no schedule rule
+    and a NULL tenant is allowed. A version holds from its first local day up
+    to, but not including, its last. Completion uses unrounded minutes and
+    counts a missing duration as 100.
     """
-    from airtime.functions import rules as R
-    from airtime.operators.validation import apply_rules
-    from airtime.operators.intervals import flag_schedule_matches
     events = (staging.staged_viewing_events_utc(tables.read_viewing_events(spark, data_dir), zone)
               .withColumnsRenamed({"start_time_utc": "start_time_ts", "end_time_utc": "end_time_ts"}))
     slots = (staging.staged_broadcast_schedule_utc(tables.read_broadcast_schedule(spark, data_dir), zone)
              .withColumnsRenamed({"broadcast_start_utc": "broadcast_start_ts",
                                   "broadcast_end_utc": "broadcast_end_ts"}))
-    flagged = flag_schedule_matches(events, slots)
     rules = R.default_rules(null_tenant_valid=True,
                             codes=(R.MISSING_END_TIME, R.NEGATIVE_DURATION, R.INVALID_TENANT))
-    validated = apply_rules(flagged, rules)
-    dim = scd2.build_dimension(inputs.staged_snapshots(spark, data_dir), collapse=False)
-    joined = enrichment.attach_program_version(validated, dim, validity_end=enrichment.VALIDITY_END_OPEN)
-    fact = enrichment.add_viewing_metrics(joined, completion_basis="exact", unknown_completion=100.0)
-    return fact.filter(F.size("validation_reasons") == 0).select(
+    valid = apply_rules(flag_schedule_matches(events, slots), rules).filter(F.size("validation_reasons") == 0)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("start_time_ts"))
+    joined = (enrichment.attach_program_version(
+        valid.withColumns({"_start_utc": F.col("start_time_ts"), "start_time_ts": local}), dimension,
+        validity_end=enrichment.VALIDITY_END_OPEN).withColumn("start_time_ts", F.col("_start_utc")))
+    return enrichment.add_viewing_metrics(joined, completion_basis="exact", unknown_completion=100.0).select(
         "event_id", "user_id", "content_id", "tenant", "event_type", "device_type", "start_time_ts",
         "end_time_ts", "has_schedule_match", "program_id", "program_title", "genre",
         "program_duration_minutes", "valid_from", "valid_to", "viewing_duration_minutes", "completion_rate")
+
+
+def run_models(spark: SparkSession, data_dir: str, zone: str, output_dir: str | None) -> dict[str, str]:
+    """Write the dimension with every snapshot a version, the fact table and the top programs."""
+    out = _out(spark, data_dir, output_dir, "models")
+    paths = {k: f"{out}/{k}" for k in ("dimension", "fact", "top_programs")}
+    sinks.write_parquet(scd2.build_dimension(inputs.staged_snapshots(spark, data_dir), collapse=False), paths["dimension"])
+    sinks.write_parquet(models_fact(spark, data_dir, spark.read.parquet(paths["dimension"]), zone), paths["fact"])
+    sinks.write_parquet(reporting.top_programs(spark.read.parquet(paths["fact"]), 3), paths["top_programs"])
+    return paths
+
+
+def models_fact_build(spark: SparkSession, data_dir: str, zone: str = staging.DEFAULT_SOURCE_ZONE,
+                      output_dir: str | None = None) -> DataFrame:
+    """Run the SQL-models branch and return its fact table."""
+    return spark.read.parquet(run_models(spark, data_dir, zone, output_dir)["fact"])
+
+
+def models_top_programs(spark: SparkSession, data_dir: str, zone: str = staging.DEFAULT_SOURCE_ZONE,
+                        output_dir: str | None = None) -> DataFrame:
+    """Run the SQL-models branch and return its three most-watched programs."""
+    return spark.read.parquet(run_models(spark, data_dir, zone, output_dir)["top_programs"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.operators import deliveries as dl
 from airtime.operators.integrity import program_version_integrity as integrity
@@ -16,18 +18,35 @@ def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.duplicate_event_report(tables.read_viewing_events(spark, data_dir))
 
 
-def event_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all deliveries into the stored current-record table, one row per session.
+def stored_sessions(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
+    """The current records in ``store`` and their version; (None, 0) when nothing is stored yet."""
+    try:
+        version = spark.read.schema("version long").parquet(f"{store}/versions").agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        version = None
+    return (None, 0) if version is None else (spark.read.parquet(f"{store}/records_{version % 2}"), version)
+
+
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> DataFrame:
+    """Merge ``deliveries`` into the current records in ``store`` and return them all, one per session.
 
-    The store is written as a new version next to the previous one, so a
-    rerun or a repeated delivery leaves the same content.
+    The merged table is written beside the one it replaces and becomes current
+    only when it is complete, so a stopped run changes nothing. Merging the
+    same deliveries again leaves the same records.
     """
-    out = output_dir or work_dir(spark, "current_sessions", source=data_dir)
-    deliveries = tables.read_viewing_events(spark, data_dir)
-    empty = deliveries.limit(0)
-    merged = dl.upsert_latest(empty, deliveries)
-    sinks.write_parquet(merged, f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    current, version = stored_sessions(spark, store)
+    merged = dl.upsert_latest(deliveries.limit(0) if current is None else current, deliveries)
+    sinks.write_parquet(merged, f"{store}/records_{(version + 1) % 2}")
+    spark.range(version + 1, version + 2).select(F.col("id").alias("version")).write.mode("append").parquet(f"{store}/versions")
+    return stored_sessions(spark, store)[0]
+
+
+def event_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the deliveries in ``data_dir`` into the stored current-record table, one row per session."""
+    return merge_deliveries(spark, tables.read_viewing_events(spark, data_dir),
+                            output_dir or work_dir(spark, "current_sessions", source=data_dir))
 
 
 def program_version_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.operators import reporting as rep
 from airtime.operators.intervals import sessions_in_slots
 from airtime.plans import inputs
-
-from pyspark.sql import functions as F
+from airtime.session import work_dir
+from airtime.sources import sinks
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +42,14 @@ def top_programs_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     return rep.top_programs_per_day(inputs.enriched_valid(spark, data_dir), k)
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-record run summary."""
+def validation_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the one-record run summary as JSON, with its NULL fields, and return it."""
     validated = inputs.validated(spark, data_dir)
     enriched = inputs.enriched_valid(spark, data_dir)
-    return rep.validation_summary(rep.validation_counts(validated), rep.top_programs(enriched, 3))
+    record = rep.validation_summary(rep.validation_counts(validated), rep.top_programs(enriched, 3))
+    out = output_dir or work_dir(spark, "validation_summary", source=data_dir)
+    sinks.write_json_record(record, out)
+    return spark.read.schema(record.schema).json(out)
 
 
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +134,8 @@ def daily_program_viewing(spark: SparkSession, data_dir: str, output_dir: str |
     sinks.write_parquet(facts, out, ["event_date"])
     stored = spark.read.schema(facts.schema).parquet(out)
     return stored.select(*facts.columns)
+
+
+def weekly_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewers of each starting week come back in the weeks after."""
+    return rep.weekly_viewer_retention(inputs.validated(spark, data_dir).filter(F.col("is_valid")))

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Quotes are doubled and nothing is trimmed, so every text survives writing and reading.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows of one output partition into few tasks before writing.
 
@@ -46,11 +50,20 @@ def _flatten_arrays(df: DataFrame) -> DataFrame:
 
 
 def write_csv_copy(df: DataFrame, path: str, renames: dict[str, str] | None = None) -> None:
-    """A headed CSV copy for people: arrays are joined by commas before writing."""
+    """A headed CSV copy for people: arrays are joined by commas before writing.
+
+    Text keeps its spaces, quotes, backslashes and line breaks; ``read_csv_copy`` restores it.
+    """
     flat = _flatten_arrays(df)
     for old, new in (renames or {}).items():
         flat = flat.withColumnRenamed(old, new)
-    flat.write.mode("overwrite").option("header", True).csv(path)
+    flat.write.mode("overwrite").options(**CSV_TEXT).csv(path)
+
+
+def read_csv_copy(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All columns of a headed CSV copy as text."""
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.options(**CSV_TEXT, multiLine=True).schema(text).csv(path)
 
 
 def write_json_record(df: DataFrame, path: str) -> None:

@@ -27,7 +27,6 @@ from airtime.operators import deliveries
 from airtime.operators.staging import typed_viewing_events
 from airtime.operators.validation import VALIDATED_COLUMNS, validate_events
 from airtime.sources import sinks
-from airtime.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from airtime.sources.tables import VIEWING_EVENTS
 
 BATCH = "batch_id"
@@ -119,20 +118,15 @@ def validate_stream(stream: DataFrame, schedule: DataFrame, valid_path: str, qua
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True):
     """Pass on the first delivery of each session only, however late repeats arrive.
 
-    The earlier batches' output is the set of seen sessions. It is probed with
-    the batch's own session ids (broadcast after a size check), so the stored
-    set is scanned but never shuffled.
+    The earlier batches' output is the set of seen sessions.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = deliveries.first_delivery(batch)
         seen = _earlier(batch.sparkSession, first_path, batch_id)
-        ids = bounded_broadcast(firsts.select("event_id"), broadcast_rows)
-        already = seen.select("event_id").join(ids, "event_id", "left_semi")
-        firsts = firsts.join(already, "event_id", "left_anti")
+        firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
         _write_batch(firsts, first_path, batch_id)
     return run(stream, handle, checkpoint, available_now=available_now)
 
@@ -217,20 +211,16 @@ def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, state_
 
 
 def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str, checkpoint: str,
-                         available_now: bool = True, arrival_delay: str = "1 hour",
+                         available_now: bool = True,
                          state_partitions: int | None = None):
     """Rows and invalid rows per arrival hour.
 
-    The hour comes from the arrival stamp, the stream's own order, so a
-    watermark on it lets Spark drop the state of an hour once arrivals are
-    ``arrival_delay`` past its end. Updates are logged per batch; the latest
-    update of each hour is its count.
+    Every row counts, whatever order its file arrives in, so hours are never
+    closed; the state is one row per arrival hour. Updates are logged per
+    batch; the latest update of each hour is its count.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    judged = (validate_events(typed_viewing_events(stream), schedule)
-              .withColumn("_arrival", F.timestamp_seconds(seconds_between(epoch, "received_at")))
-              .withWatermark("_arrival", arrival_delay))
-    per_hour = (judged.groupBy(F.window("_arrival", "1 hour"), hour_start("received_at").alias("arrival_hour"))
+    judged = validate_events(typed_viewing_events(stream), schedule)
+    per_hour = (judged.groupBy(hour_start("received_at").alias("arrival_hour"))
                 .agg(F.count(F.lit(1)).alias("total_events"),
                      F.count_if(~F.col("is_valid")).alias("invalid_events"))
                 .select("arrival_hour", "total_events", "invalid_events"))
