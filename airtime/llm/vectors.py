@@ -20,7 +20,8 @@ from .groups import by_key, classes, cut_lineage, in_blocks, link_rows
 
 SUBSPACES = 4
 CELL_DIMENSIONS = 2
-BLOCK_ROWS = 1024
+# Members of a cell that one task compares with as many others, and how many rows and pairs of them it works on at a time.
+BLOCK_ROWS, STRIPE_ROWS, PAIRS = 4096, 256, 1 << 16
 _SLACK = 1e-9
 
 
@@ -51,6 +52,24 @@ def cells(part: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:
     return np.floor((part - reach / 2) / (2 * reach)).astype(np.int64), np.floor((part + reach / 2) / (2 * reach)).astype(np.int64)
 
 
+def in_range(part: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the rows ``left`` and ``right`` that are at most ``budget`` apart, squared, a stripe at a time.
+
+    Each pair comes once where both sides are the same rows. Single precision
+    may let through a few pairs that are slightly further apart, never fewer.
+    """
+    part = part.astype(np.float32)
+    length = (part ** 2).sum(1)
+    same = left is right
+    for first in range(0, len(left), STRIPE_ROWS):
+        a, b = left[first:first + STRIPE_ROWS], right[first if same else 0:]
+        i, j = np.nonzero(length[a][:, None] + length[b] - 2 * part[a] @ part[b].T <= np.float32(budget + 1e-5))
+        if same:
+            i, j = i[i < j], j[i < j]
+        if len(i):
+            yield a[i], b[j]
+
+
 def cosine_join(vectors: DataFrame, least: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``, in double precision.
 
@@ -93,34 +112,31 @@ def cosine_join(vectors: DataFrame, least: float = 0.93, id_column: str = "vec_i
                 continue
             group = group.take(pa.array(first))
             block, apart = group["block"].to_numpy(), group["block_a"][0] != group["block_b"][0]
-            vector = np.array(group["vector"].to_pylist(), float)
-            x = turned(vector)
+            if apart and block.min() == block.max():
+                continue
+            vector = np.concatenate([part.flatten().to_numpy() for part in group["vector"].chunks]).reshape(len(ids), -1)
+            x, unit = turned(vector), vector / np.linalg.norm(vector, axis=1, keepdims=True)
+            copies = group["copies"].to_numpy()
             subspace, cell = group["subspace"][0].as_py(), np.array(group["cell"][0].as_py())
             spaces = subspaces(x.shape[1], least)
             sides = (np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())) if apart else (np.arange(len(ids)),) * 2
-            if apart and block.min() == block.max():
-                continue
-
-            def distances(dims: slice, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                return ((x[a, dims] - x[b, dims]) ** 2).sum(1)
-
-            dims, budget = spaces[subspace]
-            p, q = x[sides[0], dims], x[sides[1], dims]
-            near = (p ** 2).sum(1)[:, None] + (q ** 2).sum(1) - 2 * p @ q.T <= budget + _SLACK
-            a, b = np.nonzero(near)
-            a, b = sides[0][a], sides[1][b]
-            if not apart:
-                a, b = a[a < b], b[a < b]
-            # A pair counts in the first subspace that lets it through, and there in the first cell that both touch.
-            low = cells(x[:, dims], budget)[0]
-            counts = (np.maximum(low[a], low[b]) == cell).all(1) & (distances(dims, a, b) <= budget)
-            for dims, budget in spaces[:subspace]:
-                counts &= distances(dims, a, b) > budget
-            a, b = a[counts], b[counts]
-            unit = vector / np.linalg.norm(vector, axis=1, keepdims=True)
-            good = np.einsum("ij,ij->i", unit[a], unit[b]) >= least
-            if good.any():
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in link_rows(ids, group["copies"].to_numpy(), a[good], b[good])], names=["content", "links", "root"])
+            low = cells(x[:, spaces[subspace][0]], spaces[subspace][1])[0]
+
+            def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                """Of the pairs that the subspace lets through, those to count here that are similar.
+
+                A pair counts in the first subspace that lets it through, and there in the first cell that both touch.
+                """
+                counts = (np.maximum(low[a], low[b]) == cell).all(1)
+                for k, (dims, budget) in enumerate(spaces[:subspace + 1]):
+                    counts &= (((x[a, dims] - x[b, dims]) ** 2).sum(1) <= budget) == (k == subspace)
+                counts[counts] = np.einsum("ij,ij->i", unit[a[counts]], unit[b[counts]]) >= least
+                return counts
+
+            for a, b in in_range(x[:, spaces[subspace][0]], spaces[subspace][1], *sides):
+                good = np.concatenate([similar(a[k:k + PAIRS], b[k:k + PAIRS]) for k in range(0, len(a), PAIRS)])
+                if good.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in link_rows(ids, copies, a[good], b[good])], names=["content", "links", "root"])
 
     links = cut_lineage(placed.select("place", "block_a", "block_b", "block", "content", "copies", "subspace", "cell", "vector")
                         .mapInArrow(link, "content long, links long, root long"))
