@@ -23,6 +23,10 @@ MATCH_BUCKET_SECONDS = 3600
 # Overlaps longer than this many minutes are severe.
 SEVERE_OVERLAP_MINUTES = 10.0
 
+# Ranges of up to so many days are spread over all hours or days they touch. Longer ones,
+# mostly slots with a far-off end, are looked up as they are or only on days that matter.
+SPREAD_DAYS = 31
+
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
@@ -107,6 +111,25 @@ def _bucket_range(start: Column, end: Column, bucket_seconds: int) -> Column:
     return F.explode(F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds)))
 
 
+def _is_long(start: Column, end: Column) -> Column:
+    return F.abs(F.datediff(F.to_date(end), F.to_date(start))) > SPREAD_DAYS
+
+
+def _over_days(ranges: DataFrame, keys: list[str], start: str, end: str, days: DataFrame) -> DataFrame:
+    """One row of each range and ``day`` from its smaller to its larger time.
+
+    A long range gets only those of its days that ``days`` (the ``keys`` and ``day``) has for its keys.
+    """
+    first, last = F.to_date(F.least(start, end)), F.to_date(F.greatest(start, end))
+    spread = ranges.filter(~_is_long(F.col(start), F.col(end))).select("*", F.explode(F.sequence(first, last)).alias("day"))
+    named = days.select(*[F.col(k).alias(f"_day_{k}") for k in keys], "day").distinct()
+    on = F.col("day").between(first, last)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_day_{k}"))
+    long = ranges.filter(_is_long(F.col(start), F.col(end))).join(named, on).select(*ranges.columns, "day")
+    return spread.unionByName(long)
+
+
 def _inside(point: Column, start: Column, end: Column, end_inclusive: bool) -> Column:
     return (start <= point) & ((point <= end) if end_inclusive else (point < end))
 
@@ -119,10 +142,15 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
     program (``program_id = content_id``) contains its start; the session end
     is ignored. Records join the disjoint on-air ranges on tenant, program and
     hour bucket, so each record meets at most one range and rows are neither
-    repeated nor lost. Adaptive execution picks the join by the measured size of the ranges.
+    repeated nor lost. Ranges of over a month, few per program, are joined
+    without the bucket. Adaptive execution picks the joins by the measured size
+    of the ranges and leaves out the second where there are no long ones.
     """
     cover = slot_coverage(schedule, end_inclusive)
-    index = cover.select(F.col("tenant").alias("_slot_tenant"),
+    is_long = _is_long(F.col("cover_start"), F.col("cover_end"))
+    long = cover.filter(is_long).select(F.col("tenant").alias("_long_tenant"), F.col("program_id").alias("_long_program"),
+                                        F.col("cover_start").alias("_long_start"), F.col("cover_end").alias("_long_end"))
+    index = cover.filter(~is_long).select(F.col("tenant").alias("_slot_tenant"),
                          F.col("program_id").alias("_slot_program"),
                          F.col("cover_start").alias("_slot_start"),
                          F.col("cover_end").alias("_slot_end"),
@@ -134,10 +162,13 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
             & (keyed["_event_bucket"] == index["_slot_bucket"])
             & _inside(keyed["start_time_ts"], index["_slot_start"], index["_slot_end"], end_inclusive))
     joined = keyed.join(index, cond, "left")
-    flag = F.coalesce((F.col("event_type") == LINEAR) & F.col("_slot_start").isNotNull(), F.lit(False))
+    joined = joined.join(long, (joined["tenant"] == long["_long_tenant"]) & (joined["content_id"] == long["_long_program"])
+                         & _inside(joined["start_time_ts"], long["_long_start"], long["_long_end"], end_inclusive), "left")
+    on_air = F.col("_slot_start").isNotNull() | F.col("_long_start").isNotNull()
+    flag = F.coalesce((F.col("event_type") == LINEAR) & on_air, F.lit(False))
     return (joined.withColumn("has_schedule_match", flag)
             .drop("_event_bucket", "_slot_tenant", "_slot_program", "_slot_start", "_slot_end",
-                  "_slot_bucket"))
+                  "_slot_bucket", *long.columns))
 
 
 def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: bool = False,
@@ -150,19 +181,20 @@ def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: b
     sessions.
     """
     start, end = F.col("broadcast_start_ts"), F.col("broadcast_end_ts")
-    slots = (schedule.filter(_usable(start, end, end_inclusive))
-             .select("schedule_id", F.col("tenant").alias("_slot_tenant"),
-                     F.col("program_id").alias("_slot_program"),
-                     start.alias("_slot_start"), end.alias("_slot_end"),
-                     _bucket_range(start, end, bucket_seconds).alias("_slot_bucket")))
-    keyed = sessions.withColumn("_event_bucket", time_bucket("start_time_ts", bucket_seconds))
-    cond = ((keyed["tenant"] == slots["_slot_tenant"])
-            & (keyed["content_id"] == slots["_slot_program"])
-            & (keyed["_event_bucket"] == slots["_slot_bucket"])
-            & _inside(keyed["start_time_ts"], slots["_slot_start"], slots["_slot_end"], end_inclusive))
-    return (keyed.join(slots, cond, "inner")
-            .drop("_event_bucket", "_slot_tenant", "_slot_program", "_slot_start",
-                  "_slot_end", "_slot_bucket"))
+    usable = schedule.filter(_usable(start, end, end_inclusive))
+    slot = ["schedule_id", F.col("tenant").alias("_slot_tenant"), F.col("program_id").alias("_slot_program"),
+            start.alias("_slot_start"), end.alias("_slot_end")]
+    slots = usable.filter(~_is_long(start, end)).select(*slot, _bucket_range(start, end, bucket_seconds).alias("_slot_bucket"))
+    long = usable.filter(_is_long(start, end)).select(*slot)
+
+    def holds(slots: DataFrame) -> Column:
+        return ((F.col("tenant") == slots["_slot_tenant"]) & (F.col("content_id") == slots["_slot_program"])
+                & _inside(F.col("start_time_ts"), slots["_slot_start"], slots["_slot_end"], end_inclusive))
+
+    bucket = time_bucket("start_time_ts", bucket_seconds)
+    found = sessions.join(slots, holds(slots) & (bucket == slots["_slot_bucket"])).drop("_slot_bucket")
+    return (found.unionByName(sessions.join(long, holds(long)))
+            .drop("_slot_tenant", "_slot_program", "_slot_start", "_slot_end"))
 
 
 def schedule_overlap_pairs(schedule: DataFrame,
@@ -174,15 +206,16 @@ def schedule_overlap_pairs(schedule: DataFrame,
     reversed slots are taken as they are. Each slot is exploded into the days
     between its smaller and larger time, and a pair is kept only in the day of
     the later start, which both slots cover; so the self-join compares slots of
-    one channel-day and needs no deduplication.
+    one channel-day and needs no deduplication. Slots of over a month are
+    exploded only into days on which their channel starts a slot.
     """
     start, end = F.col("broadcast_start_ts"), F.col("broadcast_end_ts")
     slots = (schedule.filter(start.isNotNull() & end.isNotNull())
              .select("tenant", "channel_id", "schedule_id",
                      start.alias("start"), end.alias("end"),
-                     F.to_date(start).alias("start_day"),
-                     F.explode(F.sequence(F.to_date(F.least(start, end)),
-                                          F.to_date(F.greatest(start, end)))).alias("day")))
+                     F.to_date(start).alias("start_day")))
+    channel = ["tenant", "channel_id"]
+    slots = _over_days(slots, channel, "start", "end", slots.select(*channel, F.col("start_day").alias("day")))
     a, b = slots.alias("a"), slots.alias("b")
     cond = ((F.col("a.tenant") == F.col("b.tenant"))
             & (F.col("a.channel_id") == F.col("b.channel_id"))
@@ -236,16 +269,12 @@ def overlap_conflict_groups(schedule: DataFrame) -> DataFrame:
                     "group_id", "group_size", "group_start", "group_end"))
 
 
-def _split_by_day(df: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per calendar day a range touches, clipped to that day; empty pieces dropped."""
-    day = F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("air_date")
-    pieces = df.select("*", day)
-    midnight = F.col("air_date").cast("timestamp_ntz")
-    next_midnight = F.date_add("air_date", 1).cast("timestamp_ntz")
-    return (pieces.withColumn("_piece_seconds",
-                              seconds_between(F.greatest(F.col(start), midnight),
-                                              F.least(F.col(end), next_midnight)))
-            .filter(F.col("_piece_seconds") > 0))
+def _split_by_day(df: DataFrame, keys: list[str], days: DataFrame) -> DataFrame:
+    """One row per calendar day a range touches, clipped to that day; empty pieces dropped. Long ranges get only ``days``."""
+    midnight, next_midnight = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
+    return (_over_days(df, keys, "start", "end", days)
+            .withColumn("_piece_seconds", seconds_between(F.greatest("start", midnight), F.least("end", next_midnight)))
+            .filter(F.col("_piece_seconds") > 0).withColumnRenamed("day", "air_date"))
 
 
 def channel_daily_airtime(schedule: DataFrame) -> DataFrame:
@@ -253,8 +282,9 @@ def channel_daily_airtime(schedule: DataFrame) -> DataFrame:
     minutes (each slot counted in full) and the double-booked difference.
 
     Only proper slots (start before end) count; a slot running past midnight
-    counts on both days. Merged on-air ranges come from the same per-day sweep
-    as the conflict groups.
+    counts on both days, and one of over a month on days on which its channel
+    starts a slot. Merged on-air ranges come from the same per-day sweep as the
+    conflict groups.
     """
     start, end = F.col("broadcast_start_ts"), F.col("broadcast_end_ts")
     chan = ["tenant", "channel_id"]
@@ -262,10 +292,10 @@ def channel_daily_airtime(schedule: DataFrame) -> DataFrame:
              .select(F.col("schedule_id").alias("_id"), *chan, start.alias("start"), end.alias("end")))
     merged = (sweep_chains(slots, chan, link_touching=True)
               .groupBy(*chan, "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    on_air = (_split_by_day(merged, "start", "end").groupBy(*chan, "air_date")
-              .agg(F.sum("_piece_seconds").alias("_on_air_s")))
-    booked = (_split_by_day(slots, "start", "end").groupBy(*chan, "air_date")
+    booked = (_split_by_day(slots, chan, slots.select(*chan, F.to_date("start").alias("day"))).groupBy(*chan, "air_date")
               .agg(F.count(F.lit(1)).alias("slots"), F.sum("_piece_seconds").alias("_booked_s")))
+    on_air = (_split_by_day(merged, chan, booked.select(*chan, F.col("air_date").alias("day"))).groupBy(*chan, "air_date")
+              .agg(F.sum("_piece_seconds").alias("_on_air_s")))
     on = [on_air[c].eqNullSafe(booked[c]) for c in chan] + [on_air["air_date"] == booked["air_date"]]
     joined = on_air.join(booked, on).select(on_air["tenant"], on_air["channel_id"], on_air["air_date"],
                                             "slots", "_on_air_s", "_booked_s")

@@ -16,6 +16,7 @@ version, a late B between them could not be recovered from the dimension.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,29 +151,19 @@ def incremental_load(dim: DataFrame, retained: DataFrame, batch: DataFrame) -> t
     return kept.select(*DIMENSION_COLUMNS).unionByName(rebuilt.select(*DIMENSION_COLUMNS)), store
 
 
-def replay_changelog(staged: DataFrame, day_col: str = "replay_day") -> DataFrame:
-    """What each extract day's load writes when the snapshots are replayed daily.
+def day_load(staged: DataFrame, day: date) -> DataFrame:
+    """What the load of extract day ``day`` writes when snapshots are loaded daily.
 
-    For every extract day E (date of ``extracted_at``) and program touched on
-    E, the program's versions rebuilt from all its snapshots extracted up to E.
-    A touched program left without versions gets one row with a NULL key, which
-    removes it from the state. The state after day E is, per program, the rows
-    of the latest day up to E that touched it.
+    The versions of every program that the day's snapshots touch, rebuilt from
+    all its snapshots extracted up to that day. A touched program left without
+    versions gets one row with a NULL key, which removes it from the state.
     """
-    dated = staged.withColumn("_extract_day", F.to_date("extracted_at"))
-    touched = dated.select(F.col("_extract_day").alias(day_col), "program_id").distinct()
-    history = (touched.join(dated, "program_id")
-               .filter(F.col("_extract_day") <= F.col(day_col))
-               .drop("_extract_day", "extracted_at"))
-    versions = build_dimension(history, scope=[day_col])
-    emptied = (touched.join(versions.select(day_col, "program_id").distinct(),
-                            [day_col, "program_id"], "left_anti")
-               .select(day_col, F.lit(None).cast("string").alias("program_sk"), "program_id",
-                       *[F.lit(None).cast(t).alias(c) for c, t in
-                         (("program_title", "string"), ("genre", "string"),
-                          ("program_duration_minutes", "int"), ("valid_from", "date"),
-                          ("valid_to", "date"), ("is_current", "boolean"))]))
-    return versions.select(day_col, *DIMENSION_COLUMNS).unionByName(emptied)
+    extract_day = F.to_date("extracted_at")
+    touched = staged.filter((extract_day == F.lit(day)) & F.col("program_id").isNotNull()).select("program_id").distinct()
+    history = staged.filter(extract_day <= F.lit(day)).join(touched, "program_id", "left_semi")
+    versions = build_dimension(history).withColumnRenamed("program_id", "_version_program")
+    return (touched.join(versions, F.col("program_id") == F.col("_version_program"), "left")
+            .select(*DIMENSION_COLUMNS))
 
 
 def state_from_changelog(changelog: DataFrame, through_day: str | None = None,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,33 +107,41 @@ def program_dimension_incremental_load(spark: SparkSession, data_dir: str, cutof
     return spark.read.parquet(f"{out}/v1/dimension")
 
 
-def _stored_days(spark: SparkSession, log_path: str) -> list:
-    """Days already in the changelog (one value per replayed day, a short list)."""
+def _stored_marks(spark: SparkSession, log_path: str) -> dict:
+    """The mark of each day in the changelog (one row per replayed day, a short list)."""
     try:
         stored = spark.read.parquet(log_path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return []
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return {}
         raise
-    return [r[0] for r in stored.select("replay_day").distinct().collect()]
+    return dict(stored.select("replay_day", "mark").distinct().collect())
 
 
 def dimension_daily_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the snapshots one extract day at a time and return the final state.
 
-    Each day's load is stored as a partition of a changelog; days already
-    stored are skipped, so a stopped replay resumes where it ended. The state
-    after any day can be read back with ``scd2.state_from_changelog``.
+    Each day's load is stored as a partition of a changelog before the next day
+    starts, with a mark of all snapshots extracted up to then. A rerun skips the
+    days whose mark still holds, so a stopped replay resumes where it ended, and
+    late snapshots redo their own day and those after it. The state after any
+    day can be read back with ``scd2.state_from_changelog``.
     """
     out = output_dir or work_dir(spark, "dimension_daily_replay", source=data_dir)
     log_path = f"{out}/changelog"
     staged = inputs.staged_snapshots(spark, data_dir)
-    changelog = scd2.replay_changelog(staged)
-    done = _stored_days(spark, log_path)
-    if done:
-        changelog = changelog.filter(~F.col("replay_day").isin(*done))
-    sinks.overwrite_partitions(changelog, log_path, ["replay_day"])
-    return scd2.state_from_changelog(spark.read.parquet(log_path))
+    content = F.sum(F.xxhash64(*staged.columns).cast("decimal(38,0)"))
+    days = (staged.filter(F.col("extracted_at").isNotNull()).groupBy(F.to_date("extracted_at").alias("day"))
+            .agg(F.count(F.lit(1)), content).orderBy("day").collect())
+    marks, mark = _stored_marks(spark, log_path), ""
+    for day, rows, checksum in days:
+        mark = hashlib.sha256(f"{mark} {day} {rows} {checksum}".encode()).hexdigest()
+        if marks.get(day) != mark:
+            sinks.write_parquet(scd2.day_load(staged, day).withColumn("mark", F.lit(mark)), f"{log_path}/replay_day={day}")
+    if not days:
+        return scd2.build_dimension(staged)
+    log = spark.read.parquet(log_path)
+    return scd2.state_from_changelog(log.filter(F.col("replay_day").isin([day for day, *_ in days])))
 
 
 def events_enriched_from_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,23 @@ def test_sessions_count_for_every_slot_they_start_in(spark):
     got = sorted(r["schedule_id"] for r in intervals.sessions_in_slots(sessions, sched).collect())
     assert got == ["s000", "s001", "s001", "s002", "s999"]
     assert intervals.sessions_in_slots(sessions, sched).filter(F.col("schedule_id") == "s000").count() == 1
+
+
+def test_slots_with_a_far_off_end_stay_exact(spark):
+    forever = "9999-12-31 00:00:00"
+    rows = [("s1", "swe", "c1", "p1", _fmt(0), forever), ("s2", "swe", "c1", "p2", _fmt(60), _fmt(120)),
+            ("s3", "swe", "c1", "p2", _fmt(9000), _fmt(9060)), ("s4", "swe", "c2", "p2", _fmt(60), _fmt(120))]
+    sched = typed_broadcast_schedule(spark.createDataFrame(rows, BROADCAST_SCHEDULE))
+    pairs = {(r["schedule_id_1"], r["schedule_id_2"], r["overlap_minutes"]) for r in intervals.schedule_overlap_pairs(sched).collect()}
+    assert pairs == {("s1", "s2", 60.0), ("s1", "s3", 60.0)}
+    viewing = spark.createDataFrame([("swe", p, "linear", BASE + dt.timedelta(minutes=m)) for p, m in
+                                     (("p1", -1), ("p1", 0), ("p1", 5_000_000), ("p2", 90), ("p2", 150))],
+                                    "tenant string, content_id string, event_type string, start_time_ts timestamp_ntz")
+    flags = {(r["content_id"], r["start_time_ts"]): r["has_schedule_match"]
+             for r in intervals.flag_schedule_matches(viewing, sched).collect()}
+    assert [flags[p, BASE + dt.timedelta(minutes=m)] for p, m in
+            (("p1", -1), ("p1", 0), ("p1", 5_000_000), ("p2", 90), ("p2", 150))] == [False, True, True, True, False]
+    assert sorted(r["schedule_id"] for r in intervals.sessions_in_slots(viewing, sched).collect()) == ["s1", "s1", "s2", "s4"]
+    air = {(r["channel_id"], r["air_date"].day): (r["slots"], r["on_air_minutes"], r["scheduled_minutes"])
+           for r in intervals.channel_daily_airtime(sched).collect()}
+    assert air == {("c1", 15): (2, 360.0, 420.0), ("c1", 22): (2, 1440.0, 1500.0), ("c2", 15): (1, 60.0, 60.0)}

@@ -3,15 +3,18 @@
 import datetime as dt
 import os
 import random
+from functools import reduce
 
 import pytest
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators import scd2
 from airtime.operators.staging import staged_program_snapshots
+from airtime.plans.dimension import dimension_daily_replay
 from airtime.sources.tables import PROGRAM_SNAPSHOTS
 
 D0 = dt.date(2025, 1, 1)
@@ -85,13 +88,25 @@ def test_replay_state_after_each_day_equals_build_so_far(spark, raw):
     rows = [_snap(p, d, t, extracted=dt.datetime(2025, 1, 1, 3) + dt.timedelta(days=late))
             for p, d, t, late in raw]
     staged = _staged(spark, rows)
-    log = scd2.replay_changelog(staged)
-    days = sorted({r[0] for r in log.select("replay_day").distinct().collect()})
+    days = sorted({r[-1].date() for r in rows})
+    log = reduce(DataFrame.unionByName, [scd2.day_load(staged, d).withColumn("replay_day", F.lit(d)) for d in days])
     for day in random.Random(0).sample(days, min(3, len(days))) + [days[-1]]:
         upto = staged.filter(F.to_date("extracted_at") <= F.lit(day))
         assert _rows(scd2.state_from_changelog(log, day.isoformat())) == _rows(scd2.build_dimension(upto))
 
 
+def test_replay_resumes_and_takes_in_late_snapshots(spark, tmp_path):
+    data, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    rows = [_snap("p1", 0, "A"), _snap("p1", 4, "A"), _snap("p2", 2, "X"), _snap("p2", 4, "Y")]
+    marks = []
+    for late in ([], [_snap("p1", 2, "B", extracted=dt.datetime(2025, 1, 3, 9))]):
+        spark.createDataFrame(rows + late, PROGRAM_SNAPSHOTS).write.mode("overwrite").parquet(f"{data}/program_snapshots.parquet")
+        assert _rows(dimension_daily_replay(spark, data, out)) == _rows(scd2.build_dimension(_staged(spark, rows + late)))
+        marks.append(dict(spark.read.parquet(f"{out}/changelog").select("replay_day", "mark").distinct().collect()))
+    kept = {day for day, mark in marks[0].items() if marks[1][day] == mark}
+    assert kept == {dt.date(2025, 1, 2)}
+
+
 def test_as_of_lookup_and_watermark(spark):
     rows = [_snap("p1", 0, "A"), _snap("p1", 10, "B"), _snap("p2", 5, "X")]
     dim = scd2.build_dimension(_staged(spark, rows))
