@@ -1,16 +1,20 @@
 """Main text of web pages, by deducing each host's page template.
 
-Tokens of a page are its tags with their classes, and its blocks of text.
-Tokens that occur equally often on every page of a host form an equivalence
-class; classes on most of its pages are the template. What the template
-leaves open are slots. Text goes out if it is part of the template or lies in
-a slot for menus, adverts, comments and the like; the rest is the article.
+Tokens of a page are its elements, each told apart by its classes and by the
+elements around it, and the blocks of text outside articles. Tokens that occur
+equally often on every page of a host form an equivalence class. Classes on
+most of its pages nest in one another, as each token names what it lies in,
+and make up the template. What the template leaves open are slots: those of
+its article elements hold the main text. Without such, all slots do but
+those for menus, adverts, comments and the like.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -18,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import prefix_hashes, range_hashes
+from .groups import cut_lineage
 
 # A host needs so many pages before its repeated text counts as template.
 LEAST_PAGES = 4
+# Tasks that share the classes of one host.
+SHARES = 16
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^<>"']++|"[^"]{0,4000}+"|'[^']{0,4000}+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -29,6 +35,8 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
 RAW = frozenset("script style title textarea noscript template svg iframe object select option math canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that authors often leave open; nothing counts as lying in them.
+FLAT = VOID | frozenset("p li dt dd tr td th thead tbody".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 APART = frozenset("nav footer aside form menu dialog button fieldset".split())
 APART_WORDS = re.compile(
@@ -95,25 +103,52 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
     yield from flush()
 
 
-def token_hashes(tokens: list[str]) -> np.ndarray:
-    raw = [t.encode("utf-8", "replace") for t in tokens]
-    ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
-    return range_hashes(prefix_hashes(np.frombuffer(b"".join(raw), np.uint8)), ends - [len(r) for r in raw], ends).view(np.int64)
+def token(what: str, around: bytes = b"") -> bytes:
+    return blake2b(around + what.encode("utf-8", "replace"), digest_size=8).digest()
 
 
-def main_text(html: str, template: frozenset[int]) -> str:
-    """The article's blocks, one a line: those in article or main elements if there are any, else all that the template leaves."""
-    found = [(text, inside) for tag, text, inside in blocks(html) if text and not tag]
-    if any(inside for _, inside in found):
-        return "\n".join(text for text, inside in found if inside)
-    if template and found:
-        fixed = [h in template for h in token_hashes(["=" + t for t, _ in found]).tolist()]
-        found = [f for f, x in zip(found, fixed) if not x]
-    return "\n".join(text for text, _ in found)
+def outline(html: str) -> Iterator[tuple[bytes, str, tuple[bytes, ...]]]:
+    """The page's elements as (token, "", ...) and its blocks of text as (b"", text, tokens of the articles around).
+
+    Text in menus, adverts and the like is left out.
+    """
+    within: list[tuple[str, bytes, tuple[bytes, ...]]] = [("", b"", ())]
+    count: Counter[str] = Counter()
+    for tag, text, inside in blocks(html):
+        if text:
+            if not tag:
+                yield b"", text, (within[-1][2] or (b"",)) if inside else ()
+        elif tag[0] == "/":
+            name = tag[1:]
+            while count[name]:
+                last = within.pop()[0]
+                count[last] -= 1
+                if last == name:
+                    break
+        else:
+            name = tag.partition(" ")[0]
+            own = token(tag, within[-1][1])
+            yield own, "", ()
+            if name not in FLAT:
+                count[name] += 1
+                within.append((name, own, (*within[-1][2][-3:], own) if name in ("article", "main") else within[-1][2]))
+
+
+def main_text(html: str, template: frozenset[bytes]) -> str:
+    """The text in the slots of the template's articles, one block a line.
+
+    If the template has none on this page, the page's own articles count, and
+    without those all blocks that are not part of the template.
+    """
+    found = [(text, articles) for _, text, articles in outline(html) if text]
+    for chosen in ([t for t, articles in found if not template.isdisjoint(articles)], [t for t, articles in found if articles]):
+        if chosen:
+            return "\n".join(chosen)
+    return "\n".join(t for t, _ in found if not template or token("=" + t) not in template)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each ``host``: hashes of the tokens in its valid equivalence classes.
+    """The template of each ``host``: the tokens in its valid equivalence classes, eight bytes each.
 
     A token's occurrence vector over the pages is kept as one combined hash, so
     no task ever holds a host's pages together. Valid classes have two tokens
@@ -121,22 +156,28 @@ def templates(pages: DataFrame) -> DataFrame:
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, html in enumerate(batch.column(1)):
-                listed = [tag if not text else "=" + text for tag, text, _ in blocks(html.as_py() or "")]
-                values, counts = np.unique(token_hashes(listed), return_counts=True) if listed else (np.zeros(0, np.int64),) * 2
-                size = len(values) + 1  # token 0 stands for the page itself
-                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[k].as_py()] * size, pa.string()), pa.array([hash_page(html)] * size, pa.int64()),
-                                                  pa.array(np.append(values, 0)), pa.array(np.append(counts, 1))], names=["host", "page", "token", "n"])
-
-    def hash_page(html: pa.Scalar) -> int:
-        return int(token_hashes(["#" + (html.as_py() or "")])[0])
-
-    found = (pages.select("host", "html").mapInArrow(tokens, "host string, page long, token long, n long")
+            listed, counts, sizes, names = [], [], [], []
+            for url, html in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                # Text in articles is never part of a template. The token of the page itself is 0.
+                found = Counter(own or token("=" + text) for own, text, articles in outline(html or "") if not articles)
+                found[bytes(8)] = 1
+                listed += found
+                counts += found.values()
+                sizes.append(len(found))
+                names.append(token(f"{url}\n{html}"))
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(np.frombuffer(b"".join(names), np.int64)[row]),
+                                              pa.array(np.frombuffer(b"".join(listed), np.int64)), pa.array(counts, pa.int64())], names=["host", "page", "token", "n"])
+
+    found = (pages.select("host", "url", "html").mapInArrow(tokens, "host string, page long, token long, n long")
              .groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")))
-    hosts = found.where("token = 0").select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= LEAST_PAGES)
-    return (found.where("token <> 0 AND pages > 1").join(hosts, "host").where("2 * pages >= all_pages")
-            .groupBy("host", "pages", "total", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+    # The page's own token is on all pages, so its class tells how many there are.
+    classes = cut_lineage(found.where("pages > 1").groupBy("host", "pages", "total", "vector").agg(F.collect_list("token").alias("tokens")).where("size(tokens) > 1 OR tokens[0] = 0"))
+    # A host may have most of the classes, so they are dealt out before they meet its page count.
+    hosts = (classes.where(F.array_contains("tokens", F.lit(0).cast("long"))).where(F.col("pages") >= LEAST_PAGES)
+             .select("host", F.col("pages").alias("all_pages"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
+    return (classes.where("size(tokens) > 1").withColumn("share", F.pmod(F.xxhash64("vector"), F.lit(SHARES)).cast("int")).join(hosts, ["host", "share"])
+            .where("2 * pages >= all_pages").groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -153,13 +194,13 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[bytes, frozenset[int]] = {}
+            known: dict[bytes, frozenset[bytes]] = {}
             texts = []
             for html, template in zip(batch.column(2), batch.column(3)):
                 values = template.values.to_numpy() if template.is_valid else np.zeros(0, np.int64)
                 key = values.tobytes()
                 if key not in known:
-                    known[key] = frozenset(values.tolist())
+                    known[key] = frozenset(key[k:k + 8] for k in range(0, len(key), 8))
                 texts.append(main_text(html.as_py() or "", known[key]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
