@@ -33,19 +33,21 @@ def _in_force(start_ts, valid_from, valid_to, validity_end: str):
 
 def attach_program_version(events: DataFrame, versions: DataFrame,
                            validity_end: str = VALIDITY_END_DAY,
-                           extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                           extra_columns: tuple[str, ...] = (), zone: str | None = None) -> DataFrame:
     """Left as-of join of sessions to every version in force at their start.
 
     Versions join on ``program_id = content_id``. Overlapping or repeated
     versions give one row each; no version gives NULL version columns. Adaptive
     execution broadcasts the versions where they are small; else the join
-    shuffles on the program and hot programs are split.
+    shuffles on the program and hot programs are split. With ``zone``, starts
+    are in UTC and versions hold by that zone's days.
     """
     v = versions.select(F.col("program_id").alias("_version_program"),
                         *[F.col(c).alias(f"_version_{c}") for c in VERSION_COLUMNS[1:]],
                         *[F.col(c).alias(f"_version_{c}") for c in extra_columns])
+    start = events["start_time_ts"] if zone is None else F.convert_timezone(F.lit("UTC"), F.lit(zone), events["start_time_ts"])
     cond = ((events["content_id"] == v["_version_program"])
-            & _in_force(events["start_time_ts"], v["_version_valid_from"], v["_version_valid_to"],
+            & _in_force(start, v["_version_valid_from"], v["_version_valid_to"],
                         validity_end))
     joined = events.join(v, cond, "left")
     renames = {"program_id": F.col("_version_program")}
@@ -83,9 +85,10 @@ def add_viewing_metrics(df: DataFrame, completion_basis: str = "rounded",
 
 
 def enrich_events(events: DataFrame, versions: DataFrame, validity_end: str = VALIDITY_END_DAY,
-                  completion_basis: str = "rounded", unknown_completion: float | None = None) -> DataFrame:
+                  completion_basis: str = "rounded", unknown_completion: float | None = None,
+                  zone: str | None = None) -> DataFrame:
     """Version lookup followed by the two viewing metrics."""
-    joined = attach_program_version(events, versions, validity_end)
+    joined = attach_program_version(events, versions, validity_end, zone=zone)
     return add_viewing_metrics(joined, completion_basis, unknown_completion)
 
 

@@ -18,6 +18,7 @@ from airtime.functions.numbers import (from_hundredths, hundredths_of, minutes_h
 from airtime.functions.rules import (INVALID_TENANT, MISSING_END_TIME, NEGATIVE_DURATION,
                                      NO_SCHEDULE_MATCH, VALID_TENANTS)
 from airtime.functions.times import seconds_between
+from airtime.session import stored
 
 MAX_INVALID_RATIO = 0.05
 MIN_METADATA_COMPLETENESS = 0.99
@@ -135,8 +136,12 @@ def audit_completion_rate(enriched: DataFrame) -> DataFrame:
                     "completion_rate", "expected_rate"))
 
 
-def validation_audit_suite(validated: DataFrame, enriched: DataFrame) -> DataFrame:
-    """All seven audits stacked by test name and session id."""
+def validation_audit_suite(validated: DataFrame, enriched: DataFrame, enforce: bool = False) -> DataFrame:
+    """All seven audits stacked by test name and session id; with ``enforce``, any row raises.
+
+    Both inputs are stored first, as each audit reads them.
+    """
+    validated, enriched = stored(validated, "audited"), stored(enriched, "audited")
     parts = [audit_missing_end_time(validated), audit_negative_duration(validated),
              audit_invalid_tenant(validated), audit_schedule_match(validated, enriched),
              audit_scd2_window(enriched), audit_viewing_duration(enriched),
@@ -144,6 +149,8 @@ def validation_audit_suite(validated: DataFrame, enriched: DataFrame) -> DataFra
     out = parts[0].select("test_name", "event_id")
     for p in parts[1:]:
         out = out.unionByName(p.select("test_name", "event_id"))
+    if enforce:
+        enforce_no_rows(out)
     return out
 
 

@@ -71,6 +71,11 @@ def staged_program_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def times_in_utc(typed: DataFrame, zone: str) -> DataFrame:
+    """Typed records or slots whose parsed times were local to ``zone``, with those times in UTC."""
+    return typed.withColumns({c: local_to_utc(F.col(c), zone) for c in typed.columns if c.endswith("_ts")})
+
+
 def staged_viewing_events_utc(events: DataFrame, zone: str = DEFAULT_SOURCE_ZONE) -> DataFrame:
     """Viewing records with times read in ``zone`` and given in UTC."""
     return events.select(

@@ -10,6 +10,8 @@ alternative behaviour; the presets bundle them:
   bound, NULL tenants accepted, three rules (no schedule rule), completion from
   unrounded minutes, times read in Europe/Vilnius, and no collapsing of equal
   snapshots.
+
+``file_format`` names how the raw tables are stored, ``parquet`` or ``csv``.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ class Options:
     rule_codes: tuple[str, ...] = field(default=R.ALL_CODES)
     completion_basis: str = "rounded"
     source_zone: str | None = None
+    file_format: str = "parquet"
     collapse_unchanged: bool = True
 
     def rules(self) -> list[R.Rule]:

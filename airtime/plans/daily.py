@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtime.operators import enrichment, quality, reporting, scd2, staging
-from airtime.options import DEFAULT, Options
-from airtime.functions import rules as R
+from airtime.options import DEFAULT, MODELS, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
 from airtime.operators.validation import apply_rules, validate_events
 from airtime.plans import inputs
-from airtime.session import work_dir
+from airtime.session import stored, work_dir
 from airtime.sources import sinks, summary_json, tables
 
 # Severe overlaps tolerated by the gate when the caller gives no limit: none.
@@ -33,9 +32,11 @@ def load_inputs(spark: SparkSession, data_dir: str, options: Options = DEFAULT)
     Versions are checked after the optional bounds filter, since that filter
     can empty them.
     """
-    events = inputs.typed_events(spark, data_dir)
-    schedule = inputs.typed_schedule(spark, data_dir)
-    versions = inputs.typed_versions(spark, data_dir)
+    events = inputs.typed_events(spark, data_dir, options.file_format)
+    schedule = inputs.typed_schedule(spark, data_dir, options.file_format)
+    versions = inputs.typed_versions(spark, data_dir, options.file_format)
+    if options.source_zone is not None:
+        events, schedule = (staging.times_in_utc(df, options.source_zone) for df in (events, schedule))
     if options.validity_bounds is not None:
         versions = staging.bounded_program_versions(versions, *options.validity_bounds)
     quality.require_rows(viewing_events=events, broadcast_schedule=schedule, program_metadata=versions)
@@ -66,7 +67,7 @@ def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv
     invalid = spark.read.parquet(paths["invalid"])
     enriched = enrichment.enriched_valid_events(
         valid, versions, validity_end=options.validity_end, completion_basis=options.completion_basis,
-        unknown_completion=options.unknown_completion).withColumn("event_date", F.to_date("start_time_ts"))
+        unknown_completion=options.unknown_completion, zone=options.source_zone).withColumn("event_date", F.to_date("start_time_ts"))
     sinks.write_parquet(enriched, paths["enriched"], ["event_date"])
     stored = read_enriched(spark, paths["enriched"])
 
@@ -164,13 +165,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or NULL keys in raw sessions, raw slots, valid and enriched sessions."""
-    validated = inputs.validated(spark, data_dir)
+    validated = inputs.stored_validated(spark, data_dir)
+    enriched = enrichment.enriched_valid_events(validated, inputs.typed_versions(spark, data_dir))
     parts = [
         quality.key_violations(tables.read_viewing_events(spark, data_dir), "viewing_events", "event_id"),
         quality.key_violations(tables.read_broadcast_schedule(spark, data_dir), "broadcast_schedule",
                                "schedule_id"),
         quality.key_violations(validated.filter(F.col("is_valid")), "validated_events", "event_id"),
-        quality.key_violations(inputs.enriched_valid(spark, data_dir), "enriched_valid_events", "event_id"),
+        quality.key_violations(enriched, "enriched_valid_events", "event_id"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -222,8 +224,8 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: dataset, rank, label, value.
     """
-    validated = inputs.validated(spark, data_dir)
-    enriched = inputs.enriched_valid(spark, data_dir)
+    validated = inputs.stored_validated(spark, data_dir)
+    enriched = stored(enrichment.enriched_valid_events(validated, inputs.typed_versions(spark, data_dir)), "enriched")
     kpis = reporting.quality_kpis(reporting.validation_counts(validated))
     names = ["total_events", "valid_events", "invalid_events", "valid_share_percent", "valid_minus_invalid"]
     kpi_rows = kpis.select(F.explode(F.array(*[
@@ -238,27 +240,23 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_rows.unionByName(top).unionByName(tenants)
 
 
-def models_fact(spark: SparkSession, data_dir: str, dimension: DataFrame, zone: str) -> DataFrame:
+def models_fact(spark: SparkSession, data_dir: str, dimension: DataFrame, options: Options = MODELS) -> DataFrame:
     """The fact table of the SQL models: one row per record that passes three rules and each version it falls in.
 
-    Times are read in ``zone`` and converted to UTC; there is no schedule rule
+    Times are read in ``options.source_zone`` and converted to UTC; there is no schedule rule
     and a NULL tenant is allowed. A version holds from its first local day up
     to, but not including, its last. Completion uses unrounded minutes and
     counts a missing duration as 100.
     """
-    events = (staging.staged_viewing_events_utc(tables.read_viewing_events(spark, data_dir), zone)
+    zone = options.source_zone
+    events = (staging.staged_viewing_events_utc(tables.read_viewing_events(spark, data_dir, options.file_format), zone)
               .withColumnsRenamed({"start_time_utc": "start_time_ts", "end_time_utc": "end_time_ts"}))
-    slots = (staging.staged_broadcast_schedule_utc(tables.read_broadcast_schedule(spark, data_dir), zone)
+    slots = (staging.staged_broadcast_schedule_utc(tables.read_broadcast_schedule(spark, data_dir, options.file_format), zone)
              .withColumnsRenamed({"broadcast_start_utc": "broadcast_start_ts",
                                   "broadcast_end_utc": "broadcast_end_ts"}))
-    rules = R.default_rules(null_tenant_valid=True,
-                            codes=(R.MISSING_END_TIME, R.NEGATIVE_DURATION, R.INVALID_TENANT))
-    valid = apply_rules(flag_schedule_matches(events, slots), rules).filter(F.size("validation_reasons") == 0)
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("start_time_ts"))
-    joined = (enrichment.attach_program_version(
-        valid.withColumns({"_start_utc": F.col("start_time_ts"), "start_time_ts": local}), dimension,
-        validity_end=enrichment.VALIDITY_END_OPEN).withColumn("start_time_ts", F.col("_start_utc")))
-    return enrichment.add_viewing_metrics(joined, completion_basis="exact", unknown_completion=100.0).select(
+    valid = apply_rules(flag_schedule_matches(events, slots), options.rules()).filter(F.size("validation_reasons") == 0)
+    return enrichment.enrich_events(valid, dimension, options.validity_end, options.completion_basis,
+                                    options.unknown_completion, zone).select(
         "event_id", "user_id", "content_id", "tenant", "event_type", "device_type", "start_time_ts",
         "end_time_ts", "has_schedule_match", "program_id", "program_title", "genre",
         "program_duration_minutes", "valid_from", "valid_to", "viewing_duration_minutes", "completion_rate")
@@ -268,8 +266,10 @@ def run_models(spark: SparkSession, data_dir: str, zone: str, output_dir: str |
     """Write the dimension with every snapshot a version, the fact table and the top programs."""
     out = _out(spark, data_dir, output_dir, "models")
     paths = {k: f"{out}/{k}" for k in ("dimension", "fact", "top_programs")}
-    sinks.write_parquet(scd2.build_dimension(inputs.staged_snapshots(spark, data_dir), collapse=False), paths["dimension"])
-    sinks.write_parquet(models_fact(spark, data_dir, spark.read.parquet(paths["dimension"]), zone), paths["fact"])
+    options = MODELS.with_(source_zone=zone)
+    sinks.write_parquet(scd2.build_dimension(inputs.staged_snapshots(spark, data_dir), collapse=options.collapse_unchanged),
+                        paths["dimension"])
+    sinks.write_parquet(models_fact(spark, data_dir, spark.read.parquet(paths["dimension"]), options), paths["fact"])
     sinks.write_parquet(reporting.top_programs(spark.read.parquet(paths["fact"]), 3), paths["top_programs"])
     return paths
 

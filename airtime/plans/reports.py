@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators import reporting as rep
+from airtime.operators.enrichment import enriched_valid_events
 from airtime.operators.intervals import sessions_in_slots
 from airtime.plans import inputs
 from airtime.session import work_dir
@@ -44,8 +45,8 @@ def top_programs_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def validation_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the one-record run summary as JSON, with its NULL fields, and return it."""
-    validated = inputs.validated(spark, data_dir)
-    enriched = inputs.enriched_valid(spark, data_dir)
+    validated = inputs.stored_validated(spark, data_dir)
+    enriched = enriched_valid_events(validated, inputs.typed_versions(spark, data_dir))
     record = rep.validation_summary(rep.validation_counts(validated), rep.top_programs(enriched, 3))
     out = output_dir or work_dir(spark, "validation_summary", source=data_dir)
     sinks.write_json_record(record, out)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
 
@@ -46,3 +47,10 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     tail = [hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]] if source else []
     return "/".join([base.rstrip("/"), "airtime", *parts, *tail])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder among the job outputs, so that it is computed once however often it is read."""
+    path = work_dir(df.sparkSession, name, uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ declared columns, which keeps Parquet column pruning and filter pushdown intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtime.errors import PipelineError
@@ -71,29 +72,32 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     return df.select(*[f.name for f in schema.fields])
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Path of raw table ``name`` under ``data_dir``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` from ``data_dir``, stored as ``parquet`` or ``csv``, with its declared schema."""
+    path = table_path(data_dir, name, file_format)
+    if file_format == "csv":
+        return read_csv_table(spark, path, name)
+    return conform(spark.read.parquet(path), SCHEMAS[name], name)
 
 
-def read_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_viewing_events(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Raw viewing records (the fact table)."""
-    return read_table(spark, data_dir, "viewing_events")
+    return read_table(spark, data_dir, "viewing_events", file_format)
 
 
-def read_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_broadcast_schedule(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Raw broadcast slots."""
-    return read_table(spark, data_dir, "broadcast_schedule")
+    return read_table(spark, data_dir, "broadcast_schedule", file_format)
 
 
-def read_program_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_program_metadata(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Raw program versions."""
-    return read_table(spark, data_dir, "program_metadata")
+    return read_table(spark, data_dir, "program_metadata", file_format)
 
 
 def read_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +106,15 @@ def read_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export of raw table ``name``; the header must match.
+    """Read a headed CSV export of raw table ``name``, whose columns are found by name.
 
-    Typed arrival stamps are parsed by the reader; every other column stays text.
+    Business fields stay text. Exports made before loading have no arrival
+    stamps; those are NULL then.
     """
-    schema = SCHEMAS[name]
-    return (spark.read.schema(schema).option("header", True)
-            .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+    raw = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+    stamps = {f.name: (F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType)
+              for f in SCHEMAS[name].fields if f.dataType != _S}
+    return conform(raw.withColumns(stamps), SCHEMAS[name], name)
 
 
 def read_source_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
