@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import from_hundredths, minutes_hundredths
 from airtime.functions.rules import LINEAR
-from airtime.functions.times import seconds_between
+from airtime.functions.times import OPEN_END_DATE, seconds_between
 
 # Width of the time buckets used to look up the slot containing a session start.
 MATCH_BUCKET_SECONDS = 3600
@@ -269,33 +269,45 @@ def overlap_conflict_groups(schedule: DataFrame) -> DataFrame:
                     "group_id", "group_size", "group_start", "group_end"))
 
 
-def _split_by_day(df: DataFrame, keys: list[str], days: DataFrame) -> DataFrame:
-    """One row per calendar day a range touches, clipped to that day; empty pieces dropped. Long ranges get only ``days``."""
-    midnight, next_midnight = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
-    return (_over_days(df, keys, "start", "end", days)
+def _with_known_ends(slots: DataFrame) -> DataFrame:
+    """Let open-ended slots (9999-12-31) run to the end of the last day known.
+
+    That is the day of the latest real end among all slots, or of the latest
+    start of an open-ended one if that is later.
+    """
+    is_open = F.to_date("end") == F.lit(OPEN_END_DATE).cast("date")
+    last = F.when(is_open, F.col("start")).otherwise(F.col("end") - F.expr("INTERVAL 1 SECOND"))
+    known = slots.agg(F.date_add(F.to_date(F.max(last)), 1).cast("timestamp_ntz").alias("_known_end"))
+    return (slots.crossJoin(F.broadcast(known))
+            .withColumn("end", F.when(is_open, F.col("_known_end")).otherwise(F.col("end"))).drop("_known_end"))
+
+
+def _split_by_day(df: DataFrame) -> DataFrame:
+    """One row per calendar day a range touches, clipped to that day; empty pieces dropped."""
+    midnight, next_midnight = F.col("air_date").cast("timestamp_ntz"), F.date_add("air_date", 1).cast("timestamp_ntz")
+    return (df.select("*", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("air_date"))
             .withColumn("_piece_seconds", seconds_between(F.greatest("start", midnight), F.least("end", next_midnight)))
-            .filter(F.col("_piece_seconds") > 0).withColumnRenamed("day", "air_date"))
+            .filter(F.col("_piece_seconds") > 0))
 
 
 def channel_daily_airtime(schedule: DataFrame) -> DataFrame:
     """Per channel and day: minutes on air (overlaps counted once), scheduled
     minutes (each slot counted in full) and the double-booked difference.
 
-    Only proper slots (start before end) count; a slot running past midnight
-    counts on both days, and one of over a month on days on which its channel
-    starts a slot. Merged on-air ranges come from the same per-day sweep as the
+    Only proper slots (start before end) count, on every day they touch; an
+    open-ended one (9999-12-31) counts up to the last day that the schedule
+    knows. Merged on-air ranges come from the same per-day sweep as the
     conflict groups.
     """
     start, end = F.col("broadcast_start_ts"), F.col("broadcast_end_ts")
     chan = ["tenant", "channel_id"]
-    slots = (schedule.filter(start.isNotNull() & end.isNotNull() & (start < end))
-             .select(F.col("schedule_id").alias("_id"), *chan, start.alias("start"), end.alias("end")))
+    slots = _with_known_ends(schedule.filter(start.isNotNull() & end.isNotNull() & (start < end))
+                             .select(F.col("schedule_id").alias("_id"), *chan, start.alias("start"), end.alias("end")))
     merged = (sweep_chains(slots, chan, link_touching=True)
               .groupBy(*chan, "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    booked = (_split_by_day(slots, chan, slots.select(*chan, F.to_date("start").alias("day"))).groupBy(*chan, "air_date")
+    on_air = _split_by_day(merged).groupBy(*chan, "air_date").agg(F.sum("_piece_seconds").alias("_on_air_s"))
+    booked = (_split_by_day(slots).groupBy(*chan, "air_date")
               .agg(F.count(F.lit(1)).alias("slots"), F.sum("_piece_seconds").alias("_booked_s")))
-    on_air = (_split_by_day(merged, chan, booked.select(*chan, F.col("air_date").alias("day"))).groupBy(*chan, "air_date")
-              .agg(F.sum("_piece_seconds").alias("_on_air_s")))
     on = [on_air[c].eqNullSafe(booked[c]) for c in chan] + [on_air["air_date"] == booked["air_date"]]
     joined = on_air.join(booked, on).select(on_air["tenant"], on_air["channel_id"], on_air["air_date"],
                                             "slots", "_on_air_s", "_booked_s")

@@ -3,10 +3,16 @@ WITH typed_slots AS (
   SELECT *, CASE WHEN regexp_full_match(regexp_replace(broadcast_start, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN try_cast(replace(substr(regexp_replace(broadcast_start, '^\s+|\s+$', '', 'g'), 1, 19), 'T', ' ') AS TIMESTAMP) END AS broadcast_start_ts, CASE WHEN regexp_full_match(regexp_replace(broadcast_end, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN try_cast(replace(substr(regexp_replace(broadcast_end, '^\s+|\s+$', '', 'g'), 1, 19), 'T', ' ') AS TIMESTAMP) END AS broadcast_end_ts
   FROM broadcast_schedule
 ),
-proper AS (
-  SELECT schedule_id, tenant, channel_id, broadcast_start_ts AS s, broadcast_end_ts AS e FROM typed_slots
+slots AS (
+  SELECT schedule_id, tenant, channel_id, broadcast_start_ts AS s, broadcast_end_ts AS e,
+         CAST(broadcast_end_ts AS DATE) = DATE '9999-12-31' AS is_open FROM typed_slots
   WHERE broadcast_start_ts IS NOT NULL AND broadcast_end_ts IS NOT NULL AND broadcast_start_ts < broadcast_end_ts
 ),
+-- Open-ended slots run to the end of the last day that the schedule knows.
+known AS (SELECT CAST(CAST(max(CASE WHEN is_open THEN s ELSE e - INTERVAL 1 SECOND END) AS DATE) + 1 AS TIMESTAMP) AS known_end FROM slots),
+proper AS (
+  SELECT schedule_id, tenant, channel_id, s, CASE WHEN is_open THEN known_end ELSE e END AS e FROM slots, known
+),
 swept AS (
   SELECT *, max(e) OVER (PARTITION BY tenant, channel_id ORDER BY s, e, schedule_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
   FROM proper

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtime.operators import intervals
 from airtime.operators.staging import typed_broadcast_schedule
 from airtime.sources.tables import BROADCAST_SCHEDULE
+from tests.oracle import TABLES, assert_same, sql_text
 
 BASE = dt.datetime(2025, 1, 15, 18, 0)
 
@@ -129,4 +130,17 @@ def test_slots_with_a_far_off_end_stay_exact(spark):
     assert sorted(r["schedule_id"] for r in intervals.sessions_in_slots(viewing, sched).collect()) == ["s1", "s1", "s2", "s4"]
     air = {(r["channel_id"], r["air_date"].day): (r["slots"], r["on_air_minutes"], r["scheduled_minutes"])
            for r in intervals.channel_daily_airtime(sched).collect()}
-    assert air == {("c1", 15): (2, 360.0, 420.0), ("c1", 22): (2, 1440.0, 1500.0), ("c2", 15): (1, 60.0, 60.0)}
+    assert air == {("c1", 15): (2, 360.0, 420.0), **{("c1", day): (1, 1440.0, 1440.0) for day in range(16, 22)},
+                   ("c1", 22): (2, 1440.0, 1500.0), ("c2", 15): (1, 60.0, 60.0)}
+
+
+def test_long_slots_count_on_every_day(spark, tmp_path):
+    rows = [("s1", "swe", "c1", "p1", _fmt(0), _fmt(40 * 1440)), ("s2", "swe", "c2", "p1", _fmt(1440), "9999-12-31 00:00:00")]
+    schedule = spark.createDataFrame(rows, BROADCAST_SCHEDULE)
+    got = intervals.channel_daily_airtime(typed_broadcast_schedule(schedule))
+    days = {c: sorted(r["air_date"] for r in got.collect() if r["channel_id"] == c) for c in ("c1", "c2")}
+    assert days["c1"] == [BASE.date() + dt.timedelta(days=d) for d in range(41)]
+    assert days["c2"] == days["c1"][1:]
+    for table in TABLES:
+        schedule.toPandas().to_parquet(tmp_path / f"{table}.parquet")
+    assert_same(got, str(tmp_path), sql_text("channel_daily_airtime"))
