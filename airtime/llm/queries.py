@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, credentials, language_model, near_duplicates, packing, page_text, personal_data, quality, vectors
+from . import bpe, credentials, filter_audit, language_model, near_duplicates, packing, page_text, personal_data, quality, repeated_text, vectors
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,14 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document, learnt from six sevenths of them."""
     return (language_model.score_texts(read(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
             .select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
+
+
+def filter_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that stand earlier."""
+    return (repeated_text.remove_repeats(read(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", F.col("n_runs").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
