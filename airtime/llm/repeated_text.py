@@ -7,7 +7,8 @@ splitters deal the suffixes out by their first bytes. Each range is sorted, one
 word of the sort key after the other, so that equal surroundings end up next to
 each other and all but the first are repeats. Suffixes that begin alike in
 different surroundings, mostly the ends of repeated passages, are left: their
-strings are compared one by one in the same way. Nothing is decided by a sample.
+strings are compared one by one in the same way, dealt out by hash, as many of
+them may begin alike. Nothing is decided by a sample.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ STRETCH = 1 << 19
 # Text whose suffixes one task sorts, and ranges of first bytes at most; beyond them, each range is dealt out by hash.
 BUCKET_BYTES = 1 << 24
 RANGES = 10_000
+# Single strings that one task sorts.
+BUCKET_STRINGS = 1 << 20
 SAMPLED_TEXTS = 50
 
 # Strings that begin at ``start`` and the ``n`` - 1 places after it, in the text named by ``id`` and ``mark``.
@@ -78,9 +81,10 @@ def single_strings(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, start
     """The strings that begin at ``start`` and the ``n`` - 1 places after it, each as a suffix of its own."""
     sums = prefix_hashes(data)
     at = np.repeat(offsets[row] + start - np.cumsum(n) + n, n) + np.arange(n.sum())
-    row = np.repeat(row, n)
-    return {"key": sort_key(data, at, range_hashes(sums, at, at + SEED_BYTES)), "around": range_hashes(sums, at, at + least).view(np.int64),
-            "row": row, "start": at - offsets[row], "n": np.ones(len(at), np.int64)}
+    row, around = np.repeat(row, n), range_hashes(sums, at, at + least)
+    key = mix(range_hashes(sums, at, at + SEED_BYTES) + around) >> np.uint64(1)
+    return {"key": key.view(np.int64), "around": around.view(np.int64), "row": row,
+            "start": at - offsets[row], "n": np.ones(len(at), np.int64)}
 
 
 def joined(parts: list[Strings], names: list[str]) -> Strings:
@@ -246,7 +250,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
 
     buckets = sampled_buckets(texts, lambda batches: (pa.RecordBatch.from_arrays([pa.array(p["key"])], ["key"]) for p in parts(batches)))
 
-    def decided(texts: DataFrame) -> DataFrame:
+    def decided(texts: DataFrame, buckets: Buckets) -> DataFrame:
         return texts.mapInArrow(lambda batches: in_stretches(parts(batches), buckets), BUCKETS).groupBy("bucket").applyInArrow(lambda rows: compare(rows, buckets), FOUND)
 
     def by_text(found: DataFrame, name: str) -> DataFrame:
@@ -257,8 +261,10 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
             for first, part in chunks(batch["text"]):
                 yield pa.RecordBatch.from_arrays([batch["row_id"].slice(first, len(part)), *cut(part, batch["spans"].slice(first, len(part)), least)], ["id", "n_bytes", "n_removed", "n_runs", "kept"])
 
-    found = stored(decided(texts), "repeated-text")
-    singles = decided(texts.join(by_text(found.where("open"), "strings"), ["id", "mark"]))
+    found = stored(decided(texts, buckets), "repeated-text")
+    left = found.where("open")
+    strings = left.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    singles = decided(texts.join(by_text(left, "strings"), ["id", "mark"]), Buckets([], max(1, -(-strings // BUCKET_STRINGS))))
     spans = by_text(found.unionByName(singles).where("not open"), "spans")
     kind = docs.schema[id_column].dataType.simpleString()
     return texts.join(spans, ["id", "mark"], "left").mapInArrow(cut_all, f"id {kind}, n_bytes long, n_removed long, n_runs long, kept binary").withColumnRenamed("id", id_column)
