@@ -70,6 +70,38 @@ def _flagged(code: str) -> Column:
     return F.coalesce(F.col("validation_reason").contains(code), F.lit(False))
 
 
+def _expected_minutes() -> Column:
+    return from_hundredths(minutes_hundredths(seconds_between("start_time_ts", "end_time_ts")))
+
+
+def _expected_rate() -> Column:
+    return from_hundredths(rate_hundredths_from_minutes(hundredths_of("viewing_duration_minutes"), "program_duration_minutes"))
+
+
+def _differs(stored_value: str, expected: Column) -> Column:
+    return F.col(stored_value).isNotNull() & ~F.coalesce(F.col(stored_value) == expected, F.lit(False))
+
+
+def _outside_version() -> Column:
+    day = F.to_date("start_time_ts")
+    inside = (F.col("valid_from") <= day) & (day <= F.col("valid_to"))
+    return F.col("program_id").isNotNull() & ~F.coalesce(inside, F.lit(False))
+
+
+def violates_any(tenants: Sequence[str] = VALID_TENANTS) -> Column:
+    """True for an enriched record that fails one of the seven audits by its own values."""
+    conditions = [
+        _flagged(MISSING_END_TIME) & F.col("end_time_ts").isNotNull(),
+        _flagged(NEGATIVE_DURATION) & (F.col("end_time_ts") >= F.col("start_time_ts")),
+        _flagged(INVALID_TENANT) & F.col("tenant").isin(*tenants),
+        _flagged(NO_SCHEDULE_MATCH) & F.col("has_schedule_match"),
+        _outside_version(),
+        _differs("viewing_duration_minutes", _expected_minutes()),
+        _differs("completion_rate", _expected_rate()),
+    ]
+    return F.greatest(*(F.coalesce(c, F.lit(False)) for c in conditions))
+
+
 _VALIDATION_AUDIT_COLUMNS = ["event_id", "tenant", "start_time_ts", "end_time_ts", "validation_reason"]
 
 
@@ -107,31 +139,23 @@ def audit_schedule_match(validated: DataFrame, enriched: DataFrame) -> DataFrame
 
 def audit_scd2_window(enriched: DataFrame) -> DataFrame:
     """Matched rows whose start day lies outside the attached version's validity."""
-    day = F.to_date("start_time_ts")
-    inside = (F.col("valid_from") <= day) & (day <= F.col("valid_to"))
-    return (enriched.filter(F.col("program_id").isNotNull()
-                            & (F.col("start_time_ts").isNull() | ~F.coalesce(inside, F.lit(False))))
+    return (enriched.filter(_outside_version())
             .select(F.lit(AUDIT_NAMES["scd2_window"]).alias("test_name"), "event_id", "program_id",
                     "start_time_ts", "valid_from", "valid_to"))
 
 
 def audit_viewing_duration(enriched: DataFrame) -> DataFrame:
     """Stored minutes that differ from a recomputation from the session times."""
-    expected = from_hundredths(minutes_hundredths(seconds_between("start_time_ts", "end_time_ts")))
-    stored = F.col("viewing_duration_minutes")
-    return (enriched.withColumn("expected_minutes", expected)
-            .filter(stored.isNotNull() & ~F.coalesce(stored == F.col("expected_minutes"), F.lit(False)))
+    return (enriched.withColumn("expected_minutes", _expected_minutes())
+            .filter(_differs("viewing_duration_minutes", F.col("expected_minutes")))
             .select(F.lit(AUDIT_NAMES["viewing_duration"]).alias("test_name"), "event_id",
                     "viewing_duration_minutes", "expected_minutes"))
 
 
 def audit_completion_rate(enriched: DataFrame) -> DataFrame:
     """Stored rates that differ from a recomputation from the stored minutes."""
-    expected = from_hundredths(rate_hundredths_from_minutes(
-        hundredths_of("viewing_duration_minutes"), "program_duration_minutes"))
-    stored = F.col("completion_rate")
-    return (enriched.withColumn("expected_rate", expected)
-            .filter(stored.isNotNull() & ~F.coalesce(stored == F.col("expected_rate"), F.lit(False)))
+    return (enriched.withColumn("expected_rate", _expected_rate())
+            .filter(_differs("completion_rate", F.col("expected_rate")))
             .select(F.lit(AUDIT_NAMES["completion_rate"]).alias("test_name"), "event_id",
                     "completion_rate", "expected_rate"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airtime.plans import daily, deliveries, dimension, events, reports, schedule, streams
+from airtime.plans import daily, deliveries, dimension, events, loads, reports, schedule, streams
 
 QUERIES = {
     "typed_viewing_events": events.typed_viewing_events,
@@ -31,6 +31,9 @@ QUERIES = {
     "program_completion_profile": reports.program_completion_profile,
     "user_daily_viewing": reports.user_daily_viewing,
     "weekly_viewer_retention": reports.weekly_viewer_retention,
+    "peak_concurrent_viewing": reports.peak_concurrent_viewing,
+    "timeshift_viewing": reports.timeshift_viewing,
+    "program_co_viewing": reports.program_co_viewing,
     "late_arrival_report": reports.late_arrival_report,
     "approx_distinct_viewers_by_program": reports.approx_distinct_viewers_by_program,
     "approx_daily_viewers_by_tenant": reports.approx_daily_viewers_by_tenant,
@@ -47,6 +50,7 @@ QUERIES = {
     "scd2_incremental_delta": dimension.scd2_incremental_delta,
     "program_dimension_incremental_load": dimension.program_dimension_incremental_load,
     "dimension_daily_replay": dimension.dimension_daily_replay,
+    "metadata_restatement": dimension.metadata_restatement,
     "events_enriched_from_dimension": dimension.events_enriched_from_dimension,
     "schedule_overlap_report": schedule.schedule_overlap_report,
     "overlap_conflict_groups": schedule.overlap_conflict_groups,
@@ -57,6 +61,8 @@ QUERIES = {
     "event_redelivery_merge": deliveries.event_redelivery_merge,
     "program_version_integrity": deliveries.program_version_integrity,
     "daily_event_processing": daily.daily_event_processing,
+    "incremental_event_load": loads.incremental_event_load,
+    "csv_daily_run": daily.csv_daily_run,
     "rerun_event_date_partition": daily.rerun_event_date_partition,
     "human_readable_csv_export": daily.human_readable_csv_export,
     "summary_json_readback": daily.summary_json_readback,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +9,7 @@ from pyspark.sql import types as T
 from airtime.operators import enrichment, quality, reporting, scd2, staging
 from airtime.options import DEFAULT, MODELS, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
-from airtime.operators.validation import apply_rules, validate_events
+from airtime.operators.validation import VALIDATED_COLUMNS, apply_rules, validate_events
 from airtime.plans import inputs
 from airtime.session import stored, work_dir
 from airtime.sources import sinks, summary_json, tables
@@ -47,35 +46,32 @@ def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv
                          options: Options = DEFAULT) -> dict[str, str]:
     """Validate, quarantine, enrich and summarize one day's inputs into ``out``.
 
-    Fails before writing when an input has no rows. The validated rows are
-    computed once (kept in memory and on disk) for the valid and quarantine
-    writes; enrichment then reads the written valid set, so a lost executor
-    recomputes from files, not from the raw inputs. Every output is
+    Fails before writing when an input is missing, lacks a column or has no
+    rows. The validated rows are written once, valid and quarantined ones in
+    folders of their own; enrichment then reads the valid ones, so a lost
+    executor recomputes from files, not from the raw inputs. Every output is
     overwritten; the enriched set is partitioned by event date.
     """
     events, schedule, versions = load_inputs(spark, data_dir, options)
-    paths = {k: f"{out}/{k}" for k in ("valid", "invalid", "enriched", "summary", "validated_csv")}
-
-    validated = validate_events(events, schedule, options.rules(), options.slot_end_inclusive) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_parquet(validated.filter(F.col("is_valid")), paths["valid"])
-        sinks.write_parquet(validated.filter(~F.col("is_valid")), paths["invalid"])
-    finally:
-        validated.unpersist()
-    valid = spark.read.parquet(paths["valid"])
-    invalid = spark.read.parquet(paths["invalid"])
+    paths = {k: f"{out}/{k}" for k in ("validated", "enriched", "summary", "validated_csv")}
+    paths |= {k: f"{out}/validated/verdict={k}" for k in ("valid", "invalid")}
+
+    judged = validate_events(events, schedule, options.rules(), options.slot_end_inclusive)
+    (judged.withColumn("verdict", F.when(F.col("is_valid"), "valid").otherwise("invalid"))
+     .write.mode("overwrite").partitionBy("verdict").parquet(paths["validated"]))
+    validated = read_validated(spark, paths["validated"])
+    valid = validated.filter(F.col("verdict") == "valid")
     enriched = enrichment.enriched_valid_events(
         valid, versions, validity_end=options.validity_end, completion_basis=options.completion_basis,
         unknown_completion=options.unknown_completion, zone=options.source_zone).withColumn("event_date", F.to_date("start_time_ts"))
     sinks.write_parquet(enriched, paths["enriched"], ["event_date"])
     stored = read_enriched(spark, paths["enriched"])
 
-    counts = reporting.validation_counts(valid.select("is_valid").unionByName(invalid.select("is_valid")))
+    counts = reporting.validation_counts(validated)
     summary = reporting.validation_summary(counts, reporting.top_programs(stored, 3))
     sinks.write_json_record(summary, paths["summary"])
     if write_csv:
-        export = valid.unionByName(invalid).withColumnRenamed("validation_reasons", "reasons")
+        export = validated.withColumnRenamed("validation_reasons", "reasons")
         sinks.write_csv_copy(export.select(*CSV_COLUMNS), paths["validated_csv"])
     return paths
 
@@ -93,6 +89,16 @@ ENRICHED_STORED = T.StructType(
         ("completion_rate", T.DoubleType()), ("event_date", T.DateType()))])
 
 
+VALIDATED_STORED = T.StructType([f for f in ENRICHED_STORED if f.name in VALIDATED_COLUMNS] + [
+    T.StructField("validation_reasons", T.ArrayType(T.StringType())), T.StructField("validation_reason", T.StringType()),
+    T.StructField("is_valid", T.BooleanType()), T.StructField("verdict", T.StringType())])
+
+
+def read_validated(spark: SparkSession, path: str) -> DataFrame:
+    """The stored validated records, kept in folders by ``verdict``: ``valid`` or ``invalid``."""
+    return spark.read.schema(VALIDATED_STORED).parquet(path)
+
+
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The stored enriched set with its event-date partition column."""
     return spark.read.schema(ENRICHED_STORED).parquet(path)
@@ -106,6 +112,17 @@ def daily_event_processing(spark: SparkSession, data_dir: str, output_dir: str |
     return read_enriched(spark, paths["enriched"]).drop("event_date")
 
 
+def csv_daily_run(spark: SparkSession, delivery: str, output_dir: str | None = None) -> DataFrame:
+    """Run the daily event processing on a delivery of headed CSV files and return the enriched valid events.
+
+    ``delivery`` holds ``viewing_events.csv``, ``broadcast_schedule.csv`` and
+    ``program_metadata.csv``, which have no arrival stamps.
+    """
+    out = _out(spark, delivery, output_dir, "csv_daily_run")
+    paths = run_event_processing(spark, delivery, out, options=DEFAULT.with_(file_format="csv"))
+    return read_enriched(spark, paths["enriched"]).drop("event_date", "received_at")
+
+
 def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | None = None,
                                output_dir: str | None = None) -> DataFrame:
     """Recompute and replace one event-date partition of the enriched output.
@@ -210,8 +227,7 @@ def daily_quality_run(spark: SparkSession, data_dir: str,
     dim, store = scd2.incremental_load(empty_dim, staged.limit(0), staged)
     sinks.write_parquet(store, f"{out}/program_dimension/snapshots")
     sinks.write_parquet(dim, f"{out}/program_dimension/dimension")
-    validated = spark.read.parquet(paths["valid"]).unionByName(spark.read.parquet(paths["invalid"]))
-    verdicts = quality.quality_gate(validated, spark.read.parquet(f"{out}/schedule_overlaps"),
+    verdicts = quality.quality_gate(read_validated(spark, paths["validated"]), spark.read.parquet(f"{out}/schedule_overlaps"),
                                     spark.read.parquet(f"{out}/program_dimension/dimension"),
                                     severe_threshold)
     sinks.write_parquet(verdicts.coalesce(1), f"{out}/gate")

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.operators import scd2
+from airtime.operators import restatement, scd2
 from airtime.operators.enrichment import EVENT_COLUMNS, attach_program_version, add_viewing_metrics
 from airtime.plans import inputs
 from airtime.session import work_dir
@@ -154,3 +154,9 @@ def events_enriched_from_dimension(spark: SparkSession, data_dir: str) -> DataFr
         "device_type", "received_at", "program_sk", "program_id", "program_title", "genre",
         "program_duration_minutes", "valid_from", "valid_to", "viewing_duration_minutes",
         "completion_rate")
+
+
+def metadata_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing days whose program metadata differs between the daily run and today."""
+    valid = inputs.validated(spark, data_dir).filter(F.col("is_valid"))
+    return restatement.metadata_restatement(valid, inputs.staged_snapshots(spark, data_dir))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.operators import audience, staging
 from airtime.operators import reporting as rep
+from airtime.operators.deliveries import latest_delivery
 from airtime.operators.enrichment import enriched_valid_events
 from airtime.operators.intervals import sessions_in_slots
+from airtime.operators.validation import validate_events
 from airtime.plans import inputs
-from airtime.session import work_dir
-from airtime.sources import sinks
+from airtime.session import stored, work_dir
+from airtime.sources import sinks, tables
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def slot_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_program_viewing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily viewing facts per program, stored partitioned by viewing day."""
-    from airtime.session import work_dir
+    from airtime.session import stored, work_dir
     from airtime.sources import sinks
     out = output_dir or work_dir(spark, "daily_program_viewing", source=data_dir)
     facts = rep.daily_program_viewing(inputs.enriched_valid(spark, data_dir))
@@ -140,3 +143,21 @@ def daily_program_viewing(spark: SparkSession, data_dir: str, output_dir: str |
 def weekly_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many viewers of each starting week come back in the weeks after."""
     return rep.weekly_viewer_retention(inputs.validated(spark, data_dir).filter(F.col("is_valid")))
+
+
+def peak_concurrent_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most valid sessions at one moment per tenant and day; each session counts by its latest delivery."""
+    current = staging.typed_viewing_events(latest_delivery(tables.read_viewing_events(spark, data_dir)))
+    judged = validate_events(current, inputs.typed_schedule(spark, data_dir))
+    return audience.peak_concurrent_sessions(judged.filter("is_valid"))
+
+
+def timeshift_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up and start-over viewing by days since the latest airing."""
+    return audience.timeshift_viewing(inputs.validated(spark, data_dir).filter("is_valid"), inputs.typed_schedule(spark, data_dir))
+
+
+def program_co_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each program the ten others with the most similar audiences."""
+    valid = inputs.validated(spark, data_dir).filter("is_valid")
+    return audience.program_co_viewing(stored(valid.select("user_id", "content_id").distinct(), "audiences"))

@@ -1,0 +1,57 @@
+"""A table kept by event day that grows by whole loads.
+
+Each load writes files of its own, in one folder for each day that it touches;
+what earlier loads wrote stays as it is. A load counts once the ledger names
+it. The ledger is a small table with one row for each load and day, so readers
+never see half a load, and a stopped job can simply run again: files that no
+ledger row names are never read.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from airtime.sources import sinks
+
+KEYS = [T.StructField("event_date", T.DateType()), T.StructField("load", T.StringType())]
+
+
+class DayStore:
+    """``schema`` describes the stored rows, ``notes`` what the ledger says of a load and day besides their names."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, notes: str):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType([*(f for f in schema if f.name != "event_date"), *KEYS])
+        self.notes = T.StructType([*KEYS, *T.StructType.fromDDL(notes)])
+
+    def ledger(self) -> DataFrame:
+        return sinks.read_store(self.spark, f"{self.path}/ledger", self.notes)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a new load, which doesn't count yet, and return them as stored."""
+        load = uuid4().hex
+        sinks.write_parquet(rows, f"{self.path}/rows/load={load}", ["event_date"])
+        return self._stored().filter(F.col("load") == load)
+
+    def count_in(self, entries: DataFrame) -> None:
+        """Add ledger rows, at once for all of a load."""
+        entries.select(self.notes.names).coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+
+    def rows(self, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of all loads that count, or only of the ledger rows in ``entries``."""
+        named = (self.ledger() if entries is None else entries).select(F.col("load").alias("_load"), F.col("event_date").alias("_day")).distinct()
+        on = (F.col("load") == F.col("_load")) & F.col("event_date").eqNullSafe(F.col("_day"))
+        return self._stored().join(named, on, "left_semi").drop("load")
+
+    def _stored(self) -> DataFrame:
+        return sinks.read_store(self.spark, f"{self.path}/rows", self.schema)
+
+
+def latest_per_day(entries: DataFrame, order: str) -> DataFrame:
+    """Each day's ledger row with the greatest ``order``."""
+    newest = Window.partitionBy("event_date").orderBy(F.desc(order))
+    return entries.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).drop("_rank")

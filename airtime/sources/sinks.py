@@ -6,6 +6,7 @@ the same files. Partitioned writers replace only the partitions they produce.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,9 +83,11 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
     return df
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet, with a declared schema when given."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Stored output with its declared schema; empty when nothing is stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return spark.createDataFrame([], schema)
+        raise

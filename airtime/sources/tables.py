@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtime.errors import PipelineError
+from airtime.sources.sinks import CSV_TEXT
 
 _S = T.StringType()
 _TS = T.TimestampNTZType()
@@ -108,13 +109,15 @@ def read_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of raw table ``name``, whose columns are found by name.
 
-    Business fields stay text. Exports made before loading have no arrival
-    stamps; those are NULL then.
+    Business fields keep every character, line breaks included; an empty field
+    is NULL. Exports made before loading have no arrival stamps; those are NULL
+    then. One file is read by one task, so a large export needs several files
+    in the folder ``path``.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
-    stamps = {f.name: (F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType)
-              for f in SCHEMAS[name].fields if f.dataType != _S}
-    return conform(raw.withColumns(stamps), SCHEMAS[name], name)
+    raw = spark.read.options(**CSV_TEXT, multiLine=True, mode="FAILFAST").csv(path)
+    fields = {f.name: F.nullif(F.col(f.name), F.lit("")) if f.name in raw.columns else F.lit(None) for f in SCHEMAS[name].fields if f.name in raw.columns or f.dataType != _S}
+    typed = {c: v.cast(SCHEMAS[name][c].dataType) for c, v in fields.items()}
+    return conform(raw.withColumns(typed), SCHEMAS[name], name)
 
 
 def read_source_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:

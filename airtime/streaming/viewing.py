@@ -64,19 +64,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     sinks.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stream's stored output with its declared schema; empty when nothing is stored yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int,
              schema: T.StructType = RAW_STORED) -> DataFrame:
-    return read_store(spark, path, schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
+    return sinks.read_store(spark, path, schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -148,7 +138,7 @@ def current_sessions_stream(stream: DataFrame, log_path: str, checkpoint: str,
 
 def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
     """The current record per session from the delivery log."""
-    return deliveries.latest_delivery(read_store(spark, log_path, RAW_STORED).drop(BATCH))
+    return deliveries.latest_delivery(sinks.read_store(spark, log_path, RAW_STORED).drop(BATCH))
 
 
 def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], None]:
@@ -159,7 +149,7 @@ def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], No
 
 def latest_updates(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
     """The last logged update of every key."""
-    log = read_store(spark, log_path, MONITOR_LOG)
+    log = sinks.read_store(spark, log_path, MONITOR_LOG)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -195,11 +185,11 @@ def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, state_
             F.count(F.lit(1)).alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
         _write_batch(totals, partials, batch_id)
         _write_batch(batch.agg(F.max("received_at").alias("arrived_until")), progress, batch_id)
-        arrived = read_store(spark, progress, PROGRESS).filter(F.col(BATCH) <= batch_id) \
+        arrived = sinks.read_store(spark, progress, PROGRESS).filter(F.col(BATCH) <= batch_id) \
             .agg(F.max("arrived_until")).first()[0]
         if arrived is None:
             return
-        state = read_store(spark, partials, WINDOW_STATE).filter(F.col(BATCH) <= batch_id)
+        state = sinks.read_store(spark, partials, WINDOW_STATE).filter(F.col(BATCH) <= batch_id)
         closed = (state.filter(F.col("window_start") + allowance < F.lit(arrived))
                   .groupBy(*keys).agg(F.sum("sessions").alias("sessions"),
                                       F.sum("_minutes_h").alias("_minutes_h")))
@@ -230,7 +220,7 @@ def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str,
 
 def hourly_minutes_result(spark: SparkSession, state_path: str) -> DataFrame:
     """Totals per hour and program from the window state, open hours included."""
-    return (read_store(spark, f"{state_path}/partials", WINDOW_STATE)
+    return (sinks.read_store(spark, f"{state_path}/partials", WINDOW_STATE)
             .groupBy("window_start", "content_id")
             .agg(F.sum("sessions").alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
             .select("window_start", "content_id", "sessions",
@@ -239,7 +229,7 @@ def hourly_minutes_result(spark: SparkSession, state_path: str) -> DataFrame:
 
 def finalised_hours(spark: SparkSession, state_path: str) -> DataFrame:
     """Hours emitted as final, each once, with the batch that closed them."""
-    return (read_store(spark, f"{state_path}/final", WINDOW_STATE)
+    return (sinks.read_store(spark, f"{state_path}/final", WINDOW_STATE)
             .select("window_start", "content_id", "sessions",
                     from_hundredths("_minutes_h").alias("total_viewing_minutes"), BATCH))
 
@@ -254,6 +244,6 @@ def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float =
 
 def validated_sinks(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
     """Both validation sinks together, one row per judged record."""
-    valid = read_store(spark, valid_path, VALIDATED_STORED).drop(BATCH)
-    bad = read_store(spark, quarantine_path, VALIDATED_STORED).drop(BATCH)
+    valid = sinks.read_store(spark, valid_path, VALIDATED_STORED).drop(BATCH)
+    bad = sinks.read_store(spark, quarantine_path, VALIDATED_STORED).drop(BATCH)
     return valid.unionByName(bad).select(*VALIDATED_COLUMNS)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from pathlib import Path
 
 import duckdb
 
+from airtime.plans import reference
+
 TABLES = ("viewing_events", "broadcast_schedule", "program_metadata", "program_snapshots")
-SQL_DIR = Path(__file__).resolve().parents[1] / "airtime" / "plans" / "sql"
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return reference.sql(name)
 
 
 def duck_rows(data_dir: str, sql: str):
