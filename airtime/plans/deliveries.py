@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtime.operators import deliveries as dl
 from airtime.operators.integrity import program_version_integrity as integrity
 from airtime.plans import inputs
 from airtime.session import work_dir
-from airtime.sources import sinks, tables
+from airtime.sources import tables
+from airtime.sources.load_store import KeyedStore
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,29 +17,16 @@ def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.duplicate_event_report(tables.read_viewing_events(spark, data_dir))
 
 
-def stored_sessions(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    """The current records in ``store`` and their version; (None, 0) when nothing is stored yet."""
-    try:
-        version = spark.read.schema("version long").parquet(f"{store}/versions").agg(F.max("version")).first()[0]
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" not in str(missing):
-            raise
-        version = None
-    return (None, 0) if version is None else (spark.read.parquet(f"{store}/records_{version % 2}"), version)
-
-
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> DataFrame:
     """Merge ``deliveries`` into the current records in ``store`` and return them all, one per session.
 
-    The merged table is written beside the one it replaces and becomes current
-    only when it is complete, so a stopped run changes nothing. Merging the
-    same deliveries again leaves the same records.
+    Only buckets of session ids that the deliveries touch are read and written
+    again. They become current all at once, so a stopped run changes nothing.
+    Merging the same deliveries again leaves the same records.
     """
-    current, version = stored_sessions(spark, store)
-    merged = dl.upsert_latest(deliveries.limit(0) if current is None else current, deliveries)
-    sinks.write_parquet(merged, f"{store}/records_{(version + 1) % 2}")
-    spark.range(version + 1, version + 2).select(F.col("id").alias("version")).write.mode("append").parquet(f"{store}/versions")
-    return stored_sessions(spark, store)[0]
+    current = KeyedStore(spark, store, tables.VIEWING_EVENTS, "event_id")
+    current.merge(deliveries, dl.upsert_latest)
+    return current.rows()
 
 
 def event_redelivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

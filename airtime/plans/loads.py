@@ -12,7 +12,7 @@ from airtime.plans import inputs
 from airtime.plans.daily import ENRICHED_STORED
 from airtime.session import work_dir
 from airtime.sources import tables
-from airtime.sources.day_store import DayStore, latest_per_day
+from airtime.sources.load_store import LoadStore
 
 # Daily runs start at this hour and take what arrived up to then.
 RUN_HOUR = 3
@@ -24,12 +24,12 @@ def run_date(received_at: Column | str) -> Column:
     return F.date_add(F.to_date(before - F.expr(f"INTERVAL {RUN_HOUR} HOURS 0.000001 SECONDS")), 1)
 
 
-def loaded_events(spark: SparkSession, store: str) -> DayStore:
+def loaded_events(spark: SparkSession, store: str) -> LoadStore:
     """The store of enriched viewing that daily runs add to."""
-    return DayStore(spark, store, ENRICHED_STORED, "run_date date, new_rows long, received_until timestamp_ntz")
+    return LoadStore(spark, store, ENRICHED_STORED, "event_date date", "run_date date, new_rows long, received_until timestamp_ntz")
 
 
-def load_arrivals(spark: SparkSession, data_dir: str, store: str, through: str | None = None) -> DayStore:
+def load_arrivals(spark: SparkSession, data_dir: str, store: str, through: str | None = None) -> LoadStore:
     """Add viewing that arrived since the last load, up to the run of day ``through``.
 
     Only records that arrived later than all loaded ones are read, validated
@@ -60,9 +60,9 @@ def incremental_event_load(spark: SparkSession, data_dir: str, output_dir: str |
     return gains.withColumn("partition_rows", F.sum("new_rows").over(so_far))
 
 
-def published_events(spark: SparkSession, store: str, schema) -> DayStore:
+def published_events(spark: SparkSession, store: str, schema) -> LoadStore:
     """The store of audited viewing that readers use."""
-    return DayStore(spark, store, schema, "release long, total_rows long, violating_rows long, published boolean")
+    return LoadStore(spark, store, schema, "event_date date", "release long, total_rows long, violating_rows long, published boolean")
 
 
 def publish_audited(batch: DataFrame, store: str, enforce: bool = False) -> DataFrame:
@@ -92,4 +92,4 @@ def publish_audited(batch: DataFrame, store: str, enforce: bool = False) -> Data
 def read_published(spark: SparkSession, store: str, schema) -> DataFrame:
     """What readers see: of each event day the rows of its latest clean release."""
     released = published_events(spark, store, schema)
-    return released.rows(latest_per_day(released.ledger().filter("published"), "release"))
+    return released.rows(released.latest("release", "published"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from airtime.errors import PipelineError
 from airtime.operators.audience import peak_concurrent_sessions, program_co_viewing
 from airtime.operators.quality import QualityCheckFailed
+from airtime.operators.scd2 import upsert_by_key
 from airtime.plans import daily, inputs, loads
 from airtime.sources import tables
+from airtime.sources.load_store import KeyedStore
 from tests import sample
 from tests.oracle import normalized
 
@@ -117,3 +119,20 @@ def test_blocks_of_an_active_viewer_change_nothing(spark):
     valid = spark.createDataFrame(rows + rows[:9], "user_id string, content_id string")
     whole, dealt = (normalized(program_co_viewing(valid, 4, n).collect()) for n in (1000, 3))
     assert whole == dealt and len(whole) == 30 * 4
+
+
+def test_a_merge_touches_only_its_buckets(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.range(400).selectExpr("concat('k', id) AS key", "id AS value", "timestamp_ntz'2025-01-01 00:00:00' AS at")
+    table = KeyedStore(spark, store, rows.schema, "key", 16)
+    table.merge(rows, lambda old, new: upsert_by_key(old, new, "key"))
+    before = files(f"{store}/rows")
+    change = rows.limit(0).unionByName(spark.createDataFrame([("k7", -7), ("new", -1)], "key string, value long").withColumn("at", F.lit(None).cast("timestamp_ntz")))
+    again = KeyedStore(spark, store, rows.schema, "key", 99)
+    again.merge(change, lambda old, new: upsert_by_key(old, new, "key"))
+    found = dict(again.rows().select("key", "value").collect())
+    assert found == {f"k{i}": i for i in range(400)} | {"k7": -7, "new": -1}
+    added = files(f"{store}/rows") - before
+    assert before < files(f"{store}/rows") and len({os.path.dirname(f) for f in added}) == len(again.touched(change)) <= 2
+    again.merge(change.limit(0), lambda old, new: new)
+    assert again.rows().count() == 401
