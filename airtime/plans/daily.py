@@ -11,6 +11,7 @@ from airtime.options import DEFAULT, MODELS, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
 from airtime.operators.validation import VALIDATED_COLUMNS, apply_rules, validate_events
 from airtime.plans import inputs
+from airtime.plans.dimension import load_snapshots
 from airtime.session import stored, work_dir
 from airtime.sources import sinks, summary_json, tables
 
@@ -211,25 +212,18 @@ def daily_quality_run(spark: SparkSession, data_dir: str,
                       output_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """The whole day as one job: processing, overlaps, dimension load, then the gate.
 
-    The dimension load applies every snapshot as one batch to an empty
-    dimension, so it equals a full build, and writes the snapshot store that
-    later incremental loads start from. Outputs are written before the gate
-    reads them back; a failing gate is
-    reported after the writes (and raised when ``enforce``). Every write
-    replaces its target, so rerunning the day gives the same files and verdicts.
+    Only snapshots that the stored dimension does not know yet are loaded into
+    it, which equals a full build. Outputs are written before the gate reads
+    them back; a failing gate is reported after the writes (and raised when
+    ``enforce``). Rerunning the day gives the same outputs and verdicts.
     """
     out = _out(spark, data_dir, output_dir, "daily_quality_run")
     paths = run_event_processing(spark, data_dir, f"{out}/events", write_csv=True)
     overlaps = schedule_overlap_pairs(inputs.typed_schedule(spark, data_dir), SEVERE_OVERLAP_MINUTES)
     sinks.write_parquet(overlaps, f"{out}/schedule_overlaps")
-    staged = inputs.staged_snapshots(spark, data_dir)
-    empty_dim = spark.createDataFrame([], scd2.build_dimension(staged).schema)
-    dim, store = scd2.incremental_load(empty_dim, staged.limit(0), staged)
-    sinks.write_parquet(store, f"{out}/program_dimension/snapshots")
-    sinks.write_parquet(dim, f"{out}/program_dimension/dimension")
+    dimension = load_snapshots(inputs.staged_snapshots(spark, data_dir), f"{out}/program_dimension")
     verdicts = quality.quality_gate(read_validated(spark, paths["validated"]), spark.read.parquet(f"{out}/schedule_overlaps"),
-                                    spark.read.parquet(f"{out}/program_dimension/dimension"),
-                                    severe_threshold)
+                                    dimension, severe_threshold)
     sinks.write_parquet(verdicts.coalesce(1), f"{out}/gate")
     stored = spark.read.parquet(f"{out}/gate")
     return quality.enforce_gate(stored) if enforce else stored

@@ -13,6 +13,7 @@ from airtime.operators.enrichment import EVENT_COLUMNS, attach_program_version,
 from airtime.plans import inputs
 from airtime.session import work_dir
 from airtime.sources import sinks
+from airtime.sources.load_store import KeyedStore
 
 
 def midpoint_cutoff(staged: DataFrame) -> Column:
@@ -86,25 +87,36 @@ def scd2_incremental_delta(spark: SparkSession, data_dir: str, cutoff: str | Non
     return scd2.incremental_delta(scd2.build_dimension(staged), scd2.build_dimension(before))
 
 
+def load_snapshots(staged: DataFrame, store: str) -> DataFrame:
+    """Bring the dimension in ``store`` up to date with ``staged`` and return it.
+
+    Only snapshots extracted after all stored ones are new. Their programs are
+    rebuilt from all their snapshots, and only the buckets of programs that
+    hold them are read and written. The dimension is written before the
+    snapshots, which tell how far loads have got, so a stopped load is repeated.
+    """
+    spark = staged.sparkSession
+    snapshots = KeyedStore(spark, f"{store}/snapshots", staged.schema, "program_id")
+    dimension = KeyedStore(spark, f"{store}/dimension", scd2.build_dimension(staged).schema, "program_id")
+    new = staged if snapshots.mark is None else staged.filter(F.col("extracted_at") > F.lit(snapshots.mark).cast("timestamp_ntz"))
+    buckets = snapshots.touched(new)
+    if buckets:
+        versions, retained = scd2.incremental_load(dimension.in_buckets(buckets), snapshots.in_buckets(buckets), new)
+        dimension.replace(buckets, versions)
+        snapshots.replace(buckets, retained, new.agg(F.max("extracted_at")).first()[0])
+    return dimension.rows()
+
+
 def program_dimension_incremental_load(spark: SparkSession, data_dir: str, cutoff: str | None = None,
                                        output_dir: str | None = None) -> DataFrame:
-    """Load the snapshots extracted at or after the cutoff into the dimension
-    built from the earlier ones, keeping the snapshot store for later loads.
+    """Load the snapshots extracted before the cutoff into a stored dimension, then the later ones.
 
-    The existing dimension and store are written first (``v0``), the loaded
-    ones next to them (``v1``); rerunning rewrites both identically.
+    What the store already has is not loaded again.
     """
     out = output_dir or work_dir(spark, "program_dimension_incremental", source=data_dir)
     staged = inputs.staged_snapshots(spark, data_dir)
-    before, batch = _split(staged, cutoff)
-    sinks.write_parquet(scd2.build_dimension(before), f"{out}/v0/dimension")
-    sinks.write_parquet(before, f"{out}/v0/snapshots")
-    dim0 = spark.read.parquet(f"{out}/v0/dimension")
-    store0 = spark.read.parquet(f"{out}/v0/snapshots")
-    dim1, store1 = scd2.incremental_load(dim0, store0, batch)
-    sinks.write_parquet(store1, f"{out}/v1/snapshots")
-    sinks.write_parquet(dim1, f"{out}/v1/dimension")
-    return spark.read.parquet(f"{out}/v1/dimension")
+    load_snapshots(_split(staged, cutoff)[0], out)
+    return load_snapshots(staged, out)
 
 
 def _stored_marks(spark: SparkSession, log_path: str) -> dict:

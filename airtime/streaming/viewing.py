@@ -6,10 +6,9 @@ and checkpoints its progress. Sinks are written per micro-batch into a
 restart replaces its own output instead of adding to it: nothing is lost and
 nothing is repeated.
 
-Per-batch results that depend on earlier batches (seen sessions, current
-records) read the sink's earlier partitions. Aggregates use Spark's own
-stateful aggregation in update mode; every update is logged by batch, and the
-latest update per key is the result.
+What depends on earlier batches (seen sessions, hourly totals) is in Spark's own
+state, so a batch costs no more for those before it. Totals are given in update
+mode; every update is logged by batch, and the latest one per key is the result.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from airtime.operators import deliveries
 from airtime.operators.staging import typed_viewing_events
 from airtime.operators.validation import VALIDATED_COLUMNS, validate_events
 from airtime.sources import sinks
+from airtime.sources.load_store import KeyedStore
 from airtime.sources.tables import VIEWING_EVENTS
 
 BATCH = "batch_id"
@@ -38,9 +38,8 @@ VALIDATED_STORED = T.StructType(VIEWING_EVENTS.fields + [
     T.StructField("has_schedule_match", T.BooleanType()),
     T.StructField("validation_reasons", T.ArrayType(_S)), T.StructField("validation_reason", _S),
     T.StructField("is_valid", T.BooleanType()), _BATCH_FIELD])
-WINDOW_STATE = T.StructType([T.StructField("window_start", _TS), T.StructField("content_id", _S),
-                             T.StructField("sessions", _L), T.StructField("_minutes_h", _L), _BATCH_FIELD])
-PROGRESS = T.StructType([T.StructField("arrived_until", _TS), _BATCH_FIELD])
+HOURLY_LOG = T.StructType([T.StructField("window_start", _TS), T.StructField("content_id", _S), T.StructField("sessions", _L),
+                           T.StructField("_minutes_h", _L), T.StructField("arrived_until", _TS), _BATCH_FIELD])
 MONITOR_LOG = T.StructType([T.StructField("arrival_hour", _TS), T.StructField("total_events", _L),
                             T.StructField("invalid_events", _L), _BATCH_FIELD])
 # Records count for an hour until this long after the hour has closed.
@@ -64,11 +63,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     sinks.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int,
-             schema: T.StructType = RAW_STORED) -> DataFrame:
-    return sinks.read_store(spark, path, schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
-
-
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
         output_mode: str = "append", available_now: bool = True, state_partitions: int | None = None):
     """Start ``handler`` on every micro-batch; with ``available_now`` run to the end.
@@ -108,96 +102,68 @@ def validate_stream(stream: DataFrame, schedule: DataFrame, valid_path: str, qua
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True):
+def dedup_stream(stream: DataFrame, first_path: str, checkpoint: str, available_now: bool = True,
+                 state_partitions: int | None = None):
     """Pass on the first delivery of each session only, however late repeats arrive.
 
-    The earlier batches' output is the set of seen sessions.
+    Spark's state keeps the first delivery of every session with the times of
+    the first and the last batch that had it; they are equal when it is new.
     """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    sessions = deliveries.first_delivery(timed, {"_first_batch": F.min("_batch_time"), "_last_batch": F.max("_batch_time")})
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = deliveries.first_delivery(batch)
-        seen = _earlier(batch.sparkSession, first_path, batch_id)
-        firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
-        _write_batch(firsts, first_path, batch_id)
-    return run(stream, handle, checkpoint, available_now=available_now)
+        new = batch.filter(F.col("_first_batch") == F.col("_last_batch")).drop("_first_batch", "_last_batch")
+        _write_batch(new, first_path, batch_id)
+    return run(sessions, handle, checkpoint, "update", available_now, state_partitions)
 
 
-def current_sessions_stream(stream: DataFrame, log_path: str, checkpoint: str,
-                            available_now: bool = True):
-    """Keep the latest record per session as deliveries arrive.
+def current_sessions_table(spark: SparkSession, path: str) -> KeyedStore:
+    """The stored table of current records, one per session."""
+    return KeyedStore(spark, path, VIEWING_EVENTS, "event_id")
 
-    Each batch appends only its own latest record per session to a log; the
-    current table is the latest record per session over the whole log
-    (``current_sessions``). Because "latest wins" is a total order, this is
-    the same table as upserting batch by batch, a replayed batch rewrites its
-    own log partition, and a batch costs work in its own size, not the table's.
+
+def current_sessions_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Keep the latest record per session in a stored table as deliveries arrive.
+
+    Each batch is merged into the buckets of sessions that it touches. The
+    latest delivery wins whatever the order, so a replayed batch changes nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(deliveries.latest_delivery(batch), log_path, batch_id)
+        current_sessions_table(batch.sparkSession, table_path).merge(batch, deliveries.upsert_latest)
     return run(stream, handle, checkpoint, available_now=available_now)
 
 
-def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current record per session from the delivery log."""
-    return deliveries.latest_delivery(sinks.read_store(spark, log_path, RAW_STORED).drop(BATCH))
-
-
-def _update_log(keys: list[str], log_path: str) -> Callable[[DataFrame, int], None]:
+def _update_log(log_path: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, log_path, batch_id)
     return handle
 
 
-def latest_updates(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
+def latest_updates(spark: SparkSession, log_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The last logged update of every key."""
-    log = sinks.read_store(spark, log_path, MONITOR_LOG)
+    log = sinks.read_store(spark, log_path, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _counted_minutes(judged: DataFrame) -> DataFrame:
-    """Valid records that arrived within their hour's allowance, with minutes in hundredths."""
-    return (judged.filter(F.col("is_valid") & F.col("start_time_ts").isNotNull())
-            .withColumn("window_start", hour_start("start_time_ts"))
-            .filter(F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL {HOURLY_LATENESS}"))
-            .withColumn("_minutes_h", minutes_hundredths(seconds_between("start_time_ts", "end_time_ts"))))
-
-
-def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, state_path: str,
-                                  checkpoint: str, available_now: bool = True):
+def hourly_program_minutes_stream(stream: DataFrame, schedule: DataFrame, log_path: str, checkpoint: str,
+                                  available_now: bool = True, state_partitions: int | None = None):
     """Valid viewing minutes per start hour and program, late rows up to a day.
 
-    A record counts only when it arrives no later than 25 hours after its
-    hour began; the test is on the row itself, so the totals do not depend on
-    how the records are batched. Each batch appends its partial totals to the
-    window state (``partials``) and how far arrivals have got (``progress``);
-    an hour whose allowance has passed the arrivals is finalised once into
-    ``final``. A replayed batch rewrites its own partitions.
+    A record counts only when it arrives no later than 25 hours after its hour
+    began; the test is on the row itself, so the totals do not depend on how
+    the records are batched. Spark's state keeps the totals, and every batch
+    logs those that it changed. Records that do not count still tell how far
+    arrivals have got.
     """
-    keys = ["window_start", "content_id"]
-    partials, progress, final = f"{state_path}/partials", f"{state_path}/progress", f"{state_path}/final"
-    allowance = F.expr(f"INTERVAL {HOURLY_LATENESS}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        judged = validate_events(typed_viewing_events(batch), schedule)
-        totals = _counted_minutes(judged).groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
-        _write_batch(totals, partials, batch_id)
-        _write_batch(batch.agg(F.max("received_at").alias("arrived_until")), progress, batch_id)
-        arrived = sinks.read_store(spark, progress, PROGRESS).filter(F.col(BATCH) <= batch_id) \
-            .agg(F.max("arrived_until")).first()[0]
-        if arrived is None:
-            return
-        state = sinks.read_store(spark, partials, WINDOW_STATE).filter(F.col(BATCH) <= batch_id)
-        closed = (state.filter(F.col("window_start") + allowance < F.lit(arrived))
-                  .groupBy(*keys).agg(F.sum("sessions").alias("sessions"),
-                                      F.sum("_minutes_h").alias("_minutes_h")))
-        emitted = _earlier(spark, final, batch_id, WINDOW_STATE)
-        closed = closed.join(emitted.select(*keys), [closed[k].eqNullSafe(emitted[k]) for k in keys],
-                             "left_anti")
-        _write_batch(closed, final, batch_id)
-    return run(stream, handle, checkpoint, available_now=available_now)
+    judged = validate_events(typed_viewing_events(stream), schedule).withColumn("window_start", hour_start("start_time_ts"))
+    counts = F.coalesce(F.col("is_valid") & (F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL {HOURLY_LATENESS}")), F.lit(False))
+    minutes = F.when(counts, minutes_hundredths(seconds_between("start_time_ts", "end_time_ts")))
+    totals = judged.groupBy("window_start", "content_id").agg(
+        F.count_if(counts).alias("sessions"), F.sum(minutes).alias("_minutes_h"), F.max("received_at").alias("arrived_until"))
+    return run(totals, _update_log(log_path), checkpoint, "update", available_now, state_partitions)
 
 
 def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str, checkpoint: str,
@@ -214,29 +180,22 @@ def invalid_ratio_stream(stream: DataFrame, schedule: DataFrame, log_path: str,
                 .agg(F.count(F.lit(1)).alias("total_events"),
                      F.count_if(~F.col("is_valid")).alias("invalid_events"))
                 .select("arrival_hour", "total_events", "invalid_events"))
-    return run(per_hour, _update_log(["arrival_hour"], log_path), checkpoint,
+    return run(per_hour, _update_log(log_path), checkpoint,
                output_mode="update", available_now=available_now, state_partitions=state_partitions)
 
 
-def hourly_minutes_result(spark: SparkSession, state_path: str) -> DataFrame:
-    """Totals per hour and program from the window state, open hours included."""
-    return (sinks.read_store(spark, f"{state_path}/partials", WINDOW_STATE)
-            .groupBy("window_start", "content_id")
-            .agg(F.sum("sessions").alias("sessions"), F.sum("_minutes_h").alias("_minutes_h"))
-            .select("window_start", "content_id", "sessions",
-                    from_hundredths("_minutes_h").alias("total_viewing_minutes")))
-
-
-def finalised_hours(spark: SparkSession, state_path: str) -> DataFrame:
-    """Hours emitted as final, each once, with the batch that closed them."""
-    return (sinks.read_store(spark, f"{state_path}/final", WINDOW_STATE)
-            .select("window_start", "content_id", "sessions",
-                    from_hundredths("_minutes_h").alias("total_viewing_minutes"), BATCH))
+def hourly_minutes_result(spark: SparkSession, log_path: str) -> DataFrame:
+    """Totals per hour and program. ``is_final`` once arrivals have passed the hour's allowance."""
+    latest = latest_updates(spark, log_path, ["window_start", "content_id"], HOURLY_LOG)
+    arrived = sinks.read_store(spark, log_path, HOURLY_LOG).agg(F.max("arrived_until")).scalar()
+    return (latest.filter(F.col("sessions") > 0)
+            .select("window_start", "content_id", "sessions", from_hundredths("_minutes_h").alias("total_viewing_minutes"),
+                    (F.col("window_start") + F.expr(f"INTERVAL {HOURLY_LATENESS}") < arrived).alias("is_final")))
 
 
 def invalid_ratio_result(spark: SparkSession, log_path: str, max_ratio: float = 0.05) -> DataFrame:
     """Per arrival hour: rows, invalid rows, their ratio and the alert flag."""
-    latest = latest_updates(spark, log_path, ["arrival_hour"])
+    latest = latest_updates(spark, log_path, ["arrival_hour"], MONITOR_LOG)
     ratio = F.col("invalid_events") / F.col("total_events")
     return latest.select("arrival_hour", "total_events", "invalid_events", ratio.alias("invalid_ratio"),
                          (ratio > F.lit(max_ratio)).alias("alert"))

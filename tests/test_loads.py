@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from airtime.errors import PipelineError
 from airtime.operators.audience import peak_concurrent_sessions, program_co_viewing
 from airtime.operators.quality import QualityCheckFailed
-from airtime.operators.scd2 import upsert_by_key
+from airtime.operators.scd2 import build_dimension, upsert_by_key
 from airtime.plans import daily, inputs, loads
+from airtime.plans.dimension import load_snapshots
 from airtime.sources import tables
 from airtime.sources.load_store import KeyedStore
 from tests import sample
@@ -136,3 +137,18 @@ def test_a_merge_touches_only_its_buckets(spark, tmp_path):
     assert before < files(f"{store}/rows") and len({os.path.dirname(f) for f in added}) == len(again.touched(change)) <= 2
     again.merge(change.limit(0), lambda old, new: new)
     assert again.rows().count() == 401
+
+
+def test_new_snapshots_are_loaded_into_the_stored_dimension(spark, sf_tiny, tmp_path):
+    staged, store = inputs.staged_snapshots(spark, sf_tiny), str(tmp_path)
+    cut = staged.selectExpr("percentile_approx(unix_micros(cast(extracted_at AS timestamp)), array(0.5, 0.98))").first()[0]
+    at = F.unix_micros(F.col("extracted_at").cast("timestamp"))
+    for limit in (*cut, None):
+        known = staged if limit is None else staged.filter(at <= limit)
+        before = files(store)
+        found = load_snapshots(known, store)
+        assert normalized(found.collect()) == normalized(build_dimension(known).select(found.columns).collect())
+        assert before < files(store)
+    before = files(f"{store}/dimension/rows")
+    load_snapshots(staged, store)
+    assert files(f"{store}/dimension/rows") == before

@@ -70,7 +70,7 @@ def test_dedup_and_current_sessions(spark, arrivals):
     firsts = _sorted(spark.read.parquet(str(tmp / "first")).drop(sv.BATCH).collect())
     assert firsts == _sorted(dl.first_delivery(df).collect())
     sv.current_sessions_stream(_stream(spark, pattern), str(tmp / "table"), str(tmp / "ck2"))
-    latest = _sorted(sv.current_sessions(spark, str(tmp / "table")).collect())
+    latest = _sorted(sv.current_sessions_table(spark, str(tmp / "table")).rows().collect())
     assert latest == _sorted(dl.latest_delivery(df).collect())
 
 
@@ -82,12 +82,15 @@ def test_hourly_minutes_and_monitor(spark, arrivals):
     # evt_001 counts once (its re-delivery 30 h later is too late); evt_002's repeat at 40 h too
     assert got[(dt.datetime(2025, 1, 15, 20), "prog_001")] == (2, 95.0)
     assert got[(dt.datetime(2025, 1, 15, 21), "prog_002")] == (1, 30.0)
-    final = sv.finalised_hours(spark, str(tmp / "h")).collect()
-    keys = [(r["window_start"], r["content_id"]) for r in final]
-    assert len(keys) == len(set(keys))
     # the last arrival (40 h after the first) closes every hour of the 15th
-    assert {(r["window_start"], r["content_id"]): (r["sessions"], r["total_viewing_minutes"]) for r in final} == got
+    assert all(r["is_final"] for r in sv.hourly_minutes_result(spark, str(tmp / "h")).collect())
+    # a file that comes late with a record from within its allowance still counts
+    late = (*sample.EVENTS[1][:5], "2025-01-15 21:05:00", "2025-01-15 21:15:00", "tv", T0 + dt.timedelta(hours=2))
+    spark.createDataFrame([late], VIEWING_EVENTS).coalesce(1).write.parquet(str(tmp / "arrivals" / "part9"))
+    sv.hourly_program_minutes_stream(_stream(spark, pattern), _schedule(spark), str(tmp / "h"), str(tmp / "hc"))
+    final = {(r["window_start"].hour, r["content_id"]): r["total_viewing_minutes"] for r in sv.hourly_minutes_result(spark, str(tmp / "h")).filter("is_final").collect()}
+    assert final[21, "prog_002"] == 40.0 and final[20, "prog_001"] == 95.0
     sv.invalid_ratio_stream(_stream(spark, pattern), _schedule(spark), str(tmp / "m"), str(tmp / "mc"))
     mon = sv.invalid_ratio_result(spark, str(tmp / "m"))
-    assert mon.agg(F.sum("total_events")).first()[0] == len(rows)
+    assert mon.agg(F.sum("total_events")).first()[0] == len(rows) + 1
     assert mon.filter(F.col("alert")).count() == mon.filter(F.col("invalid_events") > 0).count()
