@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ SENTENCE_CUT = 12
 INNER_CUT = 48
 INNER_STEP = 64
 END_OF_DOCUMENT = 0
+# White space of so many characters is encoded apart.
+LONG_RUN = 10_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_RUN},}}+")
 
 SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -44,6 +48,23 @@ def fast_encoding(tokenizer_json: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), ends
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of ``text``.
+
+    The pattern that splits words steps back through white space, which fails
+    for very long runs. All but the last character of such a run is a word of
+    its own, or all of it before a special token and at the end of the text, so
+    it is encoded apart.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+        is_last = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - (not is_last)
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
+
+
 def choose_cuts(points: np.ndarray, penalties: np.ndarray, limit: int) -> list[int]:
     """Indexes into ``points`` where sequences end, for the least padding plus penalties.
 
@@ -86,8 +107,9 @@ def pack_stream(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray
     """Pieces of a stream of documents: document number, start in the stream, length, sequence and place in it."""
     anchors = np.union1d(np.concatenate(([0], doc_ends)), sentence_ends)
     gaps = np.diff(anchors)
-    steps = (gaps - 1) // INNER_STEP
-    inner = np.repeat(anchors[:-1], steps) + INNER_STEP * (1 + np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps))
+    between = min(INNER_STEP, limit)
+    steps = (gaps - 1) // between
+    inner = np.repeat(anchors[:-1], steps) + between * (1 + np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps))
     points = np.union1d(anchors, inner)
     penalties = np.full(len(points), float(INNER_CUT))
     penalties[np.searchsorted(points, anchors)] = SENTENCE_CUT
@@ -122,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_json: str, limit: int = 1024, id_column: str
             for first, texts in chunks(batch.column(1), 8 << 20):
                 parts = []
                 for text in texts.to_pylist():
-                    parts += [encoding.encode_to_numpy(text, allowed_special="all").astype("<u4"), np.zeros(1, "<u4") + END_OF_DOCUMENT]
+                    parts += [encode(encoding, text), np.zeros(1, "<u4") + END_OF_DOCUMENT]
                 ids = np.concatenate(parts)
                 sizes = np.array([len(a) + 1 for a in parts[::2]])
                 doc_ends = np.cumsum(sizes)

@@ -26,10 +26,10 @@ from .groups import cut_lineage
 
 # A host needs so many pages before its repeated text counts as template.
 LEAST_PAGES = 4
-# Tasks that share the classes of one host.
+# Tasks that share the classes and the pages of one host.
 SHARES = 16
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^<>"']++|"[^"]{0,4000}+"|'[^']{0,4000}+'|["'])*+)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
@@ -205,5 +205,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = pages.schema[id_column].dataType.simpleString()
-    return (source.join(deduced, "host", "left").select("id", "url", "html", "template")
+    # A host may have most of the pages, so they are dealt out, and each share gets the host's template.
+    dealt = source.withColumn("share", F.pmod(F.xxhash64("url", "html"), F.lit(SHARES)).cast("int"))
+    shared = deduced.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (dealt.join(shared, ["host", "share"], "left").select("id", "url", "html", "template")
             .mapInArrow(run, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_column, "url": url_column}))
