@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import (from_hundredths, minutes_hundredths,
@@ -22,7 +22,8 @@ VALIDITY_END_CLOSED = "closed"  # start instant <= midnight of valid_to
 VALIDITY_END_OPEN = "open"      # start instant < midnight of valid_to
 
 
-def _in_force(start_ts, valid_from, valid_to, validity_end: str):
+def in_force(start_ts: Column, valid_from: Column, valid_to: Column, validity_end: str) -> Column:
+    """Whether a version holds at a session's start."""
     day = F.to_date(start_ts)
     if validity_end == VALIDITY_END_DAY:
         return (valid_from <= day) & (day <= valid_to)
@@ -47,7 +48,7 @@ def attach_program_version(events: DataFrame, versions: DataFrame,
                         *[F.col(c).alias(f"_version_{c}") for c in extra_columns])
     start = events["start_time_ts"] if zone is None else F.convert_timezone(F.lit("UTC"), F.lit(zone), events["start_time_ts"])
     cond = ((events["content_id"] == v["_version_program"])
-            & _in_force(start, v["_version_valid_from"], v["_version_valid_to"],
+            & in_force(start, v["_version_valid_from"], v["_version_valid_to"],
                         validity_end))
     joined = events.join(v, cond, "left")
     renames = {"program_id": F.col("_version_program")}

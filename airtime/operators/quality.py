@@ -18,6 +18,7 @@ from airtime.functions.numbers import (from_hundredths, hundredths_of, minutes_h
 from airtime.functions.rules import (INVALID_TENANT, MISSING_END_TIME, NEGATIVE_DURATION,
                                      NO_SCHEDULE_MATCH, VALID_TENANTS)
 from airtime.functions.times import seconds_between
+from airtime.operators.enrichment import VALIDITY_END_DAY, in_force
 from airtime.session import stored
 
 MAX_INVALID_RATIO = 0.05
@@ -82,9 +83,8 @@ def _differs(stored_value: str, expected: Column) -> Column:
     return F.col(stored_value).isNotNull() & ~F.coalesce(F.col(stored_value) == expected, F.lit(False))
 
 
-def _outside_version() -> Column:
-    day = F.to_date("start_time_ts")
-    inside = (F.col("valid_from") <= day) & (day <= F.col("valid_to"))
+def _outside_version(validity_end: str = VALIDITY_END_DAY) -> Column:
+    inside = in_force(F.col("start_time_ts"), F.col("valid_from"), F.col("valid_to"), validity_end)
     return F.col("program_id").isNotNull() & ~F.coalesce(inside, F.lit(False))
 
 
@@ -137,9 +137,12 @@ def audit_schedule_match(validated: DataFrame, enriched: DataFrame) -> DataFrame
                     "validation_reason", "has_schedule_match"))
 
 
-def audit_scd2_window(enriched: DataFrame) -> DataFrame:
-    """Matched rows whose start day lies outside the attached version's validity."""
-    return (enriched.filter(_outside_version())
+def audit_scd2_window(enriched: DataFrame, validity_end: str = VALIDITY_END_DAY) -> DataFrame:
+    """Matched rows whose start day lies outside the attached version's validity.
+
+    ``validity_end`` says how the version's last day counts, as in the lookup that attached it.
+    """
+    return (enriched.filter(_outside_version(validity_end))
             .select(F.lit(AUDIT_NAMES["scd2_window"]).alias("test_name"), "event_id", "program_id",
                     "start_time_ts", "valid_from", "valid_to"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators.scd2 import TRACKED
 
-# Daily runs know what was extracted up to this hour of the next day.
+# Daily runs start at this hour and know what arrived up to then.
 RUN_HOUR = 3
 
 

@@ -55,13 +55,3 @@ def schedule_matched_event_ids(validated: DataFrame) -> DataFrame:
     return (validated.filter(F.col("has_schedule_match"))
             .select("event_id").distinct()
             .withColumn("has_schedule_match", F.lit(True)))
-
-
-def linear_events(events: DataFrame) -> DataFrame:
-    """Records whose type is exactly ``linear`` (case-sensitive)."""
-    return events.filter(F.col("event_type") == "linear")
-
-
-def fact_enriched_events(enriched_all: DataFrame) -> DataFrame:
-    """Enriched records with no failure reasons: the fact table."""
-    return enriched_all.filter(F.size("validation_reasons") == 0)

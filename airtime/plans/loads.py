@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators import quality, staging
 from airtime.operators.enrichment import enriched_valid_events
+from airtime.operators.restatement import RUN_HOUR
 from airtime.operators.validation import validate_events
 from airtime.plans import inputs
 from airtime.plans.daily import ENRICHED_STORED
@@ -14,9 +15,6 @@ from airtime.session import work_dir
 from airtime.sources import tables
 from airtime.sources.load_store import LoadStore
 
-# Daily runs start at this hour and take what arrived up to then.
-RUN_HOUR = 3
-
 
 def run_date(received_at: Column | str) -> Column:
     """The day of the first daily run that starts at or after an arrival."""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from airtime.operators import deliveries as dl
 from airtime.operators import quality
+from airtime.operators.enrichment import VALIDITY_END_CLOSED, VALIDITY_END_OPEN
 from airtime.plans import catalog, daily
-from airtime.sources import summary_json
-from airtime.sources.tables import VIEWING_EVENTS
+from airtime.sources import sinks, summary_json
+from airtime.sources.tables import VIEWING_EVENTS, read_source_table
 from tests import sample
 
 T0 = dt.datetime(2025, 1, 15, 20)
@@ -141,3 +142,17 @@ def test_plans_stay_in_the_jvm_and_never_pair_everything(spark, sf_tiny, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, forbidden
+
+
+def test_a_published_result_is_read_by_name(spark):
+    result = sinks.publish(spark.createDataFrame([(1, "a", True)], "id int, name string, other boolean"), "published_result")
+    assert read_source_table(spark, "published_result", ["name", "id"]).collect() == result.select("name", "id").collect()
+    with pytest.raises(ValueError):
+        sinks.publish(result, "published_result", "file")
+
+
+def test_the_version_audit_follows_the_lookup(spark):
+    row = spark.createDataFrame([("e", "p")], "event_id string, program_id string").withColumns({
+        "start_time_ts": F.lit("2025-01-31 20:00:00").cast("timestamp_ntz"), "valid_from": F.lit("2025-01-01").cast("date"), "valid_to": F.lit("2025-01-31").cast("date")})
+    assert quality.audit_scd2_window(row).count() == 0
+    assert quality.audit_scd2_window(row, VALIDITY_END_CLOSED).count() == quality.audit_scd2_window(row, VALIDITY_END_OPEN).count() == 1

@@ -138,3 +138,12 @@ def test_dimension_versions_tile_time(spark, data_root, folder):
                                                 F.count_if(F.col("valid_to") == F.lit("9999-12-31").cast("date")).alias("o"))
     assert per_program.filter((F.col("c") != 1) | (F.col("o") != 1)).count() == 0
     assert dim.select("program_sk").distinct().count() == dim.count()
+
+
+def test_the_watermark_filter_gives_only_later_versions(spark):
+    early = [_snap("p1", 0, "A"), _snap("p2", 5, "X")]
+    late = [_snap("p1", 5, "B"), _snap("p1", 8, "C"), _snap("p3", 9, "Y"), _snap("p3", 3, "Z")]
+    existing, rebuilt = (scd2.build_dimension(_staged(spark, rows)) for rows in (early, early + late))
+    found = {(r["program_id"], (r["valid_from"] - D0).days) for r in scd2.incremental_delta(rebuilt, existing).collect()}
+    assert found == {("p1", 8), ("p3", 9)}
+    assert scd2.incremental_delta(rebuilt, existing.limit(0)).collect() == []
