@@ -197,6 +197,28 @@ def sessions_in_slots(sessions: DataFrame, schedule: DataFrame, end_inclusive: b
             .drop("_slot_tenant", "_slot_program", "_slot_start", "_slot_end"))
 
 
+def slots_during_sessions(sessions: DataFrame, schedule: DataFrame, bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
+    """Pairs of a session and each slot of its tenant and program that it overlaps, with ``slot_start`` and ``slot_end``.
+
+    Both sides are spread over the time buckets they touch and meet in the one
+    that holds the later start. Sessions and slots of over a month are joined
+    without buckets. What starts at or after its end overlaps nothing.
+    """
+    starts, ends = ("start_time_ts", "slot_start"), ("end_time_ts", "slot_end")
+    slots = schedule.select("schedule_id", F.col("tenant").alias("_slot_tenant"), F.col("program_id").alias("_slot_program"),
+                            F.col("broadcast_start_ts").alias("slot_start"), F.col("broadcast_end_ts").alias("slot_end"))
+    sides = [df.filter(F.col(a) < F.col(b)) for df, a, b in zip((sessions, slots), starts, ends)]
+    long = [df.filter(_is_long(F.col(a), F.col(b))) for df, a, b in zip(sides, starts, ends)]
+    short = [df.filter(~_is_long(F.col(a), F.col(b))) for df, a, b in zip(sides, starts, ends)]
+    spread = [df.withColumn(c, _bucket_range(F.col(a), F.col(b), bucket_seconds)) for df, a, b, c in zip(short, starts, ends, ("_bucket", "_slot_bucket"))]
+    overlap = ((F.col("tenant") == F.col("_slot_tenant")) & (F.col("content_id") == F.col("_slot_program"))
+               & (F.col("start_time_ts") < F.col("slot_end")) & (F.col("slot_start") < F.col("end_time_ts")))
+    meet = (F.col("_bucket") == F.col("_slot_bucket")) & (F.col("_bucket") == time_bucket(F.greatest(*starts), bucket_seconds))
+    return (spread[0].join(spread[1], overlap & meet).drop("_bucket", "_slot_bucket")
+            .unionByName(sides[0].join(long[1], overlap)).unionByName(long[0].join(short[1], overlap))
+            .drop("_slot_tenant", "_slot_program"))
+
+
 def schedule_overlap_pairs(schedule: DataFrame,
                            severe_minutes: float = SEVERE_OVERLAP_MINUTES) -> DataFrame:
     """Pairs of slots colliding on one tenant and channel, with the overlap measured.

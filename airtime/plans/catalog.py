@@ -13,6 +13,7 @@ QUERIES = {
     "staged_broadcast_schedule_utc": events.staged_broadcast_schedule_utc,
     "staged_program_snapshots": events.staged_program_snapshots,
     "validated_events": events.validated_events,
+    "current_validated_events": events.current_validated_events,
     "schedule_matched_event_ids": events.schedule_matched_event_ids,
     "enriched_valid_events": events.enriched_valid_events,
     "enrich_all_events": events.enrich_all_events,
@@ -34,6 +35,9 @@ QUERIES = {
     "peak_concurrent_viewing": reports.peak_concurrent_viewing,
     "timeshift_viewing": reports.timeshift_viewing,
     "program_co_viewing": reports.program_co_viewing,
+    "viewer_recommendations": reports.viewer_recommendations,
+    "audience_flow": reports.audience_flow,
+    "airing_ratings": reports.airing_ratings,
     "late_arrival_report": reports.late_arrival_report,
     "approx_distinct_viewers_by_program": reports.approx_distinct_viewers_by_program,
     "approx_daily_viewers_by_tenant": reports.approx_daily_viewers_by_tenant,

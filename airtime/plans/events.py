@@ -54,6 +54,11 @@ def validated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.validated(spark, data_dir)
 
 
+def current_validated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of every viewing session with its reasons and verdict."""
+    return inputs.current_validated(spark, data_dir)
+
+
 def schedule_matched_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that started inside a slot of their program and tenant."""
     return val.schedule_matched_event_ids(inputs.validated(spark, data_dir))

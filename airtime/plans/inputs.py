@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators import staging
+from airtime.operators.deliveries import latest_delivery
 from airtime.operators.enrichment import enrich_all_events, enriched_valid_events
 from airtime.operators.validation import validate_events
 from airtime.session import stored
@@ -31,6 +32,12 @@ def validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_events(typed_events(spark, data_dir), typed_schedule(spark, data_dir))
 
 
+def current_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's latest delivery, judged."""
+    current = staging.typed_viewing_events(latest_delivery(tables.read_viewing_events(spark, data_dir)))
+    return validate_events(current, typed_schedule(spark, data_dir))
+
+
 def stored_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated records for jobs that read them several times."""
     return stored(validated(spark, data_dir), "validated")

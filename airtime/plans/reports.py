@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.operators import audience, staging
+from airtime.operators import audience, ratings
 from airtime.operators import reporting as rep
-from airtime.operators.deliveries import latest_delivery
 from airtime.operators.enrichment import enriched_valid_events
 from airtime.operators.intervals import sessions_in_slots
-from airtime.operators.validation import validate_events
 from airtime.plans import inputs
 from airtime.session import stored, work_dir
-from airtime.sources import sinks, tables
+from airtime.sources import sinks
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +145,7 @@ def weekly_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most valid sessions at one moment per tenant and day; each session counts by its latest delivery."""
-    current = staging.typed_viewing_events(latest_delivery(tables.read_viewing_events(spark, data_dir)))
-    judged = validate_events(current, inputs.typed_schedule(spark, data_dir))
-    return audience.peak_concurrent_sessions(judged.filter("is_valid"))
+    return audience.peak_concurrent_sessions(inputs.current_validated(spark, data_dir).filter("is_valid"))
 
 
 def timeshift_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +153,30 @@ def timeshift_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.timeshift_viewing(inputs.validated(spark, data_dir).filter("is_valid"), inputs.typed_schedule(spark, data_dir))
 
 
+def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's programs with valid viewing, stored because several steps read them."""
+    valid = inputs.validated(spark, data_dir).filter("is_valid")
+    return stored(valid.select("user_id", "content_id").distinct(), "audiences")
+
+
 def program_co_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each program the ten others with the most similar audiences."""
-    valid = inputs.validated(spark, data_dir).filter("is_valid")
-    return audience.program_co_viewing(stored(valid.select("user_id", "content_id").distinct(), "audiences"))
+    return audience.program_co_viewing(_audiences(spark, data_dir))
+
+
+def viewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each viewer up to ten unwatched programs that the audiences of theirs also watch."""
+    watched = _audiences(spark, data_dir)
+    return audience.viewer_recommendations(watched, audience.program_co_viewing(watched))
+
+
+def audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which program viewers turn to within half an hour of each program."""
+    return audience.audience_flow(inputs.current_validated(spark, data_dir).filter("is_valid"))
+
+
+def airing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average audience, viewers and audience share of every airing."""
+    sessions = stored(inputs.current_validated(spark, data_dir).filter("is_valid AND event_type = 'linear' AND start_time_ts < end_time_ts")
+                      .select("tenant", "content_id", "user_id", "start_time_ts", "end_time_ts"), "linear_sessions")
+    return ratings.airing_ratings(sessions, inputs.typed_schedule(spark, data_dir))
