@@ -63,6 +63,7 @@ QUERIES = {
     "channel_daily_airtime": schedule.channel_daily_airtime,
     "duplicate_event_report": deliveries.duplicate_event_report,
     "event_redelivery_merge": deliveries.event_redelivery_merge,
+    "quarantine_recovery": deliveries.quarantine_recovery,
     "program_version_integrity": deliveries.program_version_integrity,
     "daily_event_processing": daily.daily_event_processing,
     "incremental_event_load": loads.incremental_event_load,
@@ -77,6 +78,7 @@ QUERIES = {
     "dashboard_datasets": daily.dashboard_datasets,
     "models_fact_build": daily.models_fact_build,
     "models_top_programs": daily.models_top_programs,
+    "branch_reconciliation": daily.branch_reconciliation,
     "stream_event_validation": streams.stream_event_validation,
     "stream_event_dedup": streams.stream_event_dedup,
     "stream_current_sessions": streams.stream_current_sessions,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtime.operators import enrichment, quality, reporting, scd2, staging
+from airtime.operators import enrichment, quality, reconciliation, reporting, scd2, staging
 from airtime.options import DEFAULT, MODELS, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
 from airtime.operators.validation import VALIDATED_COLUMNS, apply_rules, validate_events
@@ -51,15 +51,17 @@ def run_event_processing(spark: SparkSession, data_dir: str, out: str, write_csv
     rows. The validated rows are written once, valid and quarantined ones in
     folders of their own; enrichment then reads the valid ones, so a lost
     executor recomputes from files, not from the raw inputs. Every output is
-    overwritten; the enriched set is partitioned by event date.
+    overwritten and, but for the summary, partitioned by event date. Viewers
+    whose data was erased from ``out`` are left out.
     """
     events, schedule, versions = load_inputs(spark, data_dir, options)
+    events = without_erased(events, out)
     paths = {k: f"{out}/{k}" for k in ("validated", "enriched", "summary", "validated_csv")}
     paths |= {k: f"{out}/validated/verdict={k}" for k in ("valid", "invalid")}
 
     judged = validate_events(events, schedule, options.rules(), options.slot_end_inclusive)
-    (judged.withColumn("verdict", F.when(F.col("is_valid"), "valid").otherwise("invalid"))
-     .write.mode("overwrite").partitionBy("verdict").parquet(paths["validated"]))
+    sinks.write_parquet(judged.withColumns({"verdict": F.when(F.col("is_valid"), "valid").otherwise("invalid"), "event_date": F.to_date("start_time_ts")}),
+                        paths["validated"], ["verdict", "event_date"])
     validated = read_validated(spark, paths["validated"])
     valid = validated.filter(F.col("verdict") == "valid")
     enriched = enrichment.enriched_valid_events(
@@ -92,11 +94,22 @@ ENRICHED_STORED = T.StructType(
 
 VALIDATED_STORED = T.StructType([f for f in ENRICHED_STORED if f.name in VALIDATED_COLUMNS] + [
     T.StructField("validation_reasons", T.ArrayType(T.StringType())), T.StructField("validation_reason", T.StringType()),
-    T.StructField("is_valid", T.BooleanType()), T.StructField("verdict", T.StringType())])
+    T.StructField("is_valid", T.BooleanType()), T.StructField("verdict", T.StringType()), T.StructField("event_date", T.DateType())])
+ERASED_VIEWERS = T.StructType([T.StructField("user_id", T.StringType())])
+
+
+def erased_viewers(spark: SparkSession, out: str) -> DataFrame:
+    """The viewers whose data must not be in the outputs in ``out``."""
+    return sinks.read_store(spark, f"{out}/erased_viewers", ERASED_VIEWERS)
+
+
+def without_erased(events: DataFrame, out: str) -> DataFrame:
+    """``events`` less those of viewers who were erased from ``out``."""
+    return events.join(erased_viewers(events.sparkSession, out), "user_id", "left_anti").select(events.columns)
 
 
 def read_validated(spark: SparkSession, path: str) -> DataFrame:
-    """The stored validated records, kept in folders by ``verdict``: ``valid`` or ``invalid``."""
+    """The stored validated records, kept in folders by ``verdict``, ``valid`` or ``invalid``, and event date."""
     return spark.read.schema(VALIDATED_STORED).parquet(path)
 
 
@@ -147,7 +160,7 @@ def rerun_event_date_partition(spark: SparkSession, data_dir: str, day: str | No
     # day need parsing, matching and enrichment; the exact date test follows.
     events = (tables.read_viewing_events(spark, data_dir)
               .filter(F.col("start_time").contains(str(day)[:10])))
-    validated = validate_events(staging.typed_viewing_events(events), inputs.typed_schedule(spark, data_dir))
+    validated = validate_events(staging.typed_viewing_events(without_erased(events, out)), inputs.typed_schedule(spark, data_dir))
     fresh = (enrichment.enriched_valid_events(validated.filter(F.to_date("start_time_ts") == day_col),
                                               inputs.typed_versions(spark, data_dir)))
     sinks.write_parquet(fresh, f"{target}/event_date={str(day)[:10]}")
@@ -284,6 +297,14 @@ def run_models(spark: SparkSession, data_dir: str, zone: str, output_dir: str |
     return paths
 
 
+def branch_reconciliation(spark: SparkSession, data_dir: str, zone: str = staging.DEFAULT_SOURCE_ZONE) -> DataFrame:
+    """Viewing records that this job and the SQL models keep, time or describe differently, per day and difference."""
+    models = MODELS.with_(source_zone=zone)
+    records = stored(reconciliation.judged_by_both(inputs.validated(spark, data_dir), models), "judged_by_both")
+    dimension = scd2.build_dimension(inputs.staged_snapshots(spark, data_dir), collapse=models.collapse_unchanged)
+    return reconciliation.branch_differences(records, inputs.typed_versions(spark, data_dir), dimension)
+
+
 def models_fact_build(spark: SparkSession, data_dir: str, zone: str = staging.DEFAULT_SOURCE_ZONE,
                       output_dir: str | None = None) -> DataFrame:
     """Run the SQL-models branch and return its fact table."""

@@ -79,7 +79,14 @@ class KeyedStore:
 
     def touched(self, rows: DataFrame) -> list[int]:
         """Buckets that ``rows`` fall in, at most as many as there are."""
-        return sorted(r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect())
+        return sorted(r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
+
+    def differing(self, rows: DataFrame) -> list[int]:
+        """Buckets that don't hold exactly ``rows``, by the number and hashes of both."""
+        both = self.rows().withColumn("_sign", F.lit(1)).unionByName(rows.select(*self.columns, F.lit(-1).alias("_sign")))
+        hashes = [F.xxhash64(F.lit(seed), *self.columns).cast("decimal(20,0)") * F.col("_sign") for seed in (1, 2)]
+        sums = both.groupBy(self.bucket().alias("bucket")).agg(F.sum("_sign").alias("rows"), *[F.sum(h).alias(f"hash_{k}") for k, h in enumerate(hashes)])
+        return sorted(r.bucket for r in sums.filter("rows <> 0 OR hash_0 <> 0 OR hash_1 <> 0").select("bucket").collect())
 
     def in_buckets(self, buckets: list[int]) -> DataFrame:
         """The stored rows of some buckets; no others are read."""
@@ -87,7 +94,7 @@ class KeyedStore:
 
     def replace(self, buckets: list[int], rows: DataFrame, mark=None) -> None:
         """Let ``rows`` be all that ``buckets`` hold."""
-        written = self.store.write(rows.select(*self.columns, self._bucket().alias("bucket")))
+        written = self.store.write(rows.select(*self.columns, self.bucket().alias("bucket")))
         load = written.select("load").first()
         self.version = (self.version or 0) + 1
         entries = [(b, load[0] if load else "", self.version, self.buckets, mark or self.mark) for b in buckets]
@@ -100,5 +107,6 @@ class KeyedStore:
         if buckets:
             self.replace(buckets, combine(self.in_buckets(buckets), rows))
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
+        """The bucket that a row belongs to."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
