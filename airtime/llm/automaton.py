@@ -125,7 +125,7 @@ class Automaton:
     accepting: int
     dead: int
 
-    def longest(self, data: bytes) -> int:
+    def longest(self, data: bytes | memoryview) -> int:
         """Length of the longest match at the start of ``data``; 0 if none."""
         state, steps, length = self.start, self.steps, 0
         for k, byte in enumerate(data, 1):

@@ -67,17 +67,19 @@ def scan(data: bytes, rules: tuple[Rule, ...], compiled) -> list[tuple[int, int,
             ends.append((at, state))
     done = [0] * len(rules)
     spans = []
+    # Parts of a view are not copied, however long the text is.
+    view = memoryview(data)
     for at, state in ends:
         reported = together.reports[state >> 8]
         for k, rule in enumerate(rules):
             if reported >> k & 1 and at > done[k]:
                 backwards, forwards, before = single[k]
-                length = backwards.longest(data[done[k]:at][::-1])
+                length = backwards.longest(view[done[k]:at][::-1])
                 if not length:
                     continue
                 start = at - length
-                done[k] = end = start + forwards.longest(data[start:])
-                if end - start - (before.longest(data[start:end]) if before else 0) >= rule.least:
+                done[k] = end = start + forwards.longest(view[start:])
+                if end - start - (before.longest(view[start:end]) if before else 0) >= rule.least:
                     spans.append((start, k, end))
     return sorted(spans)
 

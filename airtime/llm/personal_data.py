@@ -9,6 +9,7 @@ against the proposals that no strict format confirms.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,6 +69,21 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+class Finds:
+    """Strict finds, to be looked up by place. Those of one kind come by start and don't overlap."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.kinds = [([a for k, a, _ in spans if k == kind], [b for k, _, b in spans if k == kind]) for kind in range(len(KINDS))]
+
+    def touching(self, start: int, end: int) -> tuple[int, int] | None:
+        """The first find, by kind and start, that shares a character with ``start`` to ``end``."""
+        for starts, ends in self.kinds:
+            k = bisect_right(ends, start)
+            if k < len(ends) and starts[k] < end:
+                return starts[k], ends[k]
+        return None
+
+
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """Spans (kind, start, end) that may be personal data; they may overlap each other."""
     spans = []
@@ -107,7 +123,8 @@ def all_spans(text: str, model: Model) -> list[tuple[str, int, int]]:
     found = strict_spans(text)
     spans = [(KINDS[k], a, b) for k, a, b in found]
     if model.forest is not None:
-        rest = [p for p in proposals(text) if not any(a < p[2] and p[1] < b for _, a, b in found)]
+        finds = Finds(found)
+        rest = [p for p in proposals(text) if not finds.touching(p[1], p[2])]
         if rest:
             good = model.forest.probabilities(np.array([describe(text, *p) for p in rest], float)) >= model.threshold
             spans += [(MORE_KINDS[k], a, b) for (k, a, b), g in zip(rest, good) if g]
@@ -128,9 +145,9 @@ def fit(docs: DataFrame, text_column: str = "text", most: int = TRAINING_SPANS)
             for text in batch.column(0):
                 text = text.as_py() or ""
                 spans = proposals(text)
-                found = strict_spans(text) if spans else []
+                finds = Finds(strict_spans(text) if spans else [])
                 for kind, start, end in spans:
-                    sure = next(((a, b) for _, a, b in found if a < end and start < b), None)
+                    sure = finds.touching(start, end)
                     rows.append(describe(text, kind, start, end))
                     good.append(sure is not None)
                     if sure:
