@@ -4,10 +4,12 @@ Each byte is predicted bit by bit, along a prefix code in which frequent bytes
 take few bits. Contexts (the last two bytes, the last three, the word so far)
 each predict a bit from how often it was set after them in the training texts.
 Their log odds are added with weights, which are chosen by the bit's place in
-the code. The weights that a text starts with are learnt from the training
-texts; in each text they are refined every few bytes as it is read. What
-follows each context is counted for every context there is, in slices of their
-hashes, as are the words, whose frequencies give a plain score to compare with.
+the code. The weights that a text starts with are learnt from all bytes of the
+training texts; in each text they are refined every few bytes as it is read.
+What follows each context is counted for every context there is, in slices of
+their hashes. Word frequencies, which give a plain score to compare with, come
+from the same counts: a word occurs as often as white space or an end follows
+its letters.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .texts import LOWER, SPACE, chunks, mix, powers, prefix_hashes, utf8, word_hashes
+from .texts import LOWER, SPACE, chunks, mix, powers, prefix_hashes, utf8
 
 CONTEXTS = 3
 END = 255
@@ -32,19 +34,35 @@ END = 255
 STEP = 32
 RATE = 0.02
 GATES = 12
-# First weights are learnt from one in so many bytes of the training texts.
-LEARN_EVERY = 32
-# Words are looked up once for each stretch of text of about this size.
+# Contexts are looked up once for each stretch of text of about this size.
 STRETCH_BYTES = 4 << 20
 # Texts are worked on in parts of about this size, which bounds the memory of a task.
 PART_BYTES = 1 << 19
-# Words and contexts are counted in slices of their hashes, one for about so many texts.
+# Contexts are counted in slices of their hashes, one for about so many texts.
 SLICE_TEXTS = 2000
+# Set in a pair whose context is the beginning of a word, one letter at least.
+IN_WORD = np.uint64(256)
+PREVIOUS = np.uint64(0xC2B2AE3D27D4EB4F)
+STOPS = SPACE | (np.arange(256) == END)
+# Word contexts of the first letters of words.
+NO_LETTERS = mix(np.flatnonzero(STOPS).astype(np.uint64) * PREVIOUS) >> np.uint64(8)
+# A stored stretch is a row of several megabytes, so each is to be read alone.
+ROW_GROUPS = {"parquet.block.row.count.limit": 1, "compression": "none"}
 
 
-def flat(column: pa.ChunkedArray) -> np.ndarray:
-    """All values of a column of lists, end to end."""
-    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in column.chunks)]).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Numbers compressed, all their lowest bytes first."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """What ``pack`` was given."""
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(packed[8:], n * width, "zstd", asbytes=True), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +80,10 @@ def followed(data: np.ndarray) -> list[np.ndarray]:
     one, two, three = (wide[k:k + len(data)] for k in (2, 1, 0))
     two = np.where(one == END, np.uint32(END), two)
     three = np.where(two == END, np.uint32(END), three)
-    stops = SPACE[data] | (data == END)
+    stops = STOPS[data]
     start = np.maximum.accumulate(np.where(np.concatenate(([True], stops[:-1])), np.arange(len(data)), 0))
     sums, (_, down) = prefix_hashes(data), powers(len(data))
-    word = mix((sums[:-1] - sums[start]) * down[start] + one * np.uint64(0xC2B2AE3D27D4EB4F))
+    word = mix((sums[:-1] - sums[start]) * down[start] + one * PREVIOUS)
     pair = two << np.uint32(16) | one << np.uint32(8) | data
     return [pair, three << np.uint32(24) | pair, word & ~np.uint64(255) | data]
 
@@ -80,7 +98,9 @@ def distinct(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray,
         coded = pa.array(np.concatenate([f[kind] for f in found])).dictionary_encode()
         pairs = coded.dictionary.to_numpy().astype(np.uint64)
         places.append(coded.indices.to_numpy() + np.int32(sum(map(len, values))))
-        values.append(mix((pairs >> np.uint64(8)) + np.uint64(kind << 60)) & ~np.uint64(255) | pairs & np.uint64(255))
+        context, byte = pairs >> np.uint64(8), pairs & np.uint64(255)
+        in_word = IN_WORD * (~np.isin(context, NO_LETTERS) if kind == CONTEXTS - 1 else np.uint64(0))
+        values.append(mix(context + np.uint64(kind << 60)) & ~np.uint64(511) | in_word | byte)
     pairs = np.concatenate(values)
     order = np.argsort(pairs)
     rank = np.empty(len(order), np.int32)
@@ -102,6 +122,11 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([int(b.ljust(64, "0"), 2) for b in bits], np.uint64), np.array([len(b) for b in bits])
 
 
+def ends_word(pairs: np.ndarray) -> np.ndarray:
+    """Whether a pair is that of a whole word and what follows it."""
+    return STOPS[(pairs & np.uint64(255)).astype(np.int64)] & (pairs & IN_WORD > 0)
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size, end to end."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
@@ -133,19 +158,20 @@ def log_odds(paths: np.ndarray, own: int = 0) -> np.ndarray:
     return np.log((np.maximum(on - own, 0) + 0.3) / (np.maximum(paths - on, 0) + 0.3)).astype(np.float32)
 
 
-def learn_weights(inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+def learn_weights(inputs: np.ndarray, gate: np.ndarray, times: np.ndarray | int = 1) -> np.ndarray:
     """For each gate, the curvature of the loss at its best weights, and its product with them.
 
+    Each bit counts as often as ``times`` says.
     Sums of these over several sets of texts give the best weights for all.
     """
-    out = np.zeros((GATES, CONTEXTS, CONTEXTS + 1))
+    out, times = np.zeros((GATES, CONTEXTS, CONTEXTS + 1)), np.broadcast_to(times, gate.shape)
     for g in range(GATES):
-        x = inputs[:, gate == g]
+        x, n = inputs[:, gate == g], times[gate == g]
         weights = np.full(CONTEXTS, 1 / CONTEXTS)
         for _ in range(6):
             wrong = 1 / (1 + np.exp(np.clip(sum(np.float32(w) * i for w, i in zip(weights, x)), -20, 20)))
-            curve = (x * (wrong * (1 - wrong)) @ x.T).astype(float)
-            weights = weights + np.linalg.solve(curve + np.eye(CONTEXTS), x @ wrong - (weights - 1 / CONTEXTS))
+            curve = np.einsum("ik,jk->ij", x * (n * wrong * (1 - wrong)), x).astype(float)
+            weights = weights + np.linalg.solve(curve + np.eye(CONTEXTS), np.einsum("ik,k->i", x, n * wrong) - (weights - 1 / CONTEXTS))
         out[g] = np.column_stack([curve, curve @ weights])
     return out
 
@@ -165,10 +191,10 @@ def mixed_scores(data: np.ndarray, offsets: np.ndarray, starts: list[np.ndarray]
     count = np.minimum(size[texts[row]] - step * STEP, STEP)
     at = spans(offsets[texts[row]] + step * STEP, count)
     bits = lengths[data[at]]
-    byte = np.repeat(np.arange(len(at)), bits)
-    depth = np.arange(len(byte)) - (np.cumsum(bits) - bits)[byte]
-    text = np.repeat(row, count)[byte]
-    group = text * GATES + np.minimum(depth, GATES - 1)
+    byte = np.repeat(np.arange(len(at), dtype=np.int32), bits)
+    depth = np.arange(len(byte), dtype=np.int32) - (np.cumsum(bits) - bits).astype(np.int32)[byte]
+    text = np.repeat(row.astype(np.int32), count)[byte]
+    group = text * np.int32(GATES) + np.minimum(depth, np.int32(GATES - 1))
     inputs = [odds[s[at][byte] + depth] for s in starts]
     ends = np.cumsum(np.add.reduceat(np.add.reduceat(bits, np.cumsum(count) - count), np.cumsum(active) - active))
     weights = [np.tile(first[:, k].astype(np.float32), len(texts)) for k in range(CONTEXTS)]
@@ -199,133 +225,136 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     ids stay apart; other columns are not read. Without training texts all
     words are unknown and all bytes alike.
     """
-    kind = docs.schema[id_column].dataType
-
+    kind = docs.schema[id_column].dataType.simpleString()
     slices = max(8, -(-docs.count() // SLICE_TEXTS))
 
-    def slice_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct words of each stretch of texts, by slice of their hashes, with their count in training texts and the texts that have them.
-
-        Pairs of a context and its next byte follow in slices of their own; the stretch's texts and the counts of their bytes go with slice -1,
-        and the bytes from which first weights are learnt with slice -2.
-        """
-        columns = ["stretch", "slice", "words", "n", "sizes", "rows", "texts"]
+        """Stretches of texts, compressed, and how often their training texts have each byte."""
         stretch = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in chunks(batch.column(1), STRETCH_BYTES):
                 part = batch.slice(first, len(texts))
-                found = [word_hashes(t) for _, t in chunks(texts, PART_BYTES)]
-                hashes = np.concatenate([h for h, _ in found])
-                starts = np.cumsum(np.concatenate([[0], *(np.diff(s) for _, s in found)]))
-                row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(starts))
-                # Slices are ranges of hashes, so that sorted words lie in them one after another.
-                order = np.argsort(hashes, kind="stable")
-                hashes, row = hashes[order], row[order]
-                cuts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, np.int64)
-                ends = np.append(cuts, len(hashes))
                 train = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-                counts = np.diff(np.concatenate(([0], np.cumsum(train[row])))[ends])
-                pairs, places, data, offsets = distinct(texts)
-                learnt = np.repeat(train, np.diff(offsets))
-                follows = sum(np.bincount(p[learnt], minlength=len(pairs)) for p in places)
-                seen = np.bincount(data[learnt], minlength=256)
-                about = pa.StructArray.from_arrays([part.column(0), pa.array(train), pa.array(np.diff(starts) + 1), texts], names=["id", "learnt", "n_tokens", "text"])
-                number = slice_of(hashes[cuts])
-                held, begin = np.unique(number, return_index=True)
-                borders = np.append(begin, len(cuts)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(borders), pa.array(v)) for v in (hashes[cuts].view(np.int64), counts.astype(np.int64), np.diff(ends).astype(np.int32))]
-                rows = pa.ListArray.from_arrays(pa.array(ends[borders].astype(np.int32)), pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), stretch)), pa.array(held), *lists, rows, pa.nulls(len(held), pa.list_(about.type))], names=columns)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([stretch]), pa.array([-1]), *(pa.array([v], k) for v, k in (([], pa.list_(pa.int64())), (seen, pa.list_(pa.int64())), ([], pa.list_(pa.int32())), ([], pa.list_(pa.int32())))),
-                     pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), about)], names=columns)
-                sample = np.flatnonzero(learnt)[::LEARN_EVERY]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([stretch]), pa.array([-2]), *[pa.nulls(1, pa.list_(pa.int64()))] * 2,
-                     pa.array([(pairs & np.uint64(255)).astype(np.int32)], pa.list_(pa.int32())), pa.array([np.concatenate([p[sample] for p in places])], pa.list_(pa.int32())), pa.nulls(1, pa.list_(about.type))], names=columns)
-                held, begin = np.unique(slice_of(pairs), return_index=True)
-                borders = pa.array(np.append(begin, len(pairs)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(held), stretch)), pa.array(held + slices), *(pa.ListArray.from_arrays(borders, pa.array(v)) for v in (pairs.view(np.int64), follows)),
-                     *(pa.nulls(len(held), pa.list_(k)) for k in (pa.int32(), pa.int32(), about.type))], names=columns)
+                data, offsets = utf8(texts)
+                seen = np.bincount(LOWER[data[np.repeat(train, np.diff(offsets))]], minlength=256)
+                seen[END] = train.sum()
+                about = pa.StructArray.from_arrays([part.column(0), pa.array(train), pa.array(np.diff(offsets))], names=["id", "learnt", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array([stretch]), pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), about),
+                                                  pa.array([pack(data)], pa.binary()), pa.array([seen], pa.list_(pa.int64()))], names=["stretch", "about", "texts", "seen"])
                 stretch += 1
 
-    def count_words(group: pa.Table) -> pa.Table:
-        """For each word of one slice its count in all stretches; the slice's sums go with its first row."""
-        words, n = (flat(group[c]) for c in ("words", "n"))
-        values, place = np.unique(words, return_inverse=True)
-        total = np.bincount(place, n, len(values)).astype(np.int64)
-        sizes = pc.list_value_length(group["words"]).to_numpy()
-        first = np.arange(len(sizes)) == 0
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(total[place]))
-        return pa.Table.from_arrays([group["stretch"], group["slice"], lists, pa.array(first * total.sum()), pa.array(first * (total > 0).sum())], names=["stretch", "slice", "totals", "tokens", "different"])
-
-    def count_followers(group: pa.Table) -> pa.Table:
-        """For each pair of one slice the counts along its byte's code, over all stretches."""
-        values, place = np.unique(flat(group["words"]).view(np.uint64), return_inverse=True)
-        paths, starts = path_counts(values, np.bincount(place, flat(group["n"]), len(values)), code, lengths)
-        sizes = np.diff(starts)[place]
-        borders = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(pc.list_value_length(group["words"]).to_numpy())))]
-        return pa.Table.from_arrays([group["stretch"], group["slice"], pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(paths[spans(starts[place], sizes)]))], names=["stretch", "slice", "totals"])
-
-    def learn_first(words: pa.Table, followers: pa.Table) -> pa.Table:
-        """What one stretch says of the first weights. A byte's own occurrence does not count towards its prediction."""
-        byte, at = flat(words["sizes"]), flat(words["rows"]).reshape(CONTEXTS, -1)
-        starts, bits = np.cumsum(lengths[byte] + 1) - lengths[byte] - 1, lengths[byte[at[0]]]
-        depth, odds = spans(np.zeros(len(bits), np.int64), bits), log_odds(flat(followers.sort_by("slice")["totals"]), own=1)
-        sums = learn_weights(np.array([odds[np.repeat(starts[a], bits) + depth] for a in at]), np.minimum(depth, GATES - 1)).ravel()
-        return pa.table({"place": np.arange(len(sums)), "value": sums})
-
-    def add_up(words: pa.Table, totals: pa.Table) -> pa.Table:
-        """Scores of one stretch of texts."""
-        about = words.filter(pc.equal(words["slice"], -1))["texts"].combine_chunks().flatten()
-        pairs, places, data, offsets = distinct(about.field("text"))
-        sizes = lengths[(pairs & np.uint64(255)).astype(np.int64)] + 1
-        starts = [(np.cumsum(sizes) - sizes)[p] for p in places]
-        paths = flat(totals.filter(pc.greater_equal(totals["slice"], slices)).sort_by("slice")["totals"])
-        odds, score, n_bytes = log_odds(paths), [], pc.binary_length(about.field("text")).cast(pa.int64())
-        for row, texts in chunks(about.field("text"), PART_BYTES):
-            borders = offsets[row:row + len(texts) + 1]
-            part = slice(borders[0], borders[-1])
-            score.append(mixed_scores(data[part], borders - borders[0], [s[part] for s in starts], odds, lengths, first) / np.log(10))
-        about = [about.field(k) for k in ("id", "learnt", "n_tokens")] + [pa.array(np.concatenate(score)), n_bytes]
-        words, totals = words.filter(pc.greater_equal(words["slice"], 0)).sort_by("slice"), totals.filter(pc.less(totals["slice"], slices)).sort_by("slice")
-        count, size, row = flat(totals["totals"]), flat(words["sizes"]), flat(words["rows"])
-        sums = np.bincount(row, np.repeat(np.log10(count + 1.0), size), len(about[0])).astype(float)
-        known = np.bincount(row, np.repeat(count > 0, size), len(about[0])).astype(np.int64)
-        return pa.Table.from_arrays([*about, pa.array(sums), pa.array(known)], names=["id", "learnt", "n_tokens", "score", "bytes", "sums", "known"])
-
-    texts = f"array<struct<id:{kind.simpleString()},learnt:boolean,n_tokens:long,text:string>>"
+    def restored(row: dict) -> tuple[pa.StructArray, pa.Array]:
+        """What is known of the texts of a stored stretch, and the texts."""
+        about = row["about"].values
+        offsets = np.concatenate(([0], np.cumsum(about.field("bytes").to_numpy()))).astype(np.int32)
+        return about, pa.StringArray.from_buffers(len(about), pa.py_buffer(offsets), pa.py_buffer(unpack(row["texts"].as_py(), np.uint8)))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (dict(zip(batch.schema.names, (c[k] for c in batch.columns))) for batch in batches for k in range(len(batch)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different pairs of a context and its next byte in each stretch, by slice of their hashes, with their count in training texts."""
+        for row in rows(batches):
+            about, texts = restored(row)
+            pairs, places, _, offsets = distinct(texts)
+            learnt = np.repeat(about.field("learnt").to_numpy(zero_copy_only=False), np.diff(offsets))
+            follows = sum(np.bincount(p[learnt], minlength=len(pairs)) for p in places).astype(np.int32)
+            # Slices are ranges of hashes, so that sorted pairs lie in them one after another.
+            number = ((pairs >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            held, begin = np.unique(number, return_index=True)
+            parts = [slice(a, b) for a, b in zip(begin, [*begin[1:], len(pairs)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(held), row["stretch"].as_py())), pa.array(held), pa.array([pack(np.diff(pairs[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                 pa.array([pack(follows[p]) for p in parts], pa.binary())], names=["stretch", "slice", "pairs", "n"])
+
+    def count(group: pa.Table) -> pa.Table:
+        """For each pair of one slice the counts along its byte's code over all stretches, and for each that ends a word the word's count.
+
+        The slice's numbers of words and of different ones go with its first row.
+        """
+        found = [np.cumsum(unpack(p, np.uint64)) for p in group["pairs"].to_pylist()]
+        values, place = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(place, np.concatenate([unpack(p, np.int32) for p in group["n"].to_pylist()]), len(values)).astype(np.int64)
+        paths, starts = path_counts(values, n, code, lengths)
+        ends = ends_word(values)
+        _, word = np.unique(values[ends] >> np.uint64(8), return_inverse=True)
+        total, count_of = np.bincount(word, n[ends]).astype(np.int64), np.zeros(len(values), np.int32)
+        count_of[ends] = total[word]
+        here = np.split(place, np.cumsum([len(f) for f in found])[:-1])
+        first = np.arange(len(found)) == 0
+        return pa.Table.from_arrays(
+            [group["stretch"], group["slice"], pa.array([pack(paths[spans(starts[p], np.diff(starts)[p])].astype(np.int32)) for p in here], pa.binary()),
+             pa.array([pack(count_of[p[ends[p]]]) for p in here], pa.binary()), pa.array(first * total.sum()), pa.array(first * (total > 0).sum())],
+            names=["stretch", "slice", "paths", "words", "tokens", "different"])
+
+    def bring(stretch: pa.Table, counts: pa.Table) -> pa.Table:
+        """A stretch with all counts that its texts need, and what its training texts say of the first weights.
+
+        A byte's own occurrence does not count towards its prediction. Bytes with the same contexts are worked on as one.
+        """
+        counts = counts.sort_by("slice")
+        paths, words = (np.concatenate([unpack(p, np.int32) for p in counts[c].to_pylist()]) for c in ("paths", "words"))
+        about, texts = restored({c: stretch[c][0] for c in ("about", "texts")})
+        pairs, places, _, offsets = distinct(texts)
+        learnt = np.repeat(about.field("learnt").to_numpy(zero_copy_only=False), np.diff(offsets))
+        # The shortest context follows from the next one.
+        alike = pa.array(places[1][learnt].astype(np.int64) << 32 | places[2][learnt]).dictionary_encode()
+        one = np.zeros(len(alike.dictionary), np.int64)
+        one[alike.indices.to_numpy()] = np.flatnonzero(learnt)
+        size = lengths[(pairs & np.uint64(255)).astype(np.int64)] + 1
+        starts, bits = np.cumsum(size) - size, size[places[0][one]] - 1
+        depth, odds = spans(np.zeros(len(bits), np.int64), bits), log_odds(paths, own=1)
+        times = np.repeat(np.bincount(alike.indices.to_numpy(), minlength=len(one)), bits).astype(np.float32)
+        sums = learn_weights(np.array([odds[np.repeat(starts[p[one]], bits) + depth] for p in places]), np.minimum(depth, GATES - 1), times)
+        return pa.Table.from_arrays(
+            [stretch["about"], stretch["texts"], pa.array([pack(paths)], pa.binary()), pa.array([pack(words)], pa.binary()), pa.array([sums.ravel()], pa.list_(pa.float64())),
+             pa.array([sum(counts["tokens"].to_pylist())]), pa.array([sum(counts["different"].to_pylist())])],
+            names=["about", "texts", "paths", "words", "sums", "tokens", "different"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores of the texts of each stretch."""
+        for row in rows(batches):
+            about, texts = restored(row)
+            pairs, places, data, offsets = distinct(texts)
+            size = lengths[(pairs & np.uint64(255)).astype(np.int64)] + 1
+            starts, odds = (np.cumsum(size) - size).astype(np.int32), log_odds(unpack(row["paths"].as_py(), np.int32))
+            mixed = []
+            for k, part in chunks(texts, PART_BYTES):
+                borders = offsets[k:k + len(part) + 1]
+                here = slice(borders[0], borders[-1])
+                mixed.append(mixed_scores(data[here], borders - borders[0], [starts[p[here]] for p in places], odds, lengths, first) / np.log(10))
+            ends = ends_word(pairs)
+            count_of = np.zeros(len(pairs), np.int64)
+            count_of[ends] = unpack(row["words"].as_py(), np.int32)
+            at = np.flatnonzero(ends[places[2]])
+            times, text = count_of[places[2][at]], np.searchsorted(offsets, at, "right") - 1
+            n, known = (np.bincount(t, minlength=len(texts)) for t in (text, text[times > 0]))
+            yield pa.RecordBatch.from_arrays(
+                [*(about.field(c) for c in ("id", "learnt", "bytes")), pa.array(n + 1), pa.array(known), pa.array(np.bincount(text, np.log10(times + 1.0), len(texts)).astype(float)),
+                 pa.array(np.concatenate(mixed))], names=["id", "learnt", "bytes", "n_tokens", "known", "sums", "score"])
+
+    about = f"about array<struct<id:{kind},learnt:boolean,bytes:long>>, texts binary"
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "language-model", uuid4().hex)
-    (docs.select(id_column, text_column, F.coalesce(learn, F.lit(False)))
-     .mapInArrow(read, f"stretch long, slice long, words array<long>, n array<long>, sizes array<int>, rows array<int>, texts {texts}").write.parquet(f"{folder}/words"))
-    found = spark.read.parquet(f"{folder}/words")
-    seen = found.where("slice = -1").select(F.posexplode("n")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    docs.select(id_column, text_column, F.coalesce(learn, F.lit(False))).mapInArrow(read, f"stretch long, {about}, seen array<long>").write.options(**ROW_GROUPS).parquet(f"{folder}/texts")
+    stretches = spark.read.parquet(f"{folder}/texts")
     counts = np.zeros(256, np.int64)
-    for r in seen:
+    for r in stretches.select(F.posexplode("seen")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         counts[r["pos"]] = r["n"]
     ends, (code, lengths) = int(counts[END]), prefix_code(counts)
-    (found.where(F.col("slice").between(0, slices - 1)).select("stretch", "slice", "words", "n").groupBy("slice")
-     .applyInArrow(count_words, "stretch long, slice long, totals array<long>, tokens long, different long").write.parquet(f"{folder}/totals"))
-    (found.where(F.col("slice") >= slices).select("stretch", "slice", "words", "n").groupBy("slice")
-     .applyInArrow(count_followers, "stretch long, slice long, totals array<long>").write.parquet(f"{folder}/followers"))
-    totals, followers = spark.read.parquet(f"{folder}/totals"), spark.read.parquet(f"{folder}/followers")
-    tokens, different = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+    followers = (stretches.select("stretch", "about", "texts").mapInArrow(deal, "stretch long, slice long, pairs binary, n binary").groupBy("slice")
+                 .applyInArrow(count, "stretch long, slice long, paths binary, words binary, tokens long, different long"))
+    (stretches.select("stretch", "about", "texts").groupBy("stretch").cogroup(followers.groupBy("stretch"))
+     .applyInArrow(bring, f"{about}, paths binary, words binary, sums array<double>, tokens long, different long").write.options(**ROW_GROUPS).parquet(f"{folder}/counted"))
+    counted = spark.read.parquet(f"{folder}/counted")
+    tokens, different = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
     tokens, different = tokens + ends, different + (ends > 0)
-    learnt = (found.where("slice = -2").select("stretch", "sizes", "rows").groupBy("stretch").cogroup(followers.groupBy("stretch"))
-              .applyInArrow(learn_first, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect())
     sums = np.zeros(GATES * CONTEXTS * (CONTEXTS + 1))
-    for r in learnt:
-        sums[r["place"]] = r["value"]
+    for r in counted.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("value")).collect():
+        sums[r["pos"]] = r["value"]
     sums = sums.reshape(GATES, CONTEXTS, CONTEXTS + 1)
     # Gates without evidence keep equal weights.
     first = np.array([np.linalg.solve(g[:, :CONTEXTS] + np.eye(CONTEXTS), g[:, CONTEXTS] + 1 / CONTEXTS) for g in sums])
-    scored = (found.where(F.col("slice").between(-1, slices - 1)).select("stretch", "slice", "sizes", "rows", "texts").groupBy("stretch")
-              .cogroup(totals.select("stretch", "slice", "totals").unionByName(followers).groupBy("stretch"))
-              .applyInArrow(add_up, f"id {kind.simpleString()}, learnt boolean, n_tokens long, score double, bytes long, sums double, known long"))
+    scored = counted.select("about", "texts", "paths", "words").mapInArrow(score, f"id {kind}, learnt boolean, bytes long, n_tokens long, known long, sums double, score double")
     return scored.select(
         F.col("id").alias(id_column), "learnt", "n_tokens", (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("sums") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(tokens + different + 1))).alias("base_score"),
