@@ -94,3 +94,13 @@ def test_hourly_minutes_and_monitor(spark, arrivals):
     mon = sv.invalid_ratio_result(spark, str(tmp / "m"))
     assert mon.agg(F.sum("total_events")).first()[0] == len(rows) + 1
     assert mon.filter(F.col("alert")).count() == mon.filter(F.col("invalid_events") > 0).count()
+
+
+def test_seen_sessions_are_kept_on_disk(spark, arrivals):
+    """State files of a store that holds all its rows in memory end in .delta or .snapshot."""
+    _, source, tmp = arrivals
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    sv.dedup_stream(sv.viewing_stream(spark, source, 1), str(tmp / "first"), str(tmp / "state"), state_partitions=2)
+    kinds = {f.suffix for f in (tmp / "state" / "state").rglob("*.*") if not f.name.startswith(".")}
+    assert ".changelog" in kinds and not kinds & {".delta", ".snapshot"}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
