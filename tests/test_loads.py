@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airtime.errors import PipelineError
+from airtime.operators import audience
 from airtime.operators.audience import peak_concurrent_sessions, program_co_viewing
 from airtime.operators.quality import QualityCheckFailed
 from airtime.operators.scd2 import build_dimension, upsert_by_key
@@ -152,3 +153,10 @@ def test_new_snapshots_are_loaded_into_the_stored_dimension(spark, sf_tiny, tmp_
     before = files(f"{store}/dimension/rows")
     load_snapshots(staged, store)
     assert files(f"{store}/dimension/rows") == before
+
+
+def test_popular_programs_count_in_parts(spark, monkeypatch):
+    valid = spark.createDataFrame([(f"u{u}", f"p{p}") for u in range(30) for p in range(9) if (u * p + u) % 4], "user_id string, content_id string")
+    whole = normalized(program_co_viewing(valid, 4).collect())
+    monkeypatch.setattr(audience, "PART_VIEWERS", 5)
+    assert len(whole) > 20 and normalized(program_co_viewing(valid, 4).collect()) == whole
