@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtime.errors import PipelineError
 from airtime.operators import audience
-from airtime.operators.audience import peak_concurrent_sessions, program_co_viewing
+from airtime.operators.audience import peak_concurrent_sessions, program_co_viewing, viewer_recommendations
 from airtime.operators.quality import QualityCheckFailed
 from airtime.operators.scd2 import build_dimension, upsert_by_key
 from airtime.plans import daily, inputs, loads
@@ -160,3 +160,13 @@ def test_popular_programs_count_in_parts(spark, monkeypatch):
     whole = normalized(program_co_viewing(valid, 4).collect())
     monkeypatch.setattr(audience, "PART_VIEWERS", 5)
     assert len(whole) > 20 and normalized(program_co_viewing(valid, 4).collect()) == whole
+
+
+def test_recommendations_of_a_viewer_are_sent_once(spark, capsys):
+    """One exchange finds each viewer's different programs, one brings what is related to them."""
+    watched = spark.createDataFrame([("u", "a"), ("v", "a"), ("v", "b")], "user_id string, content_id string")
+    related = spark.createDataFrame([("a", "b", 0.5), ("b", "a", 0.5)], "content_id string, related_content_id string, similarity double")
+    found = viewer_recommendations(watched, related)
+    found.explain()
+    assert capsys.readouterr().out.count("hashpartitioning(user_id") == 2
+    assert [tuple(r) for r in found.collect()] == [("u", 1, "b", 0.5)]
