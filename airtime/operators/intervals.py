@@ -134,8 +134,24 @@ def _inside(point: Column, start: Column, end: Column, end_inclusive: bool) -> C
     return (start <= point) & ((point <= end) if end_inclusive else (point < end))
 
 
+def _with_latest_range(keyed: DataFrame, index: DataFrame, end_inclusive: bool) -> DataFrame:
+    """``keyed`` with ``_slot_start``, the start of the range of ``index`` that holds a record's start, else NULL.
+
+    Records and ranges are sorted together, so the latest range that began is
+    the only one that can hold a record. Each task gets a stretch of time.
+    """
+    ranges = index.select(F.col("_slot_tenant").alias("tenant"), F.col("_slot_program").alias("content_id"), F.col("_slot_bucket").alias("_event_bucket"),
+                          F.col("_slot_start").alias("start_time_ts"), F.struct("_slot_start", "_slot_end").alias("_range"))
+    key = ["_event_bucket", "tenant", "content_id"]
+    both = keyed.withColumn("_is_event", F.lit(True)).unionByName(ranges.withColumn("_is_event", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*key).orderBy("start_time_ts", "_is_event").rowsBetween(Window.unboundedPreceding, 0)
+    latest = both.repartitionByRange(*key).withColumn("_range", F.last("_range", ignorenulls=True).over(so_far)).filter("_is_event")
+    held = _inside(F.col("start_time_ts"), F.col("_range._slot_start"), F.col("_range._slot_end"), end_inclusive)
+    return latest.withColumn("_slot_start", F.when(held, F.col("_range._slot_start"))).drop("_range", "_is_event")
+
+
 def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive: bool = False,
-                          bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int = MATCH_BUCKET_SECONDS, by_time: bool = False) -> DataFrame:
     """Add ``has_schedule_match`` to typed viewing records, one flag per row.
 
     True when the record is ``linear`` and a slot of the same tenant and
@@ -145,6 +161,9 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
     repeated nor lost. Ranges of over a month, few per program, are joined
     without the bucket. Adaptive execution picks the joins by the measured size
     of the ranges and leaves out the second where there are no long ones.
+
+    With ``by_time`` each task returns records of a stretch of time, so that
+    they can be stored by day without moving them again. Streams can't do that.
     """
     cover = slot_coverage(schedule, end_inclusive)
     is_long = _is_long(F.col("cover_start"), F.col("cover_end"))
@@ -161,7 +180,7 @@ def flag_schedule_matches(events: DataFrame, schedule: DataFrame, end_inclusive:
             & (keyed["content_id"] == index["_slot_program"])
             & (keyed["_event_bucket"] == index["_slot_bucket"])
             & _inside(keyed["start_time_ts"], index["_slot_start"], index["_slot_end"], end_inclusive))
-    joined = keyed.join(index, cond, "left")
+    joined = _with_latest_range(keyed, index, end_inclusive) if by_time else keyed.join(index, cond, "left")
     joined = joined.join(long, (joined["tenant"] == long["_long_tenant"]) & (joined["content_id"] == long["_long_program"])
                          & _inside(joined["start_time_ts"], long["_long_start"], long["_long_end"], end_inclusive), "left")
     on_air = F.col("_slot_start").isNotNull() | F.col("_long_start").isNotNull()

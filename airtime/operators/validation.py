@@ -34,9 +34,12 @@ def apply_rules(flagged: DataFrame, rules: Sequence[Rule] | None = None) -> Data
 
 
 def validate_events(events: DataFrame, schedule: DataFrame, rules: Sequence[Rule] | None = None,
-                    end_inclusive: bool = False, bucket_seconds: int = MATCH_BUCKET_SECONDS) -> DataFrame:
-    """Judge every typed viewing record, each row alone, repeats included."""
-    flagged = flag_schedule_matches(events, schedule, end_inclusive, bucket_seconds)
+                    end_inclusive: bool = False, bucket_seconds: int = MATCH_BUCKET_SECONDS, by_time: bool = False) -> DataFrame:
+    """Judge every typed viewing record, each row alone, repeats included.
+
+    ``by_time`` brings records of about the same time together, for storing them by day.
+    """
+    flagged = flag_schedule_matches(events, schedule, end_inclusive, bucket_seconds, by_time)
     return apply_rules(flagged, rules).select(*VALIDATED_COLUMNS)
 
 

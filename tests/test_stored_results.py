@@ -52,6 +52,12 @@ def test_csv_copies_keep_every_text(spark, tmp_path):
     assert sorted(r.a for r in sinks.read_csv_copy(spark, str(tmp_path / "csv"), ["a", "b"]).collect()) == sorted(texts)
 
 
+def test_csv_copies_are_compressed(spark, tmp_path):
+    sinks.write_csv_copy(spark.range(3), str(tmp_path / "csv"))
+    files = [f.name for f in (tmp_path / "csv").iterdir() if f.name.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_the_monitor_counts_files_in_any_order(spark, sf_tiny, tmp_path):
     row = tables.read_viewing_events(spark, sf_tiny).limit(1)
     for k, hour in enumerate((20, 3, 12, 3)):
