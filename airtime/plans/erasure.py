@@ -46,8 +46,8 @@ def _keep(rows: DataFrame, erased: DataFrame, path: str, days: dict) -> None:
     """Replace ``days`` of the store at ``path``, given with the number of rows to stay, by their rows of other viewers."""
     dated = [d for d in days if d is not None]
     changed = F.col("event_date").isin(dated) | (F.col("event_date").isNull() if None in days else F.lit(False))
-    # Written apart first, as Spark can't read and replace the same files at once.
-    others = stored(rows.filter(changed).join(erased, "user_id", "left_anti").select(rows.columns), "kept_events")
-    sinks.overwrite_partitions(others, path, ["event_date"])
+    others = rows.filter(changed).join(erased, "user_id", "left_anti").select(rows.columns)
+    # The new files take the place of the old ones only once all are written.
+    sinks.overwrite_partitions(others, path, ["event_date"], gathered=True)
     for day in [d for d, left in days.items() if not left]:
         sinks.write_parquet(others.limit(0).drop("event_date"), f"{path}/event_date={day or NO_DATE}")

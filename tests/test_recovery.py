@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators.audience import audience_flow
 from airtime.plans import daily, deliveries, erasure, inputs
+from airtime.session import stored
 from airtime.sources.load_store import KeyedStore
 from tests import sample
 from tests.oracle import normalized
@@ -64,6 +65,15 @@ def test_erased_viewers_leave_all_stores_and_stay_out(spark, tmp_path):
     assert held() == {name: ids - gone for name, ids in before.items()}
 
 
+def test_erasing_writes_what_stays_only_once(spark, tmp_path, monkeypatch):
+    data, out, written = str(tmp_path / "tables"), str(tmp_path / "out"), []
+    sample.write_tables(spark, data)
+    daily.run_event_processing(spark, data, out)
+    monkeypatch.setattr(erasure, "stored", lambda df, name: (written.append(name), stored(df, name))[1])
+    assert erasure.erase_viewers(spark, spark.createDataFrame([("user_456",)], "user_id string"), out).count() == 3
+    assert written == ["new_erasures"]
+
+
 def test_branches_are_compared_record_by_record(spark, sf_tiny, tmp_path):
     data = str(tmp_path)
     for name in ("viewing_events", "broadcast_schedule", "program_metadata", "program_snapshots"):
