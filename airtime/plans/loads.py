@@ -43,8 +43,8 @@ def load_arrivals(spark: SparkSession, data_dir: str, store: str, through: str |
         arrived = arrived.filter(F.col("received_at") > F.lit(mark).cast("timestamp_ntz"))
     if through is not None:
         arrived = arrived.filter(F.col("received_at") <= F.lit(through).cast("date").cast("timestamp_ntz") + F.expr(f"INTERVAL {RUN_HOUR} HOURS"))
-    validated = validate_events(staging.typed_viewing_events(arrived), inputs.typed_schedule(spark, data_dir))
-    fresh = loaded.write(enriched_valid_events(validated, inputs.typed_versions(spark, data_dir)).withColumn("event_date", F.to_date("start_time_ts")))
+    validated = validate_events(staging.typed_viewing_events(arrived), inputs.typed_schedule(spark, data_dir), by_time=True)
+    fresh = loaded.write(enriched_valid_events(validated, inputs.typed_versions(spark, data_dir)).withColumn("event_date", F.to_date("start_time_ts")), gathered=True)
     loaded.count_in(fresh.groupBy("load", "event_date", run_date("received_at").alias("run_date"))
                     .agg(F.count("*").alias("new_rows"), F.max("received_at").alias("received_until")))
     return loaded

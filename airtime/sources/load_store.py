@@ -40,10 +40,13 @@ class LoadStore:
         newest = Window.partitionBy(self.part).orderBy(F.desc(order))
         return self.ledger().filter(condition).withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).drop("_rank")
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a new load, which doesn't count yet, and return them as stored."""
+    def write(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Store ``rows`` as a new load, which doesn't count yet, and return them as stored.
+
+        ``gathered`` says that each task has rows of few parts already.
+        """
         load = uuid4().hex
-        sinks.write_parquet(rows, f"{self.path}/rows/load={load}", [self.part])
+        sinks.write_parquet(rows, f"{self.path}/rows/load={load}", [self.part], gathered)
         return self._stored().filter(F.col("load") == load)
 
     def count_in(self, entries: DataFrame) -> None:

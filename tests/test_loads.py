@@ -14,7 +14,7 @@ from airtime.operators.quality import QualityCheckFailed
 from airtime.operators.scd2 import build_dimension, upsert_by_key
 from airtime.plans import daily, inputs, loads
 from airtime.plans.dimension import load_snapshots
-from airtime.sources import tables
+from airtime.sources import sinks, tables
 from airtime.sources.load_store import KeyedStore
 from tests import sample
 from tests.oracle import normalized
@@ -50,6 +50,11 @@ def test_loads_add_only_what_is_new(spark, sf_tiny, tmp_path):
         assert r.partition_rows == last[r.event_date]
 
 
+def test_a_load_moves_records_once(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_by_partition", lambda *_: pytest.fail("records were moved again"))
+    assert loads.load_arrivals(spark, sf_tiny, str(tmp_path)).rows().count() == inputs.enriched_valid(spark, sf_tiny).count() > 0
+
+
 def test_only_clean_days_are_published(spark, tmp_path):
     data, store = str(tmp_path / "tables"), str(tmp_path / "store")
     events = sample.EVENTS + [("evt_009", "user_1", "prog_002", "fin", "catchup", "2025-01-16 08:00:00", "2025-01-16 08:30:00", "tv"),
