@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtime.operators import deliveries as dl
 from airtime.operators.staging import typed_broadcast_schedule, typed_viewing_events
 from airtime.operators.validation import validate_events
+from airtime.sources import sinks
 from airtime.sources.tables import VIEWING_EVENTS
 from airtime.streaming import viewing as sv
 from tests import sample
@@ -62,6 +63,13 @@ def test_validation_stream_equals_batch_and_restarts_cleanly(spark, arrivals):
     assert batches.distinct().count() == 3
 
 
+def test_batches_are_stored_where_they_were_judged(spark, arrivals, monkeypatch):
+    monkeypatch.setattr(sinks, "_by_partition", lambda *_: pytest.fail("records were moved again"))
+    rows, pattern, tmp = arrivals
+    sv.validate_stream(_stream(spark, pattern), _schedule(spark), f"{tmp}/valid", f"{tmp}/quarantine", f"{tmp}/checkpoint")
+    assert sv.validated_sinks(spark, f"{tmp}/valid", f"{tmp}/quarantine").count() == len(rows)
+
+
 def test_dedup_and_current_sessions(spark, arrivals):
     rows, pattern, tmp = arrivals
     df = spark.createDataFrame(rows, VIEWING_EVENTS)
