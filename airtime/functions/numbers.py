@@ -20,15 +20,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _signed(magnitude: Column, sign_source: Column) -> Column:
-    return F.when(sign_source < 0, -magnitude).otherwise(magnitude)
-
-
 def minutes_hundredths(seconds: Column | str) -> Column:
-    """round(seconds / 60, 2) as hundredths of a minute, half away from zero."""
-    s = _col(seconds).cast(_LONG)
-    a = F.abs(s)
-    return _signed(F.floor(F.try_divide(a * 10 + 3, F.lit(6))).cast(_LONG), s)
+    """round(seconds / 60, 2) as hundredths of a minute. Thirds of a hundredth are never halves."""
+    return F.rint(_col(seconds).cast(_LONG) * 5 / 3).cast(_LONG)
 
 
 def rate_hundredths_from_minutes(minutes_h: Column | str, duration: Column | str,
@@ -40,9 +34,7 @@ def rate_hundredths_from_minutes(minutes_h: Column | str, duration: Column | str
     """
     m = _col(minutes_h).cast(_LONG)
     d = _col(duration).cast(_LONG)
-    a = F.abs(m)
-    mag = F.floor(F.try_divide(a * 200 + d, d * 2)).cast(_LONG)
-    rate = F.least(_signed(mag, m), F.lit(cap * 100).cast(_LONG))
+    rate = F.least(F.round(F.try_divide(m * 100, d)).cast(_LONG), F.lit(cap * 100).cast(_LONG))
     return F.when(m.isNotNull() & d.isNotNull() & (d > 0), rate)
 
 
@@ -51,9 +43,7 @@ def rate_hundredths_from_seconds(seconds: Column | str, duration: Column | str,
     """min(cap, round(seconds / 60 / duration * 100, 2)) from unrounded minutes."""
     s = _col(seconds).cast(_LONG)
     d = _col(duration).cast(_LONG)
-    a = F.abs(s)
-    mag = F.floor(F.try_divide(a * 1000 + d * 3, d * 6)).cast(_LONG)
-    rate = F.least(_signed(mag, s), F.lit(cap * 100).cast(_LONG))
+    rate = F.least(F.round(F.try_divide(s * 500, d * 3)).cast(_LONG), F.lit(cap * 100).cast(_LONG))
     return F.when(s.isNotNull() & d.isNotNull() & (d > 0), rate)
 
 

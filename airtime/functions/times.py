@@ -54,20 +54,21 @@ def local_to_utc(ts: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
 
 
-def _second_of_day(ts: Column) -> Column:
-    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+def _seconds(ts: Column) -> Column:
+    """Whole seconds since the year 0, a fraction dropped."""
+    since = ts.cast("timestamp_ntz") - F.lit("0000-01-01 00:00:00").cast("timestamp_ntz")
+    return since.cast("interval second").cast("bigint")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when reversed).
 
-    Computed from calendar fields, so zone-less times give wall-clock
-    differences whatever the session time zone (no daylight-saving shifts).
-    Fractions of a second are dropped from both times first.
+    Zone-less times give wall-clock differences whatever the session time zone
+    (no daylight-saving shifts). Fractions of a second are dropped from both
+    times first. Each time is named once, because Spark repeats the parsing of a
+    time wherever a filter names it.
     """
-    a, b = _col(start), _col(end)
-    days = F.datediff(F.to_date(b), F.to_date(a)).cast("bigint")
-    return days * 86400 + (_second_of_day(b) - _second_of_day(a)).cast("bigint")
+    return _seconds(_col(end)) - _seconds(_col(start))
 
 
 def hour_start(ts: Column | str) -> Column:

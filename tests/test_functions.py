@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import (from_hundredths, minutes_hundredths, parse_whole_number,
                                        rate_hundredths_from_minutes, rate_hundredths_from_seconds)
-from airtime.functions.times import local_to_utc, parse_date, parse_wallclock
+from airtime.functions.times import local_to_utc, parse_date, parse_wallclock, seconds_between
+from airtime.operators.staging import typed_viewing_events
 
 
 def test_wallclock_parsing(spark):
@@ -77,3 +78,10 @@ def test_local_times_convert_to_utc_across_daylight_saving(spark):
     got = [r[0] for r in df.select(local_to_utc(parse_wallclock("s"), "Europe/Vilnius")).collect()]
     assert got == [dt.datetime(2025, 1, 15, 8), dt.datetime(2025, 3, 30, 1, 30),
                    dt.datetime(2025, 10, 26, 0, 30), dt.datetime(2025, 7, 1, 9)]
+
+
+def test_filter_on_session_length_parses_each_time_once(spark):
+    records = typed_viewing_events(spark.range(1).select(F.col("id").cast("string").alias("start_time"), F.col("id").cast("string").alias("end_time")))
+    minutes = minutes_hundredths(seconds_between("start_time_ts", "end_time_ts"))
+    plan = records.filter(minutes > 500)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Filter ", 1)[1].count("RLIKE") == 2
