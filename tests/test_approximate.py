@@ -2,6 +2,11 @@
 
 import math
 
+from pyspark.sql import functions as F
+
+from airtime.operators import reporting
+from airtime.operators.enrichment import add_viewing_metrics
+from airtime.operators.staging import typed_viewing_events
 from airtime.plans import catalog
 from tests.oracle import duck_rows, sql_text
 
@@ -52,3 +57,10 @@ def test_minute_quantiles_by_genre(spark, sf_small):
             assert ranks, (genre, col, v)
             target = math.ceil(q * n)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1, (genre, col)
+
+
+def test_minutes_quantiles_parse_each_time_once_to_drop_open_sessions(spark):
+    text = F.col("id").cast("string")
+    records = typed_viewing_events(spark.range(1).select(text.alias("start_time"), text.alias("end_time"), text.alias("genre"), F.lit(30).alias("program_duration_minutes")))
+    plan = reporting.approx_viewing_minutes_quantiles_by_genre(add_viewing_metrics(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Filter ", 1)[1].count("RLIKE") == 2
