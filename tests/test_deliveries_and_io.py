@@ -42,6 +42,11 @@ def test_latest_and_first_delivery(spark):
     assert latest["e3"] == rows[5]
 
 
+def test_records_are_dealt_out_before_a_task_sorts_them(spark):
+    plan = dl.latest_delivery(spark.createDataFrame([], VIEWING_EVENTS))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Aggregate") < plan.index("RebalancePartitions")
+
+
 def test_upserts_in_any_order_give_the_same_table(spark):
     rows, df = _deliveries(spark)
     expected = sorted(tuple(r) for r in dl.latest_delivery(df).collect())
