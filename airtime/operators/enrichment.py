@@ -22,14 +22,11 @@ VALIDITY_END_CLOSED = "closed"  # start instant <= midnight of valid_to
 VALIDITY_END_OPEN = "open"      # start instant < midnight of valid_to
 
 
-def in_force(start_ts: Column, valid_from: Column, valid_to: Column, validity_end: str) -> Column:
-    """Whether a version holds at a session's start."""
-    day = F.to_date(start_ts)
-    if validity_end == VALIDITY_END_DAY:
-        return (valid_from <= day) & (day <= valid_to)
-    upper = valid_to.cast("timestamp_ntz")
-    lower = valid_from.cast("timestamp_ntz") <= start_ts
-    return lower & ((start_ts <= upper) if validity_end == VALIDITY_END_CLOSED else (start_ts < upper))
+def in_force(start_ts: Column, valid_from: Column, valid_to: Column, validity_end: str, day: Column | None = None) -> Column:
+    """Whether a version holds at a session's start, whose ``day`` may be given."""
+    day = F.to_date(start_ts) if day is None else day
+    ends = {VALIDITY_END_DAY: day <= valid_to, VALIDITY_END_CLOSED: start_ts <= valid_to.cast("timestamp_ntz"), VALIDITY_END_OPEN: day < valid_to}
+    return (valid_from <= day) & ends[validity_end]
 
 
 def attach_program_version(events: DataFrame, versions: DataFrame,
@@ -41,16 +38,18 @@ def attach_program_version(events: DataFrame, versions: DataFrame,
     versions give one row each; no version gives NULL version columns. Adaptive
     execution broadcasts the versions where they are small; else the join
     shuffles on the program and hot programs are split. With ``zone``, starts
-    are in UTC and versions hold by that zone's days.
+    are in UTC and versions hold by that zone's days. A session is compared with
+    all versions of its program, so its local start and day are worked out before.
     """
     v = versions.select(F.col("program_id").alias("_version_program"),
                         *[F.col(c).alias(f"_version_{c}") for c in VERSION_COLUMNS[1:]],
                         *[F.col(c).alias(f"_version_{c}") for c in extra_columns])
     start = events["start_time_ts"] if zone is None else F.convert_timezone(F.lit("UTC"), F.lit(zone), events["start_time_ts"])
-    cond = ((events["content_id"] == v["_version_program"])
-            & in_force(start, v["_version_valid_from"], v["_version_valid_to"],
-                        validity_end))
-    joined = events.join(v, cond, "left")
+    dated = events.withColumns({"_local_start": start, "_local_day": F.to_date(start)})
+    cond = ((dated["content_id"] == v["_version_program"])
+            & in_force(dated["_local_start"], v["_version_valid_from"], v["_version_valid_to"],
+                        validity_end, dated["_local_day"]))
+    joined = dated.join(v, cond, "left").drop("_local_start", "_local_day")
     renames = {"program_id": F.col("_version_program")}
     renames.update({c: F.col(f"_version_{c}") for c in VERSION_COLUMNS[1:]})
     renames.update({c: F.col(f"_version_{c}") for c in extra_columns})

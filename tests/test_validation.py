@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airtime.functions import rules as R
 from airtime.operators import reporting
-from airtime.operators.enrichment import enriched_valid_events
+from airtime.operators.enrichment import (VALIDITY_END_CLOSED, VALIDITY_END_DAY, VALIDITY_END_OPEN,
+                                          attach_program_version, enriched_valid_events)
 from airtime.operators.staging import (bounded_program_versions, typed_broadcast_schedule,
                                        typed_program_versions, typed_viewing_events)
 from airtime.operators.validation import validate_events
@@ -126,3 +127,16 @@ def test_shuffle_path_equals_broadcast_path(spark, sf_tiny):
     finally:
         for key, value in zip(keys, previous):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_local_days_are_worked_out_before_versions_are_compared(spark):
+    """A session meets all versions of its program, so what is known of the session alone is no part of the comparison."""
+    events = spark.sql("SELECT string(id) AS content_id, timestamp_ntz '2025-01-31 22:30:00' AS start_time_ts FROM range(2)")
+    versions = spark.sql("SELECT string(id % 2) AS program_id, 'T' AS program_title, 'G' AS genre, 30 AS program_duration_minutes, "
+                         "date_add(date '2025-01-31', int(id / 2)) AS valid_from, date_add(date '2025-02-01', int(id / 2)) AS valid_to FROM range(6)")
+    first = {VALIDITY_END_DAY: [0, 1], VALIDITY_END_CLOSED: [1], VALIDITY_END_OPEN: [1]}
+    for end, days in first.items():
+        found = attach_program_version(events, versions, end, zone="Europe/Vilnius")
+        join = next(line for line in found._jdf.queryExecution().analyzed().toString().splitlines() if "Join LeftOuter" in line)
+        assert "convert_timezone" not in join and "to_date" not in join
+        assert sorted((r.content_id, (r.valid_from - dt.date(2025, 1, 31)).days) for r in found.collect()) == [(p, d) for p in "01" for d in days]
