@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtime.operators import restatement, scd2
 from airtime.operators.enrichment import EVENT_COLUMNS, attach_program_version, add_viewing_metrics
 from airtime.plans import inputs
-from airtime.session import work_dir
+from airtime.session import stored, work_dir
 from airtime.sources import sinks
 from airtime.sources.load_store import KeyedStore
 
@@ -122,12 +122,12 @@ def program_dimension_incremental_load(spark: SparkSession, data_dir: str, cutof
 def _stored_marks(spark: SparkSession, log_path: str) -> dict:
     """The mark of each day in the changelog (one row per replayed day, a short list)."""
     try:
-        stored = spark.read.parquet(log_path)
+        log = spark.read.parquet(log_path)
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" in str(missing):
             return {}
         raise
-    return dict(stored.select("replay_day", "mark").distinct().collect())
+    return dict(log.select("replay_day", "mark").distinct().collect())
 
 
 def dimension_daily_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,8 +157,12 @@ def dimension_daily_replay(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def events_enriched_from_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid viewing enriched from the snapshot-built dimension."""
-    dim = scd2.build_dimension(inputs.staged_snapshots(spark, data_dir))
+    """Valid viewing enriched from the snapshot-built dimension.
+
+    The dimension is stored first, as Spark splits the viewing of a popular
+    program between tasks only where no window stands before the join.
+    """
+    dim = stored(scd2.build_dimension(inputs.staged_snapshots(spark, data_dir)), "dimension")
     valid = inputs.validated(spark, data_dir).filter(F.col("is_valid")).select(*EVENT_COLUMNS)
     joined = attach_program_version(valid, dim, extra_columns=("program_sk",))
     return add_viewing_metrics(joined).select(

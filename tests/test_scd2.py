@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators import scd2
 from airtime.operators.staging import staged_program_snapshots
-from airtime.plans.dimension import dimension_daily_replay
+from airtime.plans.dimension import dimension_daily_replay, events_enriched_from_dimension
 from airtime.sources.tables import PROGRAM_SNAPSHOTS
 
 D0 = dt.date(2025, 1, 1)
@@ -147,3 +147,9 @@ def test_the_watermark_filter_gives_only_later_versions(spark):
     found = {(r["program_id"], (r["valid_from"] - D0).days) for r in scd2.incremental_delta(rebuilt, existing).collect()}
     assert found == {("p1", 8), ("p3", 9)}
     assert scd2.incremental_delta(rebuilt, existing.limit(0)).collect() == []
+
+
+def test_viewing_of_a_popular_program_can_be_split_between_tasks(spark, sf_tiny):
+    """Spark does so only where the dimension comes straight from storage."""
+    plan = events_enriched_from_dimension(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan.split("AS _version_program", 1)[1]
