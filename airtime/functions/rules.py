@@ -63,3 +63,11 @@ def reasons_array(rules: Sequence[Rule]) -> Column:
         return F.array().cast("array<string>")
     flagged = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in rules]
     return F.array_compact(F.array(*flagged))
+
+
+def breaks_any(rules: Sequence[Rule]) -> Column:
+    """Whether a record breaks a rule; quicker to filter by than the list of its reasons."""
+    broken = F.lit(False)
+    for _, cond in rules:
+        broken = broken | F.coalesce(cond, F.lit(False))
+    return broken

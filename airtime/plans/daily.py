@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtime.functions.rules import breaks_any
 from airtime.operators import enrichment, quality, reconciliation, reporting, scd2, staging
 from airtime.options import DEFAULT, MODELS, Options
 from airtime.operators.intervals import SEVERE_OVERLAP_MINUTES, flag_schedule_matches, schedule_overlap_pairs
-from airtime.operators.validation import VALIDATED_COLUMNS, apply_rules, validate_events
+from airtime.operators.validation import VALIDATED_COLUMNS, validate_events
 from airtime.plans import inputs
 from airtime.plans.dimension import load_snapshots
 from airtime.session import stored, work_dir
@@ -279,7 +280,7 @@ def models_fact(spark: SparkSession, data_dir: str, dimension: DataFrame, option
     slots = (staging.staged_broadcast_schedule_utc(tables.read_broadcast_schedule(spark, data_dir, options.file_format), zone)
              .withColumnsRenamed({"broadcast_start_utc": "broadcast_start_ts",
                                   "broadcast_end_utc": "broadcast_end_ts"}))
-    valid = apply_rules(flag_schedule_matches(events, slots), options.rules()).filter(F.size("validation_reasons") == 0)
+    valid = flag_schedule_matches(events, slots).filter(~breaks_any(options.rules()))
     return enrichment.enrich_events(valid, dimension, options.validity_end, options.completion_basis,
                                     options.unknown_completion, zone).select(
         "event_id", "user_id", "content_id", "tenant", "event_type", "device_type", "start_time_ts",

@@ -37,6 +37,13 @@ def test_each_invalid_session_breaks_its_rule(judged):
     assert tuple(counts) == (8, 4, 4)
 
 
+def test_records_without_reasons_break_no_rule(judged):
+    validated, _ = judged
+    found = validated.select("is_valid", R.breaks_any(R.default_rules()).alias("broken"), R.breaks_any([]).alias("without_rules")).collect()
+    assert {r.is_valid for r in found} == {True, False}
+    assert all(r.broken != r.is_valid and not r.without_rules for r in found)
+
+
 def test_minutes_completion_and_top_programs(judged):
     validated, versions = judged
     enriched = enriched_valid_events(validated, versions)
